@@ -19,8 +19,12 @@ from tidelist.operators import detections as dt
 from tidelist.operators import quality as qa
 from tidelist.operators import stats as st
 from tidelist.operators import taxonomy as tx
+from tidelist.operators import reports as rp
+from tidelist.plans.publish import Publication, run_timestamp
 from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
+from tidelist.session import new_work_dir
+from tidelist.sources.sinks import write_checklist_csv, write_reports_json
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS
 
 DETECTION_COLUMNS = [f.name for f in SCHEMAS["detections"].fields]
@@ -387,3 +391,39 @@ def approx_sample_read_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_species_per_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct species per forward primer and published site."""
     return an.approx_species_per_marker(_published(spark, tables_dir)[1])
+
+
+# ---- publication -------------------------------------------------------------------------
+
+
+def _export_csv(spark: SparkSession, tables_dir: str, edna_only: bool, label: str) -> DataFrame:
+    pub = Publication(Survey(spark, tables_dir), run_timestamp())
+    listed = pub.listed(edna_only=edna_only)
+    write_checklist_csv(listed, new_work_dir(spark, label))
+    return listed.select(*ck.CHECKLIST_COLUMNS, "position")
+
+
+def export_site_checklist_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published site's sorted checklist written as one CSV file; rows with their file position."""
+    return _export_csv(spark, tables_dir, False, "lists_full-csv")
+
+
+def export_edna_checklist_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each published site's eDNA-detected rows written as one sorted CSV file; rows with their position."""
+    return _export_csv(spark, tables_dir, True, "lists-csv")
+
+
+def publish_full_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON report per published site (checklist and eight statistics blocks), written; the reports."""
+    pub = Publication(Survey(spark, tables_dir), run_timestamp())
+    reports = materialize(spark, pub.full_reports(), "reports-full")
+    write_reports_json(rp.report_json(reports), new_work_dir(spark, "lists_full-json"))
+    return reports
+
+
+def publish_edna_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One eDNA-only JSON report per published site (six statistics blocks), written; the reports."""
+    pub = Publication(Survey(spark, tables_dir), run_timestamp())
+    reports = materialize(spark, pub.edna_reports(), "reports-edna")
+    write_reports_json(rp.report_json(reports), new_work_dir(spark, "lists-json"))
+    return reports
