@@ -32,6 +32,9 @@ class Survey:
 
     ``marine_only`` switches on the habitat filter for eDNA species;
     ``include_dna=False`` builds checklists from database lists alone.
+    ``table_paths`` reads some tables from other files; ``only_sites`` (a
+    ``site`` table) restricts the published sites, and with them every
+    published table, for per-site rebuilds.
     """
 
     def __init__(
@@ -40,18 +43,23 @@ class Survey:
         tables_dir: str,
         marine_only: bool = False,
         include_dna: bool = True,
+        table_paths: dict[str, list[str]] | None = None,
+        only_sites: DataFrame | None = None,
     ):
         self.spark = spark
-        self.tables = SurveyTables(spark, tables_dir)
+        self.tables = SurveyTables(spark, tables_dir, dict(table_paths or {}))
+        self.only_sites = only_sites
         self.marine_only = marine_only
         self.include_dna = include_dna
-        self._register_checked = False
 
     # ---- inputs -------------------------------------------------------------
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return self.tables.site_manifest()
+        manifest = self.tables.site_manifest()
+        if self.only_sites is not None:
+            manifest = manifest.join(self.only_sites.select("site").distinct(), "site", "left_semi")
+        return manifest
 
     @cached_property
     def register(self) -> DataFrame:

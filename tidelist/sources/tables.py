@@ -79,12 +79,13 @@ def file_order() -> Column:
     )
 
 
-def read_table(spark: SparkSession, path: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read table ``name`` from ``path`` with its declared schema (and ``row_seq`` if asked)."""
-    raw = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str | list[str], name: str, with_order: bool = False) -> DataFrame:
+    """Read table ``name`` from ``path`` (or several paths) with its declared schema (and ``row_seq`` if asked)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = spark.read.parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
     df = conform(raw, SCHEMAS[name])
     if with_order:
-        df = df.withColumn(ROW_SEQ, file_order())
+        df = df.withColumn(ROW_SEQ, file_order() if paths else F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("line")))
     return df
 
 
@@ -112,16 +113,22 @@ def with_long_order(df: DataFrame, out: str, seq_col: str = ROW_SEQ) -> DataFram
 
 @dataclass
 class SurveyTables:
-    """The survey's input tables, read lazily from one folder of Parquet tables."""
+    """The survey's input tables, read lazily from one folder of Parquet tables.
+
+    ``paths`` can name other files for some tables (e.g. the detection files
+    received so far); the rest come from ``tables_dir``.
+    """
 
     spark: SparkSession
     tables_dir: str
+    paths: dict[str, list[str]] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict)
 
     def _get(self, name: str, with_order: bool = False) -> DataFrame:
         key = (name, with_order)
         if key not in self._cache:
-            self._cache[key] = read_table(self.spark, table_path(self.tables_dir, name), name, with_order)
+            path = self.paths.get(name, table_path(self.tables_dir, name))
+            self._cache[key] = read_table(self.spark, path, name, with_order)
         return self._cache[key]
 
     def detections(self, with_order: bool = False) -> DataFrame:
