@@ -104,3 +104,13 @@ def test_publish_writes_four_outputs(spark, tables, scratch):
     assert rows[2]["reads"] == "" and rows[3]["target_gene"] == ""
     assert not glob.glob(f"{paths['full_csv']}/site=bay")
     assert not glob.glob(f"{paths['full_json']}/site=unlisted")
+
+
+def test_repeated_register_number_fails_and_writes_nothing(spark, scratch):
+    from tests.worked_example import REGISTER
+
+    folder = write_tables(spark, os.path.join(scratch, "dup"), register=REGISTER + [REGISTER[0]])
+    with pytest.raises(Exception, match="occurs more than once"):
+        q.load_register_snapshot(spark, folder).collect()
+    with pytest.raises(Exception, match="occurs more than once"):
+        q.resolve_detection_taxonomy(spark, folder).collect()

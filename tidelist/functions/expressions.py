@@ -20,11 +20,8 @@ def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     targets = set(columns)
-    return df.select(
-        *[
-            F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) if name in targets else F.col(f"`{name}`")
-            for name in df.columns
-        ]
+    return df.selectExpr(
+        *[f"NULLIF(`{name}`, '') AS `{name}`" if name in targets else f"`{name}`" for name in df.columns]
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Reference tables (register, assessments, common names, manifest) stay well
@@ -11,35 +11,34 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_SMALL_PLANS: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The row count is one cheap job over a reference-sized table; the check
-    stops at ``max_rows + 1`` rows, so it never scans more than needed.
+    The row count is one cheap job over a reference-sized table and stops at
+    ``max_rows + 1`` rows. The decision is remembered per plan (its semantic
+    hash) for the session, so a table joined by many jobs is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-class DuplicateKeyError(ValueError):
-    """Raised when a table that must be keyed by a column holds a key twice."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL_PLANS:
+        _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL_PLANS[key] else df
 
 
-def assert_unique_key(df: DataFrame, key: str, table: str) -> None:
-    """Fail if any non-null ``key`` value occurs twice in ``df``.
+def with_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:
+    """``df`` whose ``key`` column fails the job when a non-null value occurs twice.
 
-    One aggregation job; at most one offending key reaches the driver.
+    The check is part of the plan (a count per key over a window, then
+    ``raise_error``), so it runs inside the job that uses the table and a
+    failing job commits no output; no separate job is needed.
     """
-    dup = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > 1)
-        .limit(1)
-        .collect()
+    n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    msg = F.concat(F.lit(f"{table}: {key} "), F.col(key).cast("string"), F.lit(" occurs more than once"))
+    return df.withColumn(
+        key, F.when(F.col(key).isNotNull() & (n > 1), F.raise_error(msg)).otherwise(F.col(key))
     )
-    if dup:
-        raise DuplicateKeyError(f"{table}: {key} {dup[0][0]!r} occurs {dup[0][1]} times")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

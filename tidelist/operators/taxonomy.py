@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelist.functions import HABITAT_FLAGS, LINEAGE, blank_to_null, flag_to_bool, taxon_id_from_lsid
-from tidelist.operators.common import assert_unique_key, broadcast_if_small
+from tidelist.operators.common import broadcast_if_small, with_unique_key
 
 REGISTER_FLAGS = dict(zip(HABITAT_FLAGS, ("marine", "brackish", "freshwater", "terrestrial")))
 
 
-def check_register(register: DataFrame) -> None:
-    """Fail if a taxon number occurs twice in the register."""
-    assert_unique_key(register, "AphiaID", "register_taxa")
+def checked_register(register: DataFrame) -> DataFrame:
+    """The register, failing any job that reads it if a taxon number occurs twice."""
+    return with_unique_key(register, "AphiaID", "register_taxa")
 
 
 def register_snapshot(register: DataFrame, check: bool = True) -> DataFrame:
     """The register with every column unchanged, ``rank_lc`` and boolean habitat flags."""
     if check:
-        check_register(register)
+        register = checked_register(register)
     return register.select(
         "AphiaID", "valid_AphiaID", "scientificname", "lsid", "rank",
         F.lower("rank").alias("rank_lc"),
@@ -98,7 +98,7 @@ def resolve_taxonomy(detections: DataFrame, register: DataFrame, check: bool = T
     ``species``) and ``resolved_aphiaid``.
     """
     if check:
-        check_register(register)
+        register = checked_register(register)
     lookup = broadcast_if_small(accepted_lookup(register).withColumn("_matched", F.lit(True)))
     renamed = lookup.select(
         "raw_aphiaid", "_matched",

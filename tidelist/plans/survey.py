@@ -63,17 +63,15 @@ class Survey:
 
     @cached_property
     def register(self) -> DataFrame:
-        reg = self.tables.register()
-        tx.check_register(reg)
-        return reg
+        return tx.checked_register(self.tables.register())
 
-    def detections(self, published_only: bool = False) -> DataFrame:
-        """Clean detections with ``raw_aphiaid`` and file order; optionally manifest sites only.
+    def detections(self, published_only: bool = False, with_order: bool = False) -> DataFrame:
+        """Clean detections with ``raw_aphiaid`` (and file order if asked); optionally manifest sites only.
 
         Restricting to published sites happens before the sequence join, so
         unpublished sites never reach the large shuffle.
         """
-        det = dt.clean_detections(self.tables.detections(with_order=True))
+        det = dt.clean_detections(self.tables.detections(with_order=with_order))
         if published_only:
             det = ck.published_sites_only(det, self.manifest)
         return det
@@ -86,7 +84,7 @@ class Survey:
 
     def resolved(self, published_only: bool = False, keep_order: bool = False) -> DataFrame:
         """Detections with sequences attached and accepted taxonomy (one synonym hop)."""
-        det = self.detections(published_only)
+        det = self.detections(published_only, with_order=keep_order)
         with_seq = dt.attach_sequences(det, self.sequences)
         res = tx.resolve_taxonomy(with_seq, self.register, check=False)
         cols = list(RESOLVED_COLUMNS) + ([ROW_SEQ] if keep_order else [])

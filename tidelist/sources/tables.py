@@ -62,13 +62,12 @@ ROW_SEQ = "row_seq"
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``schema``'s columns by name with its types; absent columns become typed nulls."""
     present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.selectExpr(
+        *[
+            f"CAST({'`' + f.name + '`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in schema.fields
+        ]
+    )
 
 
 def file_order() -> Column:
