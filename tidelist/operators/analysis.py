@@ -19,7 +19,7 @@ from tidelist.functions import (
     sum_or_null,
 )
 from tidelist.operators.checklist import is_threatened
-from tidelist.operators.common import broadcast_if_small, null_safe_join
+from tidelist.operators.common import broadcast_if_small, null_safe_join, ranked_running_sums
 from tidelist.operators.stats import per_manifest_site
 
 # log2 of the number of HLL buckets: relative standard error about 0.8%, so a
@@ -168,31 +168,33 @@ def habitat_profile_by_site(species_with_flags: DataFrame) -> DataFrame:
 def species_accumulation_by_sample(species_rows: DataFrame) -> DataFrame:
     """Per site, samples in time order with new and cumulative distinct taxa.
 
-    Each taxon is charged to the first sample (in order) that holds it, so the
-    work is two groupings and two windows over samples, never a pairwise
-    comparison of samples.
+    Each taxon is charged to the first sample (by time, then id) that holds
+    it; that takes hash groupings only. Ranks and running totals over a site's
+    samples come from :func:`ranked_running_sums`, which spreads a site with
+    many samples over many tasks instead of sorting it in one.
     """
     rows = species_rows.where(
         F.col("materialSampleID").isNotNull() & F.col("eventDate").isNotNull() & F.col("AphiaID").isNotNull()
     )
     samples = rows.groupBy("site", "materialSampleID").agg(F.min("eventDate").alias("sample_time"))
-    order = Window.partitionBy("site").orderBy("sample_time", "materialSampleID")
-    ranked = samples.withColumn("sample_rank", F.row_number().over(order).cast("int"))
     taxa = rows.select("site", "materialSampleID", "AphiaID").distinct()
-    first = (
-        taxa.join(ranked.select("site", "materialSampleID", "sample_rank"), ["site", "materialSampleID"])
+    first_sample = (
+        taxa.join(samples, ["site", "materialSampleID"])
         .groupBy("site", "AphiaID")
-        .agg(F.min("sample_rank").alias("sample_rank"))
-        .groupBy("site", "sample_rank")
+        .agg(F.min(F.struct("sample_time", "materialSampleID")).alias("_first"))
+        .groupBy("site", F.col("_first.materialSampleID").alias("materialSampleID"))
         .agg(F.count(F.lit(1)).alias("new_species"))
     )
-    out = ranked.join(first, ["site", "sample_rank"], "left").withColumn(
+    per_sample = samples.join(first_sample, ["site", "materialSampleID"], "left").withColumn(
         "new_species", F.coalesce("new_species", F.lit(0).cast("bigint"))
     )
-    running = Window.partitionBy("site").orderBy("sample_rank").rowsBetween(Window.unboundedPreceding, 0)
+    out = ranked_running_sums(
+        per_sample, "site", ["sample_time", "materialSampleID"], "new_species",
+        rank_col="sample_rank", total_col="cumulative_species",
+    )
     return out.select(
-        "site", "materialSampleID", "sample_time", "sample_rank", "new_species",
-        F.sum("new_species").over(running).cast("bigint").alias("cumulative_species"),
+        "site", "materialSampleID", "sample_time", F.col("sample_rank").cast("int").alias("sample_rank"),
+        "new_species", F.col("cumulative_species").cast("bigint").alias("cumulative_species"),
     )
 
 

@@ -41,6 +41,56 @@ def with_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:
     )
 
 
+def ranked_running_sums(
+    df: DataFrame,
+    group: str,
+    order: list[str],
+    value: str,
+    rank_col: str,
+    total_col: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add, per ``group``, each row's 1-based place in ``order`` and the running total of ``value``.
+
+    A window partitioned by ``group`` alone sorts a whole group in one task,
+    which fails once one group holds a large share of the rows. Here the rows
+    are range-partitioned on ``(group, *order)`` into ``buckets`` contiguous
+    slices (default: the session's shuffle partition count) and written to the
+    checkpoint folder, so the slice assignment is fixed even if a task is
+    recomputed. Per-slice counts and sums, a table of at most ``buckets`` rows
+    per group, give each slice its offsets; the ranks and totals inside a slice
+    then come from a window over that slice only.
+    ``order`` must identify a row within its group, so ties cannot straddle slices
+    in an undefined way.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        df.repartitionByRange(n, group, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(group, "_slice")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_v"))
+        .select(
+            group, "_slice",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_rank_offset"),
+            F.coalesce(F.sum("_v").over(before), F.lit(0)).cast("bigint").alias("_total_offset"),
+        )
+    )
+    joined = sliced.join(broadcast_if_small(offsets), [group, "_slice"], "left")
+    within = Window.partitionBy(group, "_slice").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumns(
+        {
+            rank_col: F.row_number().over(within) + F.col("_rank_offset"),
+            total_col: F.sum(value).over(running) + F.col("_total_offset"),
+        }
+    ).drop("_slice", "_rank_offset", "_total_offset")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy of each key.
 
