@@ -1,8 +1,9 @@
 """The publish run: checklists and reports of every published site, written once.
 
 The resolved detections of published sites and the checklist are each written
-to the shared work folder once; every statistic then reads the written tables
-with column pruning, instead of re-running the sequence join per statistic.
+to the shared work folder once. The checklist's eDNA species and every
+statistic then read the written tables with column pruning, so the sequence
+join (the one join of two large tables) runs once per run.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class Publication:
 
     @cached_property
     def checklist(self) -> DataFrame:
-        return materialize(self.spark, self.survey.checklist(), "checklist", partition_by="site")
+        return materialize(self.spark, self.survey.checklist(self.resolved), "checklist", partition_by="site")
 
     def listed(self, edna_only: bool = False) -> DataFrame:
         cl = self.checklist.where(F.col("source_dna")) if edna_only else self.checklist

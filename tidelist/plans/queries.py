@@ -315,7 +315,7 @@ def sequence_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per published site."""
     survey, res = _published(spark, tables_dir)
-    return an.site_summary(res, survey.checklist(), survey.manifest)
+    return an.site_summary(res, survey.checklist(res), survey.manifest)
 
 
 def species_site_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,6 +333,12 @@ def _published_species(spark: SparkSession, tables_dir: str) -> tuple[Survey, Da
     return survey, dt.species_detections(res)
 
 
+def threatened_edna_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threatened species detected by eDNA per published site, with reads and samples."""
+    survey, res = _published(spark, tables_dir)
+    return an.threatened_edna_detections(survey.checklist(res), dt.species_detections(res))
+
+
 def marker_species_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per published site, taxa detected by each exact set of primers."""
     return an.marker_species_overlap(_published_species(spark, tables_dir)[1])
@@ -354,12 +360,6 @@ def group_read_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.group_read_share(_published(spark, tables_dir)[1])
 
 
-def threatened_edna_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Threatened species detected by eDNA per published site, with reads and samples."""
-    survey, sp = _published_species(spark, tables_dir)
-    return an.threatened_edna_detections(survey.checklist(), sp)
-
-
 def first_detection_per_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last eDNA detection time per taxon and published site."""
     return an.first_detection_per_species(_published_species(spark, tables_dir)[1])

@@ -108,22 +108,31 @@ class Survey:
     def labels(self) -> DataFrame:
         return ck.vernacular_labels(self.tables.common_names(with_order=True))
 
-    def edna_rows_for_checklist(self) -> DataFrame | None:
+    def edna_rows_for_checklist(self, resolved: DataFrame | None = None) -> DataFrame | None:
+        """eDNA species rows of published sites (habitat flags kept), or None without eDNA.
+
+        ``resolved``: the resolved detections of published sites when they are
+        already built (e.g. written once for a publish run); by default they are
+        computed from the inputs.
+        """
         if not self.include_dna:
             return None
-        rows = self.edna_species_with_flags(published_only=True)
+        if resolved is None:
+            resolved = self.resolved(published_only=True)
+        rows = dt.edna_species_with_flags(resolved)
         if self.marine_only:
             rows = dt.marine_or_unknown(rows)
         return rows
 
-    def stacked(self) -> DataFrame:
-        return ck.stack_sources(self.database_rows, self.edna_rows_for_checklist())
+    def stacked(self, resolved: DataFrame | None = None) -> DataFrame:
+        return ck.stack_sources(self.database_rows, self.edna_rows_for_checklist(resolved))
 
-    def merged(self) -> DataFrame:
-        return ck.merge_sources(self.stacked())
+    def merged(self, resolved: DataFrame | None = None) -> DataFrame:
+        return ck.merge_sources(self.stacked(resolved))
 
-    def checklist(self) -> DataFrame:
-        return ck.finish_checklist(self.merged(), self.assessments, self.labels)
+    def checklist(self, resolved: DataFrame | None = None) -> DataFrame:
+        """Published checklists; ``resolved`` as in :meth:`edna_rows_for_checklist`."""
+        return ck.finish_checklist(self.merged(resolved), self.assessments, self.labels)
 
     def edna_checklist(self) -> DataFrame:
         return self.checklist().where(F.col("source_dna"))

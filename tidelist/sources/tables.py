@@ -79,9 +79,13 @@ def file_order() -> Column:
 
 
 def read_table(spark: SparkSession, path: str | list[str], name: str, with_order: bool = False) -> DataFrame:
-    """Read table ``name`` from ``path`` (or several paths) with its declared schema (and ``row_seq`` if asked)."""
+    """Read table ``name`` from ``path`` (or several paths) with its declared schema (and ``row_seq`` if asked).
+
+    The schema is given to the reader, so no job runs to read file footers
+    for schema inference; a column a file lacks reads as null.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
+    raw = spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
     df = conform(raw, SCHEMAS[name])
     if with_order:
         df = df.withColumn(ROW_SEQ, file_order() if paths else F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("line")))
