@@ -59,14 +59,29 @@ def test_stream_edna_species_equals_batch_over_arrivals(spark, odd, scratch):
     arrivals = land_in_parts(spark, f"{odd}/detections.parquet", os.path.join(scratch, "arrivals"), 3)
     watched = os.path.join(scratch, "watched")
     survey = Survey(spark, odd)
-    store, result, ckpt = (os.path.join(scratch, x) for x in ("store", "result", "ckpt"))
-    per_batch = si.edna_species_batch(survey.sequences, survey.register, store, result)
+    result, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
     for folder in arrivals:
         move_into(spark, folder, watched)
-        si.run_partials(spark, watched, ckpt, per_batch, max_files_per_trigger=1)
+        si.edna_species_streams(
+            spark, watched, survey.sequences, survey.register, result, ckpt, max_files_per_trigger=1
+        )
     assert_same_rows(si.read_edna_species(spark, result), duck(odd), BUILD_EDNA_SPECIES)
 
 
+def test_stream_site_totals_restart_over_arrivals(spark, odd, scratch):
+    arrivals = land_in_parts(spark, f"{odd}/detections.parquet", os.path.join(scratch, "arrivals"), 3)
+    watched = os.path.join(scratch, "watched")
+    survey = Survey(spark, odd)
+    result, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
+    for folder in arrivals:
+        move_into(spark, folder, watched)
+        si.site_totals_streams(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
+    # A rerun with nothing new changes nothing.
+    si.site_totals_streams(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
+    got = sorted(spark_rows(si.read_site_totals(spark, result)))
+    assert got == sorted(spark_rows(jobs.stream_site_read_totals(spark, odd)))
+
+
 def test_stream_site_totals_equal_batch(spark, odd):
     got = sorted(spark_rows(jobs.stream_site_read_totals(spark, odd)))
     res = Survey(spark, odd).resolved()

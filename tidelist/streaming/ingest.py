@@ -6,26 +6,27 @@ checkpoint:
 
 * the clean detection table is a file sink (append); its commit log makes a
   restarted stream neither lose nor repeat rows;
-* running aggregates use ``foreachBatch``: each micro-batch writes its
-  *partial* aggregates into tables partitioned by batch id, replacing only that
-  batch's partition, so a replayed batch overwrites itself. Final figures merge
-  the partials. Partials are exact (sums, counts and distinct value pairs), so
-  late rows, repeated rows and any batch split give the same result as one
-  batch job. State lives in files, spread by key, not in one task.
-
-Exact distinct counts are not available as streaming aggregates, which is why
-the distinct parts are kept as value pairs per batch rather than counters.
+* running aggregates are stateful streaming aggregations in complete mode.
+  Spark's state store keeps per-group sums and counts, and for exact distinct
+  counts the distinct values themselves (``dropDuplicates`` on the group and
+  value, then a count per group). State is partitioned by group key across
+  tasks and checkpointed. After each micro-batch the full per-group result
+  replaces a small result table, so the work per batch follows the batch and
+  the number of groups, not the history. Late rows, repeated rows and any
+  batch split give the same figures as one batch job.
+
+Spark allows one aggregation per streaming query, so a figure that needs a
+sum and a distinct count runs as two queries over the same files, side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelist.functions import HABITAT_FLAGS, count_distinct_with_null
+from tidelist.functions import HABITAT_FLAGS
 from tidelist.operators import detections as dt
 from tidelist.operators import taxonomy as tx
 from tidelist.operators.common import null_safe_join
@@ -95,134 +96,148 @@ def read_detection_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-# ---- partial-aggregate store ---------------------------------------------------------
+# ---- running aggregates in the state store -----------------------------------------
 
 
-def write_partial(df: DataFrame, store: str, name: str, batch_id: int) -> None:
-    """Write one batch's partial rows, replacing only that batch's partition."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{store}/{name}")
-    )
+def run_complete(aggregate: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a streaming aggregation whose full result replaces the table at ``table`` after each micro-batch.
 
+    The running state (per-group sums and counts, and for distinct counts the
+    distinct values seen) lives in Spark's state store, spread over tasks by
+    group key and saved with the stream checkpoint, so a restart resumes from
+    the last committed batch. Each batch writes one row per group, a table
+    bounded by the number of groups rather than by the rows seen so far; a
+    replayed batch writes the same result again.
+    """
 
-def read_partial(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/{name}").drop("batch_id")
+    def replace(result: DataFrame, batch_id: int) -> None:
+        result.write.mode("overwrite").parquet(table)
 
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    return _run(writer, checkpoint, available_now)
 
-def run_partials(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    per_batch: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Stream detection files through ``per_batch(batch, batch_id)`` until all present files are done."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            per_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for every query; they run concurrently in the same session."""
+    for query in queries:
+        query.awaitTermination()
 
-    writer = detection_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
-    _run(writer, checkpoint).awaitTermination()
 
+def read_result(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table written by :func:`run_complete`, or an empty one if no batch has run yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
-# ---- running site totals ---------------------------------------------------------------
 
+def _sum_columns() -> list[F.Column]:
+    """Partial sums for a null-aware total: sum of known values, their count, and the row count."""
+    return [
+        F.sum("organismQuantity").alias("sum_q"),
+        F.count("organismQuantity").alias("n_q"),
+        F.count(F.lit(1)).alias("n"),
+    ]
 
-def site_totals_batch(sequences: DataFrame, store: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: read sums and counts per site, and distinct (site, sequence) pairs."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = dt.attach_sequences(dt.clean_detections(batch), sequences)
-        sums = rows.groupBy("site").agg(
-            F.sum("organismQuantity").alias("sum_q"),
-            F.count("organismQuantity").alias("n_q"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        write_partial(sums, store, "site_sums", batch_id)
-        write_partial(rows.select("site", "DNA_sequence").distinct(), store, "site_sequences", batch_id)
+def _total_or_null() -> F.Column:
+    """Total reads: null if any quantity was null, 0 over no rows."""
+    return F.when(F.col("n_q") == F.col("n"), F.coalesce(F.col("sum_q"), F.lit(0).cast("bigint")))
 
-    return per_batch
 
+SUM_FIELDS = [T.StructField("sum_q", T.LongType()), T.StructField("n_q", T.LongType()), T.StructField("n", T.LongType())]
 
-def merge_site_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Reads (null if any quantity is null) and distinct variants (null counting) per site."""
-    sums = read_partial(spark, store, "site_sums").groupBy("site").agg(
-        F.when(F.sum("n_q") == F.sum("n"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint"))).alias("reads")
-    )
-    seqs = read_partial(spark, store, "site_sequences").groupBy("site").agg(
-        count_distinct_with_null(F.col("DNA_sequence")).alias("asvs")
+
+def _schema(keys: list[T.StructField], values: list[T.StructField]) -> T.StructType:
+    return T.StructType([*keys, *values])
+
+
+# ---- running site totals ---------------------------------------------------------------
+
+SITE_FIELD = [T.StructField("site", T.StringType())]
+
+
+def site_totals_streams(
+    spark: SparkSession,
+    source: str,
+    sequences: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep per-site read sums and distinct sequences up to date until every present file is processed.
+
+    Two stateful queries over the same detection files: read sums per site,
+    and distinct (site, sequence) pairs counted per site (a missing sequence
+    is one value).
+    """
+    rows = dt.attach_sequences(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), sequences)
+    sums = rows.groupBy("site").agg(*_sum_columns())
+    variants = rows.dropDuplicates(["site", "DNA_sequence"]).groupBy("site").agg(F.count(F.lit(1)).alias("asvs"))
+    await_all(
+        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
+        run_complete(variants, f"{out}/variants", f"{checkpoint}/variants"),
     )
-    return sums.join(seqs, "site", "full_outer").select("site", "reads", "asvs")
+
+
+def read_site_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Reads (null if any quantity is null) and distinct variants per site."""
+    sums = read_result(spark, f"{out}/sums", _schema(SITE_FIELD, SUM_FIELDS))
+    variants = read_result(spark, f"{out}/variants", _schema(SITE_FIELD, [T.StructField("asvs", T.LongType())]))
+    return sums.join(variants, "site", "full_outer").select("site", _total_or_null().alias("reads"), "asvs")
 
 
 # ---- running eDNA species ----------------------------------------------------------------
 
+EDNA_KEY_FIELDS = [
+    T.StructField(c, T.LongType() if c == "AphiaID" else T.BooleanType() if c in HABITAT_FLAGS else T.StringType())
+    for c in EDNA_KEYS
+]
 
-def edna_species_batch(sequences: DataFrame, register: DataFrame, store: str, result: str):
-    """Per batch: partial eDNA species groups, then the touched sites' rows recomputed in ``result``."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        resolved = tx.resolve_taxonomy(
-            dt.attach_sequences(dt.clean_detections(batch), sequences), register, check=False
-        )
-        sp = dt.species_detections(resolved)
-        groups = sp.groupBy(*EDNA_KEYS).agg(
-            F.collect_set("target_gene").alias("genes"),
-            F.sum("organismQuantity").alias("sum_q"),
-            F.count("organismQuantity").alias("n_q"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        write_partial(groups, store, "species_groups", batch_id)
-        write_partial(sp.select(*EDNA_KEYS, "DNA_sequence").distinct(), store, "species_sequences", batch_id)
-        touched = batch.select("site").distinct()
-        merged = merge_edna_species(batch.sparkSession, store, touched)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("site")
-            .parquet(result)
-        )
-
-    return per_batch
-
-
-def merge_edna_species(spark: SparkSession, store: str, sites: DataFrame | None = None) -> DataFrame:
-    """eDNA species from the partials (all sites, or only ``sites``), as the batch job gives them."""
-    groups = read_partial(spark, store, "species_groups")
-    pairs = read_partial(spark, store, "species_sequences")
-    if sites is not None:
-        groups = groups.join(F.broadcast(sites), "site", "left_semi")
-        pairs = pairs.join(F.broadcast(sites), "site", "left_semi")
-    g = groups.groupBy(*EDNA_KEYS).agg(
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("genes")))), ";").alias("target_gene"),
-        F.when(F.sum("n_q") == F.sum("n"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint"))).alias("reads"),
-    )
-    a = pairs.groupBy(*EDNA_KEYS).agg(count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
-    out = null_safe_join(g, a, list(EDNA_KEYS), "left")
-    return out.select(
-        *dt.SPECIES_KEYS, "target_gene", "reads", "asvs", F.lit(True).alias("source_dna")
-    )
 
+def edna_species_streams(
+    spark: SparkSession,
+    source: str,
+    sequences: DataFrame,
+    register: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep the eDNA species groups up to date until every present file is processed.
 
-EDNA_SPECIES_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType() if c == "AphiaID" else T.StringType()) for c in dt.SPECIES_KEYS]
-    + [T.StructField("target_gene", T.StringType()), T.StructField("reads", T.LongType()),
-       T.StructField("asvs", T.LongType()), T.StructField("source_dna", T.BooleanType())]
-)
+    Detections are joined with their sequence records and resolved against
+    the register as they arrive (both static tables). Two stateful queries
+    then keep, per site, lineage and habitat flags: the gene set and read
+    sums, and the distinct sequences (counted, a missing one as one value).
+    """
+    rows = dt.attach_sequences(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), sequences)
+    sp = dt.species_detections(tx.resolve_taxonomy(rows, register, check=False))
+    sums = sp.groupBy(*EDNA_KEYS).agg(F.collect_set("target_gene").alias("genes"), *_sum_columns())
+    variants = sp.dropDuplicates([*EDNA_KEYS, "DNA_sequence"]).groupBy(*EDNA_KEYS).agg(
+        F.count(F.lit(1)).alias("asvs")
+    )
+    await_all(
+        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
+        run_complete(variants, f"{out}/variants", f"{checkpoint}/variants"),
+    )
 
 
-def read_edna_species(spark: SparkSession, result: str) -> DataFrame:
-    """The continuously updated eDNA species table."""
-    schema = EDNA_SPECIES_SCHEMA
-    return spark.read.schema(schema).parquet(result).select(*schema.fieldNames())
+def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
+    """eDNA species per site as the batch job gives them, from the two running results."""
+    genes = T.StructField("genes", T.ArrayType(T.StringType()))
+    sums = read_result(spark, f"{out}/sums", _schema(EDNA_KEY_FIELDS, [genes, *SUM_FIELDS]))
+    variants = read_result(spark, f"{out}/variants", _schema(EDNA_KEY_FIELDS, [T.StructField("asvs", T.LongType())]))
+    joined = null_safe_join(sums, variants, list(EDNA_KEYS), "left")
+    return joined.select(
+        *dt.SPECIES_KEYS,
+        F.array_join(F.array_sort("genes"), ";").alias("target_gene"),
+        _total_or_null().alias("reads"),
+        F.col("asvs"),
+        F.lit(True).alias("source_dna"),
+    )
 
 
 # ---- daily sampling ----------------------------------------------------------------------
@@ -233,31 +248,49 @@ def sampling_day() -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("eventDate") / F.lit(86400)).cast("int"))
 
 
-def daily_sampling_batch(store: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: rows and reads per site and day, and distinct (site, day, sample) triples."""
+DAY_FIELDS = [T.StructField("site", T.StringType()), T.StructField("day", T.DateType())]
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = dt.clean_detections(batch).where(F.col("eventDate").isNotNull()).withColumn("day", sampling_day())
-        sums = rows.groupBy("site", "day").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("organismQuantity").alias("sum_q")
-        )
-        write_partial(sums, store, "day_sums", batch_id)
-        samples = rows.where(F.col("materialSampleID").isNotNull()).select("site", "day", "materialSampleID").distinct()
-        write_partial(samples, store, "day_samples", batch_id)
-
-    return per_batch
 
+def daily_sampling_streams(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep rows, reads and distinct samples per site and UTC day, late rows included.
 
-def merge_daily_sampling(spark: SparkSession, store: str) -> DataFrame:
-    """Samples, detections and reads per site and UTC day from the partials."""
-    sums = read_partial(spark, store, "day_sums").groupBy("site", "day").agg(
-        F.sum("n").alias("detections"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint")).alias("reads")
+    No watermark: a row for an old day still updates that day, so the state
+    keeps every (site, day) group and every distinct (site, day, sample).
+    """
+    rows = (
+        dt.clean_detections(detection_stream(spark, source, max_files_per_trigger))
+        .where(F.col("eventDate").isNotNull())
+        .withColumn("day", sampling_day())
+    )
+    sums = rows.groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("detections"), F.sum("organismQuantity").alias("sum_q")
     )
-    samples = read_partial(spark, store, "day_samples").groupBy("site", "day").agg(
-        F.count_distinct("materialSampleID").alias("samples")
+    samples = (
+        rows.where(F.col("materialSampleID").isNotNull())
+        .dropDuplicates(["site", "day", "materialSampleID"])
+        .groupBy("site", "day")
+        .agg(F.count(F.lit(1)).alias("samples"))
     )
-    out = sums.join(samples, ["site", "day"], "left")
-    return out.select(
+    await_all(
+        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
+        run_complete(samples, f"{out}/samples", f"{checkpoint}/samples"),
+    )
+
+
+def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
+    """Samples, detections and reads per site and UTC day."""
+    sums_schema = _schema(DAY_FIELDS, [T.StructField("detections", T.LongType()), T.StructField("sum_q", T.LongType())])
+    sums = read_result(spark, f"{out}/sums", sums_schema)
+    samples = read_result(spark, f"{out}/samples", _schema(DAY_FIELDS, [T.StructField("samples", T.LongType())]))
+    joined = sums.join(samples, ["site", "day"], "left")
+    return joined.select(
         "site", "day", F.coalesce("samples", F.lit(0).cast("bigint")).alias("samples"),
-        F.col("detections").cast("bigint").alias("detections"), F.col("reads").cast("bigint").alias("reads"),
+        F.col("detections").cast("bigint").alias("detections"),
+        F.coalesce("sum_q", F.lit(0).cast("bigint")).alias("reads"),
     )

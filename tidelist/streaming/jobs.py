@@ -1,7 +1,7 @@
 """Named streaming jobs: each streams a table folder's detections and returns the final table.
 
 Each call streams into fresh folders under the shared work folder (stream
-checkpoint, partial store and result), runs until all files present are
+checkpoints and result tables), runs until all files present are
 processed, and returns the result read back.
 """
 
@@ -26,23 +26,25 @@ def stream_site_read_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running reads and distinct variants per site, from streamed detections and their sequences."""
     work = new_work_dir(spark, "stream-site-totals")
     survey = Survey(spark, tables_dir)
-    per_batch = si.site_totals_batch(survey.sequences, f"{work}/partials")
-    si.run_partials(spark, table_path(tables_dir, "detections"), f"{work}/checkpoint", per_batch)
-    return si.merge_site_totals(spark, f"{work}/partials")
+    si.site_totals_streams(
+        spark, table_path(tables_dir, "detections"), survey.sequences, f"{work}/result", f"{work}/checkpoint"
+    )
+    return si.read_site_totals(spark, f"{work}/result")
 
 
 def stream_edna_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site eDNA species table kept up to date as detections stream in."""
     work = new_work_dir(spark, "stream-edna-species")
     survey = Survey(spark, tables_dir)
-    per_batch = si.edna_species_batch(survey.sequences, survey.register, f"{work}/partials", f"{work}/result")
-    si.run_partials(spark, table_path(tables_dir, "detections"), f"{work}/checkpoint", per_batch)
+    si.edna_species_streams(
+        spark, table_path(tables_dir, "detections"), survey.sequences, survey.register,
+        f"{work}/result", f"{work}/checkpoint",
+    )
     return si.read_edna_species(spark, f"{work}/result")
 
 
 def stream_daily_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples, detections and reads per site and UTC sampling day from streamed detections."""
     work = new_work_dir(spark, "stream-daily")
-    per_batch = si.daily_sampling_batch(f"{work}/partials")
-    si.run_partials(spark, table_path(tables_dir, "detections"), f"{work}/checkpoint", per_batch)
-    return si.merge_daily_sampling(spark, f"{work}/partials")
+    si.daily_sampling_streams(spark, table_path(tables_dir, "detections"), f"{work}/result", f"{work}/checkpoint")
+    return si.read_daily_sampling(spark, f"{work}/result")
