@@ -4,26 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Reference tables (register, assessments, common names, manifest) stay well
-# below this many rows; above it a join falls back to a shuffle join, which
-# adaptive execution may still turn into a broadcast from runtime sizes.
+# below these bounds; above either one a join falls back to a shuffle join,
+# which adaptive execution may still turn into a broadcast from runtime sizes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
+_SMALL_PLANS: dict[tuple[int, int, int], bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> F.Column:
+    """A row's data size: text and binary by their bytes, nested values by their JSON text, others 8 bytes."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(0).cast("bigint")
+    for p in parts:
+        total = total + p
+    return total
 
-    The row count is one cheap job over a reference-sized table and stops at
-    ``max_rows + 1`` rows. The decision is remembered per plan (its semantic
-    hash) for the session, so a table joined by many jobs is counted once.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` bytes of data.
+
+    One cheap job over a reference-sized table counts the rows and sums their
+    data size, reading at most ``max_rows + 1`` rows. The decision is
+    remembered per plan (its semantic hash) for the session, so a table joined
+    by many jobs is measured once.
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), max_rows, max_bytes)
     if key not in _SMALL_PLANS:
-        _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
+        measured = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+        _SMALL_PLANS[key] = measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
     return F.broadcast(df) if _SMALL_PLANS[key] else df
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelist.operators.common import broadcast_if_small
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS, conform
 
 
@@ -68,7 +69,7 @@ def read_database_lists(spark: SparkSession, folder: str, sites: DataFrame | Non
         F.struct(F.col("_file").alias("file"), F.col("_pos").cast("bigint").alias("line")).alias(ROW_SEQ),
     )
     if sites is not None:
-        out = out.join(F.broadcast(sites.select("site")), "site", "left_semi")
+        out = out.join(broadcast_if_small(sites.select("site")), "site", "left_semi")
     return out
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelist.operators.common import broadcast_if_small
+
 S = T.StringType()
 L = T.LongType()
 I = T.IntegerType()
@@ -100,15 +102,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def with_long_order(df: DataFrame, out: str, seq_col: str = ROW_SEQ) -> DataFrame:
     """Add ``out``: one bigint that sorts like the ``struct(file, line)`` order.
 
-    Files are ranked by path through a table of distinct file names, which is
-    bounded by the file count and so safe to broadcast, then
+    Files are ranked by path through a table of distinct file names, bounded
+    by the file count and broadcast behind a size check, then
     ``out = rank * 2^40 + line``.
     """
     files = df.select(F.col(f"{seq_col}.file").alias("_file")).distinct()
     ranked = files.select(
         "_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("bigint").alias("_file_rank")
     )
-    joined = df.join(F.broadcast(ranked), F.col(f"{seq_col}.file") == F.col("_file"), "left")
+    joined = df.join(broadcast_if_small(ranked), F.col(f"{seq_col}.file") == F.col("_file"), "left")
     return joined.withColumn(
         out, (F.col("_file_rank") * F.lit(1 << 40) + F.col(f"{seq_col}.line")).cast("bigint")
     ).drop("_file", "_file_rank")
