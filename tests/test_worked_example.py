@@ -80,7 +80,7 @@ def test_database_only_checklist(spark, tables):
 def test_publish_writes_four_outputs(spark, tables, scratch):
     out = os.path.join(scratch, "out")
     paths = publish(spark, tables, out, created="2024-01-01T00:00:00")
-    full = [json.loads(line) for f in glob.glob(f"{paths['full_json']}/site=reef/*.txt") for line in open(f)]
+    full = [json.load(open(f)) for f in glob.glob(f"{paths['full_json']}/site=reef/*.txt")]
     assert len(full) == 1
     rep = full[0]
     assert rep["created"] == "2024-01-01T00:00:00"
@@ -89,10 +89,10 @@ def test_publish_writes_four_outputs(spark, tables, scratch):
     assert rep["stats"]["source"] == {"obis": 1, "gbif": 1, "db": 2, "edna": 3, "both": 1}
     assert rep["stats"]["groups_edna"] == {"fish": 1, "mammals": 1}
     assert [m["reads"] for m in rep["stats"]["markers"]] == [17, 7, 1]
-    edna = [json.loads(line) for f in glob.glob(f"{paths['edna_json']}/site=reef/*.txt") for line in open(f)][0]
+    edna = [json.load(open(f)) for f in glob.glob(f"{paths['edna_json']}/site=reef/*.txt")][0]
     assert [s["species"] for s in edna["species"]] == ["Alpha one", "Gamma one", "Delta one"]
     assert "markers_family" not in edna["stats"] and "groups" not in edna["stats"]
-    bay = [json.loads(line) for f in glob.glob(f"{paths['full_json']}/site=bay/*.txt") for line in open(f)][0]
+    bay = [json.load(open(f)) for f in glob.glob(f"{paths['full_json']}/site=bay/*.txt")][0]
     assert bay["species"] == [] and bay["stats"]["samples"] == [] and bay["stats"]["groups"] == {}
     assert bay["stats"]["dna"] == {"reads": 0, "asvs": 0}
     files = glob.glob(f"{paths['full_csv']}/site=reef/*.csv")

@@ -1,9 +1,11 @@
-"""Per-site reports: the checklist and its statistics nested into one record per site.
-
-A report row holds a site's checklist rows and per-sample statistics, so its
-size follows the site's species and samples, never its detections: every
-statistic is aggregated first and only then collected into arrays. Sites in
-the manifest without data get empty arrays, zero totals and empty maps.
+"""Per-site reports: the checklist and its statistics as one JSON document per site.
+
+A report head holds a site's checklist rows and the statistics blocks whose
+size is bounded by species, primers, families or threat categories; every
+statistic is aggregated first and only then collected into arrays. The
+per-sample entries, whose number grows with the survey, stay rows and are
+streamed into the document in order by the writer. Sites in the manifest
+without data get empty arrays, zero totals and empty maps.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelist.operators.checklist import CHECKLIST_COLUMNS
+from tidelist.operators.common import broadcast_if_small
 
 # Order of rows in each site's checklist: byte order with nulls last on the
 # display keys, then on the remaining merge keys and category so ties are stable.
@@ -44,10 +47,26 @@ def _round4(c: str) -> Column:
     return F.round(F.col(c), 4).alias(c)
 
 
-def full_reports(
+SAMPLE_KEYS = ("locality", "materialSampleID", "locationID")
+SAMPLE_FIELDS = (*SAMPLE_KEYS, "reads", "asvs", "decimalLongitude", "decimalLatitude", "sampleSize", "species")
+
+
+def report_samples(samples: DataFrame) -> DataFrame:
+    """The sample entries of the reports: ``site`` and the published fields, coordinates rounded.
+
+    ``samples`` is the ``sample_stats`` table. These entries are never
+    collected into an array: a site's sample count grows with the survey, so
+    the report writer streams them in order (see :func:`report_lines`).
+    """
+    return samples.select(
+        "site", "locality", "materialSampleID", "locationID", "reads", "asvs",
+        _round4("decimalLongitude"), _round4("decimalLatitude"), "sampleSize", "species",
+    )
+
+
+def full_report_heads(
     listed: DataFrame,
     manifest: DataFrame,
-    samples: DataFrame,
     dna: DataFrame,
     markers: DataFrame,
     redlist: DataFrame,
@@ -56,11 +75,12 @@ def full_reports(
     source: DataFrame,
     created: str,
 ) -> DataFrame:
-    """One row per published site: ``site, created, species, stats``.
+    """One row per published site: ``site, created, species, stats``, with every block but the samples.
 
     ``listed`` is the checklist with ``position``; the statistics tables are
     those of :mod:`tidelist.operators.stats` (``groups`` from
-    ``group_counts_wide``). Coordinates and ``fraction`` are rounded to four
+    ``group_counts_wide``). Every array here is bounded by a site's species,
+    primers, families or threat categories. ``fraction`` is rounded to four
     decimals for publication.
     """
     species = listed.groupBy("site").agg(
@@ -69,15 +89,6 @@ def full_reports(
             lambda s: s["v"],
         ).alias("species")
     )
-    sample_rows = samples.select(
-        "site", "locality", "materialSampleID", "locationID", "reads", "asvs",
-        _round4("decimalLongitude"), _round4("decimalLatitude"), "sampleSize", "species",
-    )
-    sample_arr = _sorted_array(
-        sample_rows, ["locality", "materialSampleID", "locationID"],
-        ["locality", "materialSampleID", "locationID", "reads", "asvs", "decimalLongitude",
-         "decimalLatitude", "sampleSize", "species"], "samples",
-    )
     marker_arr = _sorted_array(
         markers, ["pcr_primer_name_forward"], ["pcr_primer_name_forward", "reads", "species", "asvs"], "markers"
     )
@@ -90,7 +101,7 @@ def full_reports(
         "markers_family",
     )
     out = manifest.select("site")
-    for part in (species, sample_arr, marker_arr, redlist_arr, family_arr):
+    for part in (species, marker_arr, redlist_arr, family_arr):
         out = out.join(part, "site", "left")
     out = out.join(dna.select("site", F.struct("reads", "asvs").alias("dna")), "site", "left")
     out = out.join(groups, "site", "left")
@@ -104,7 +115,6 @@ def full_reports(
         F.lit(created).alias("created"),
         empty_if_null("species", species),
         F.struct(
-            empty_if_null("samples", sample_arr),
             F.col("dna"),
             empty_if_null("markers", marker_arr),
             empty_if_null("redlist", redlist_arr),
@@ -116,12 +126,13 @@ def full_reports(
     )
 
 
-def edna_reports(full: DataFrame) -> DataFrame:
+def edna_report_heads(full_heads: DataFrame) -> DataFrame:
     """The eDNA-only report: species detected by eDNA, without the family-marker and full group blocks.
 
-    ``source`` still counts the full list, as in the full report.
+    ``source`` still counts the full list, as in the full report; the sample
+    entries are the same as in the full report.
     """
-    return full.select(
+    return full_heads.select(
         "site",
         "created",
         F.filter("species", lambda s: s["source_dna"]).alias("species"),
@@ -129,6 +140,55 @@ def edna_reports(full: DataFrame) -> DataFrame:
     )
 
 
-def report_json(reports: DataFrame) -> DataFrame:
-    """``site`` and the report as one JSON text (null fields omitted, empty maps as ``{}``)."""
-    return reports.select("site", F.to_json(F.struct("created", "species", "stats")).alias("value"))
+def with_sample_counts(heads: DataFrame, samples: DataFrame) -> DataFrame:
+    """Report heads with ``samples``: the number of sample entries each site's report holds."""
+    counts = samples.groupBy("site").agg(F.count(F.lit(1)).alias("samples"))
+    out = heads.join(counts, "site", "left")
+    return out.select(
+        "site", "created", F.coalesce("samples", F.lit(0).cast("bigint")).alias("samples"), "species", "stats"
+    )
+
+
+def _sample_order() -> Column:
+    """Order of sample entries: locality, sample and location in byte order with nulls last, then the values."""
+    keys = []
+    for k in SAMPLE_KEYS:
+        keys += [F.col(f"`{k}`").isNull(), F.col(f"`{k}`")]
+    return F.struct(*keys, *[F.col(f"`{f}`") for f in SAMPLE_FIELDS[len(SAMPLE_KEYS):]])
+
+
+def report_lines(heads: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each site's report as JSON text lines: ``site, part, order, value``.
+
+    Written in ``(part, order)`` order, a site's lines form one JSON document
+    ``{"created", "species", "stats": {"samples": [...], ...}}``: part 0 opens
+    it with the bounded blocks, part 1 holds one sample entry per line (each
+    but the site's first preceded by a comma), part 2 closes it with the other
+    statistics. The sample entries stay rows, so no row or array holds all of
+    a site's samples. Null fields are omitted and empty maps are ``{}``.
+    ``samples`` rows must be distinct (``sample_stats`` rows are).
+    """
+    order = _sample_order()
+    entries = samples.select("site", order.alias("order"), F.to_json(F.struct(*SAMPLE_FIELDS)).alias("_entry"))
+    firsts = broadcast_if_small(entries.groupBy("site").agg(F.min("order").alias("_first")))
+    sample_lines = entries.join(firsts, "site", "left").select(
+        "site",
+        F.lit(1).alias("part"),
+        "order",
+        F.concat(F.when(F.col("order") == F.col("_first"), F.lit("")).otherwise(F.lit(",")), "_entry").alias("value"),
+    )
+    head = F.to_json(F.struct("created", "species"))
+    rest = F.to_json("stats")
+    no_order = F.lit(None).cast(entries.schema["order"].dataType)
+    opening = heads.withColumn("_head", head).select(
+        "site", F.lit(0).alias("part"), no_order.alias("order"),
+        F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"stats":{"samples":[')).alias("value"),
+    )
+    closing = heads.withColumn("_rest", rest).select(
+        "site", F.lit(2).alias("part"), no_order.alias("order"),
+        F.when(F.col("_rest") == "{}", F.lit("]}}"))
+        .otherwise(F.concat(F.lit("],"), F.expr("substring(_rest, 2)"), F.lit("}")))
+        .alias("value"),
+    )
+    return opening.unionByName(sample_lines).unionByName(closing)
+

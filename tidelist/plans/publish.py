@@ -51,17 +51,24 @@ class Publication:
         cl = self.checklist.where(F.col("source_dna")) if edna_only else self.checklist
         return rp.with_list_position(cl)
 
-    def full_reports(self) -> DataFrame:
+    @cached_property
+    def samples(self) -> DataFrame:
+        """Per-sample report entries, written once and shared by both reports."""
+        res = self.resolved
+        stats = st.sample_stats(st.sample_totals(res), st.sample_volumes(res), st.sample_richness(res))
+        return materialize(self.spark, rp.report_samples(stats), "report-samples", partition_by="site")
+
+    @cached_property
+    def full_heads(self) -> DataFrame:
+        """Full report heads (every block but the samples), written once."""
         res, cl, manifest = self.resolved, self.checklist, self.survey.manifest
-        samples = st.sample_stats(st.sample_totals(res), st.sample_volumes(res), st.sample_richness(res))
         redlist = st.redlist_stats(st.threatened_db_counts(cl), st.threatened_edna_counts(cl))
         groups = st.group_counts_wide(
             manifest, st.group_counts(cl), st.group_counts(cl.where(F.col("source_dna")))
         )
-        return rp.full_reports(
+        heads = rp.full_report_heads(
             self.listed(),
             manifest,
-            samples,
             st.site_dna_stats(res, manifest),
             st.marker_stats(res),
             redlist,
@@ -70,9 +77,16 @@ class Publication:
             st.source_stats(cl, manifest),
             self.created,
         )
+        return materialize(self.spark, heads, "report-heads")
+
+    def edna_heads(self) -> DataFrame:
+        return rp.edna_report_heads(self.full_heads)
+
+    def write_full_reports(self, out_dir: str) -> None:
+        write_reports_json(rp.report_lines(self.full_heads, self.samples), out_dir)
 
-    def edna_reports(self) -> DataFrame:
-        return rp.edna_reports(self.full_reports())
+    def write_edna_reports(self, out_dir: str) -> None:
+        write_reports_json(rp.report_lines(self.edna_heads(), self.samples), out_dir)
 
 
 def publish(
@@ -97,9 +111,8 @@ def publish(
         "edna_json": f"{base}/lists/json",
         "edna_csv": f"{base}/lists/csv",
     }
-    full = materialize(spark, pub.full_reports(), "reports")
-    write_reports_json(rp.report_json(full), paths["full_json"])
-    write_reports_json(rp.report_json(rp.edna_reports(full)), paths["edna_json"])
+    pub.write_full_reports(paths["full_json"])
+    pub.write_edna_reports(paths["edna_json"])
     write_checklist_csv(pub.listed(), paths["full_csv"])
     write_checklist_csv(pub.listed(edna_only=True), paths["edna_csv"])
     return paths

@@ -24,7 +24,7 @@ from tidelist.plans.publish import Publication, run_timestamp
 from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
 from tidelist.session import new_work_dir
-from tidelist.sources.sinks import write_checklist_csv, write_reports_json
+from tidelist.sources.sinks import write_checklist_csv
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS
 
 DETECTION_COLUMNS = [f.name for f in SCHEMAS["detections"].fields]
@@ -414,16 +414,21 @@ def export_edna_checklist_csv(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def publish_full_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One JSON report per published site (checklist and eight statistics blocks), written; the reports."""
+    """One JSON report per published site (checklist and eight statistics blocks), written.
+
+    Returns the report heads (every block but the per-sample entries) with
+    the number of sample entries each written report holds.
+    """
     pub = Publication(Survey(spark, tables_dir), run_timestamp())
-    reports = materialize(spark, pub.full_reports(), "reports-full")
-    write_reports_json(rp.report_json(reports), new_work_dir(spark, "lists_full-json"))
-    return reports
+    pub.write_full_reports(new_work_dir(spark, "lists_full-json"))
+    return rp.with_sample_counts(pub.full_heads, pub.samples)
 
 
 def publish_edna_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One eDNA-only JSON report per published site (six statistics blocks), written; the reports."""
+    """One eDNA-only JSON report per published site (six statistics blocks), written.
+
+    Returns the report heads with the number of sample entries of each report.
+    """
     pub = Publication(Survey(spark, tables_dir), run_timestamp())
-    reports = materialize(spark, pub.edna_reports(), "reports-edna")
-    write_reports_json(rp.report_json(reports), new_work_dir(spark, "lists-json"))
-    return reports
+    pub.write_edna_reports(new_work_dir(spark, "lists-json"))
+    return rp.with_sample_counts(pub.edna_heads(), pub.samples)

@@ -49,6 +49,19 @@ def write_checklist_csv(listed: DataFrame, out_dir: str) -> None:
     )
 
 
-def write_reports_json(report_text: DataFrame, out_dir: str) -> None:
-    """Write each site's report (``site, value`` JSON text) as one text file."""
-    report_text.repartition("site").write.mode("errorifexists").partitionBy("site").text(out_dir)
+def write_reports_json(report_lines: DataFrame, out_dir: str) -> None:
+    """Write each site's report as one JSON file from its ordered text lines.
+
+    ``report_lines`` (``site, part, order, value``) comes from
+    :func:`tidelist.operators.reports.report_lines`. A site's lines are
+    sorted in one task and streamed to its file, so the task holds no more
+    than one line at a time besides the sort, which spills to disk.
+    """
+    (
+        report_lines.repartition("site")
+        .sortWithinPartitions("site", "part", "order")
+        .select("site", "value")
+        .write.mode("errorifexists")
+        .partitionBy("site")
+        .text(out_dir)
+    )
