@@ -32,9 +32,11 @@ class Survey:
 
     ``marine_only`` switches on the habitat filter for eDNA species;
     ``include_dna=False`` builds checklists from database lists alone.
-    ``table_paths`` reads some tables from other files; ``only_sites`` (a
-    ``site`` table) restricts the published sites, and with them every
-    published table, for per-site rebuilds.
+    ``table_paths`` reads some tables from other files; ``only_sites`` (site
+    names) restricts the published sites, and with them every published
+    table, for per-site rebuilds. It is applied as a literal filter, which
+    reaches the Parquet scans of the detection and database tables, so row
+    groups of other sites are skipped.
     """
 
     def __init__(
@@ -44,11 +46,11 @@ class Survey:
         marine_only: bool = False,
         include_dna: bool = True,
         table_paths: dict[str, list[str]] | None = None,
-        only_sites: DataFrame | None = None,
+        only_sites: list[str] | None = None,
     ):
         self.spark = spark
         self.tables = SurveyTables(spark, tables_dir, dict(table_paths or {}))
-        self.only_sites = only_sites
+        self.only_sites = None if only_sites is None else sorted(set(only_sites))
         self.marine_only = marine_only
         self.include_dna = include_dna
 
@@ -56,10 +58,13 @@ class Survey:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        manifest = self.tables.site_manifest()
-        if self.only_sites is not None:
-            manifest = manifest.join(self.only_sites.select("site").distinct(), "site", "left_semi")
-        return manifest
+        return self._restricted(self.tables.site_manifest())
+
+    def _restricted(self, df: DataFrame) -> DataFrame:
+        """``df`` limited to ``only_sites`` when set."""
+        if self.only_sites is None:
+            return df
+        return df.where(F.col("site").isin(*self.only_sites))
 
     @cached_property
     def register(self) -> DataFrame:
@@ -71,7 +76,7 @@ class Survey:
         Restricting to published sites happens before the sequence join, so
         unpublished sites never reach the large shuffle.
         """
-        det = dt.clean_detections(self.tables.detections(with_order=with_order))
+        det = dt.clean_detections(self._restricted(self.tables.detections(with_order=with_order)))
         if published_only:
             det = ck.published_sites_only(det, self.manifest)
         return det
@@ -98,7 +103,7 @@ class Survey:
     @cached_property
     def database_rows(self) -> DataFrame:
         """Database species of published sites, with file order."""
-        return ck.published_sites_only(self.tables.database_species(with_order=True), self.manifest)
+        return ck.published_sites_only(self._restricted(self.tables.database_species(with_order=True)), self.manifest)
 
     @cached_property
     def assessments(self) -> DataFrame:

@@ -11,8 +11,9 @@ far would give:
   detection (old or new) that a new sequence record attaches to, since the
   sequence join ignores site;
 * only those sites are rebuilt, reading every received file with the site
-  filter pushed into the scans, and their partitions are replaced (dynamic
-  partition overwrite); other sites' files are not touched;
+  names as a literal filter pushed into the Parquet scans (row groups of other
+  sites are skipped), and their partitions are replaced (dynamic partition
+  overwrite); other sites' files are not touched;
 * if the reference tables' content changed (a content fingerprint differs from
   the last recorded one), every site is rebuilt;
 * the processed files are recorded last, so a refresh stopped at any point and
@@ -109,15 +110,18 @@ class ChecklistRefresh:
             survey = Survey(spark, reference_dir, table_paths=paths)
             survey.checklist().write.mode("overwrite").partitionBy("site").parquet(self.checklist_path)
         elif new_det or new_seq:
-            touched = self._touched_sites(all_det, new_det, new_seq)
-            survey = Survey(spark, reference_dir, table_paths=paths, only_sites=touched)
-            (
-                survey.checklist()
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("site")
-                .parquet(self.checklist_path)
-            )
+            # Site names are bounded by the number of sites, so they are collected
+            # and used as a literal filter that the Parquet scans can apply.
+            touched = sorted(r["site"] for r in self._touched_sites(all_det, new_det, new_seq).collect())
+            if touched:
+                survey = Survey(spark, reference_dir, table_paths=paths, only_sites=touched)
+                (
+                    survey.checklist()
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("site")
+                    .parquet(self.checklist_path)
+                )
 
         refresh_id = uuid.uuid4().hex
         log_rows = [(refresh_id, "detections", p, None) for p in new_det]
