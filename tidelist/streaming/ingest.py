@@ -10,9 +10,9 @@ checkpoint:
   Spark's state store keeps per-group sums and counts, and for exact distinct
   counts the distinct values themselves (``dropDuplicates`` on the group and
   value, then a count per group). State is partitioned by group key across
-  tasks and checkpointed. After each micro-batch the full per-group result
-  replaces a small result table, so the work per batch follows the batch and
-  the number of groups, not the history. Late rows, repeated rows and any
+  tasks and checkpointed. After each micro-batch the full per-group result is
+  written as a new version of a small result table, so the work per batch
+  follows the batch and the number of groups, not the history. Late rows, repeated rows and any
   batch split give the same figures as one batch job.
 
 Spark allows one aggregation per streaming query, so a figure that needs a
@@ -21,6 +21,8 @@ sum and a distinct count runs as two queries over the same files, side by side.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -99,21 +101,38 @@ def read_detection_table(spark: SparkSession, table: str) -> DataFrame:
 # ---- running aggregates in the state store -----------------------------------------
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+VERSION_PREFIX = "batch="
+
+
 def run_complete(aggregate: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a streaming aggregation whose full result replaces the table at ``table`` after each micro-batch.
+    """Start a streaming aggregation whose full result is written as a new version of ``table`` after each micro-batch.
 
     The running state (per-group sums and counts, and for distinct counts the
     distinct values seen) lives in Spark's state store, spread over tasks by
     group key and saved with the stream checkpoint, so a restart resumes from
     the last committed batch. Each batch writes one row per group, a table
-    bounded by the number of groups rather than by the rows seen so far; a
-    replayed batch writes the same result again.
+    bounded by the number of groups rather than by the rows seen so far, into
+    a fresh folder ``<table>/batch=<id>-<unique>``; nothing is overwritten, and
+    a replayed batch writes the same rows again. Only versions written by this
+    query in this run are removed, keeping the newest two for readers.
     """
+    written: list[str] = []
 
-    def replace(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(table)
+    def add_version(result: DataFrame, batch_id: int) -> None:
+        version = f"{table.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
+        result.write.mode("errorifexists").parquet(version)
+        written.append(version)
+        while len(written) > 2:
+            hpath, fs = _fs(result.sparkSession, written.pop(0))
+            fs.delete(hpath, True)
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(add_version)
     return _run(writer, checkpoint, available_now)
 
 
@@ -123,14 +142,30 @@ def await_all(*queries: StreamingQuery) -> None:
         query.awaitTermination()
 
 
-def read_result(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """A table written by :func:`run_complete`, or an empty one if no batch has run yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The newest completely written version folder of ``table``, or None (lists version folders only)."""
+    hpath, fs = _fs(spark, table)
     if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        batch = int(name[len(VERSION_PREFIX):].split("-", 1)[0])
+        if best is None or batch > best[0]:
+            best = (batch, status.getPath().toString())
+    return best[1] if best else None
+
+
+def read_result(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a table written by :func:`run_complete`, or an empty one if none exists yet."""
+    version = latest_version(spark, table)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
 
 
 def _sum_columns() -> list[F.Column]:

@@ -12,13 +12,15 @@ far would give:
   sequence join ignores site;
 * only those sites are rebuilt, reading every received file with the site
   names as a literal filter pushed into the Parquet scans (row groups of other
-  sites are skipped), and their partitions are replaced (dynamic partition
-  overwrite); other sites' files are not touched;
+  sites are skipped); the other sites' rows are copied from the current
+  version, which is bounded by sites and species, not by detections;
 * if the reference tables' content changed (a content fingerprint differs from
   the last recorded one), every site is rebuilt;
-* the processed files are recorded last, so a refresh stopped at any point and
-  run again recomputes the same sites from the same inputs and writes the same
-  table.
+* each refresh writes a new version folder of the table and never overwrites
+  or deletes one; the log names the current version;
+* the processed files and the new version are recorded last, so a refresh
+  stopped at any point and run again recomputes the same sites from the same
+  inputs and writes the same table (an unrecorded version is ignored).
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ REFERENCE_TABLES = ("register_taxa", "database_species", "threat_assessments", "
 
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("refresh_no", T.LongType()),
         T.StructField("refresh_id", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("path", T.StringType()),
@@ -64,7 +67,7 @@ def reference_fingerprint(spark: SparkSession, reference_dir: str) -> int:
 
 
 class ChecklistRefresh:
-    """Keeps ``<state_dir>/checklist`` equal to a full rebuild as files arrive."""
+    """Keeps the checklist under ``<state_dir>/checklist`` equal to a full rebuild as files arrive."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -83,14 +86,27 @@ class ChecklistRefresh:
         rows = self._log().where(F.col("kind") == kind).select("path").distinct().collect()
         return sorted(r["path"] for r in rows)
 
+    def _last(self, kind: str):
+        """The most recent log row of ``kind`` (by refresh number), or None."""
+        rows = self._log().where(F.col("kind") == kind).orderBy(F.col("refresh_no").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
     def last_fingerprint(self) -> int | None:
-        rows = self._log().where(F.col("kind") == "reference").select("fingerprint").collect()
-        return rows[-1]["fingerprint"] if rows else None
+        row = self._last("reference")
+        return row["fingerprint"] if row else None
+
+    def current_version(self) -> str | None:
+        """Folder of the current checklist version, as recorded in the log."""
+        row = self._last("checklist")
+        return row["path"] if row else None
 
     def read(self) -> DataFrame:
-        """The stored checklist, columns in checklist order."""
+        """The stored checklist, columns in checklist order (empty before the first refresh)."""
         schema = _checklist_schema()
-        return self.spark.read.schema(schema).parquet(self.checklist_path).select(*CHECKLIST_COLUMNS)
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(version).select(*CHECKLIST_COLUMNS)
 
     def refresh(self, detection_files: list[str], sequence_files: list[str], reference_dir: str) -> DataFrame:
         """Apply newly arrived files; returns the stored checklist after the refresh."""
@@ -106,30 +122,34 @@ class ChecklistRefresh:
         all_seq = sorted(set(done_seq) | set(new_seq))
         paths = {"detections": all_det, "sequence_records": all_seq}
 
+        new_table = None
         if reference_changed:
-            survey = Survey(spark, reference_dir, table_paths=paths)
-            survey.checklist().write.mode("overwrite").partitionBy("site").parquet(self.checklist_path)
+            new_table = Survey(spark, reference_dir, table_paths=paths).checklist()
         elif new_det or new_seq:
             # Site names are bounded by the number of sites, so they are collected
             # and used as a literal filter that the Parquet scans can apply.
             touched = sorted(r["site"] for r in self._touched_sites(all_det, new_det, new_seq).collect())
             if touched:
-                survey = Survey(spark, reference_dir, table_paths=paths, only_sites=touched)
-                (
-                    survey.checklist()
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("site")
-                    .parquet(self.checklist_path)
-                )
+                rebuilt = Survey(spark, reference_dir, table_paths=paths, only_sites=touched).checklist()
+                kept = self.read().where(~F.col("site").isin(*touched))
+                new_table = kept.unionByName(rebuilt.select(*CHECKLIST_COLUMNS))
 
+        refresh_no = self._next_number()
         refresh_id = uuid.uuid4().hex
-        log_rows = [(refresh_id, "detections", p, None) for p in new_det]
-        log_rows += [(refresh_id, "sequences", p, None) for p in new_seq]
-        log_rows.append((refresh_id, "reference", reference_dir, fingerprint))
+        log_rows = [(refresh_no, refresh_id, "detections", p, None) for p in new_det]
+        log_rows += [(refresh_no, refresh_id, "sequences", p, None) for p in new_seq]
+        log_rows.append((refresh_no, refresh_id, "reference", reference_dir, fingerprint))
+        if new_table is not None:
+            version = f"{self.checklist_path}/v{refresh_no:09d}-{refresh_id}"
+            new_table.write.mode("errorifexists").partitionBy("site").parquet(version)
+            log_rows.append((refresh_no, refresh_id, "checklist", version, None))
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return self.read()
 
+    def _next_number(self) -> int:
+        row = self._log().agg(F.max("refresh_no").alias("m")).first()
+        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+
     def _touched_sites(self, all_det: list[str], new_det: list[str], new_seq: list[str]) -> DataFrame:
         """Sites of new detections, and sites of any detection a new sequence record attaches to."""
         spark = self.spark
