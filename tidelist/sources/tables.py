@@ -84,7 +84,9 @@ def read_table(spark: SparkSession, path: str | list[str], name: str, with_order
     """Read table ``name`` from ``path`` (or several paths) with its declared schema (and ``row_seq`` if asked).
 
     The schema is given to the reader, so no job runs to read file footers
-    for schema inference; a column a file lacks reads as null.
+    for schema inference; a column a file lacks reads as null. Files must
+    store each column with its declared type or one Spark's Parquet reader
+    widens to it (e.g. int to bigint).
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
