@@ -71,15 +71,19 @@ def accepted_taxa(syn_map: DataFrame, register: DataFrame) -> DataFrame:
     return reg.select(F.col("AphiaID").alias("valid_aphiaid"), *_accepted_columns(reg))
 
 
-def accepted_lookup(register: DataFrame) -> DataFrame:
+def accepted_lookup(register: DataFrame, check: bool = True) -> DataFrame:
     """One row per register record that has an existing accepted record: its number and that record.
 
     This is the synonym map and the accepted records combined into one table
     keyed by ``raw_aphiaid``, for a single lookup join against detections.
     Exactly one hop is followed: a pointer to another synonym stops there.
+    With ``check``, a repeated taxon number fails the job. Every record passes
+    through the pointer side of the self-join, so the check runs there only,
+    once, rather than on both sides.
     """
     reg = blank_to_null(register)
-    src = reg.select(F.col("AphiaID").alias("raw_aphiaid"), F.col("valid_AphiaID").alias("_target"))
+    pointers = checked_register(reg) if check else reg
+    src = pointers.select(F.col("AphiaID").alias("raw_aphiaid"), F.col("valid_AphiaID").alias("_target"))
     acc = reg.select(F.col("AphiaID").alias("_target"), *_accepted_columns(reg))
     return src.join(acc, "_target", "inner").drop("_target")
 
@@ -97,9 +101,7 @@ def resolve_taxonomy(detections: DataFrame, register: DataFrame, check: bool = T
     ``verbatimScientificName``, ``species`` (the name where the rank is exactly
     ``species``) and ``resolved_aphiaid``.
     """
-    if check:
-        register = checked_register(register)
-    lookup = broadcast_if_small(accepted_lookup(register).withColumn("_matched", F.lit(True)))
+    lookup = broadcast_if_small(accepted_lookup(register, check).withColumn("_matched", F.lit(True)))
     renamed = lookup.select(
         "raw_aphiaid", "_matched",
         *[F.col(f"`{c}`").alias(f"_acc_{c}") for c in (*RESOLVED_TAXON_COLUMNS, *HABITAT_FLAGS)],

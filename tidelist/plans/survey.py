@@ -91,7 +91,7 @@ class Survey:
         """Detections with sequences attached and accepted taxonomy (one synonym hop)."""
         det = self.detections(published_only, with_order=keep_order)
         with_seq = dt.attach_sequences(det, self.sequences)
-        res = tx.resolve_taxonomy(with_seq, self.register, check=False)
+        res = tx.resolve_taxonomy(with_seq, self.tables.register(), check=True)
         cols = list(RESOLVED_COLUMNS) + ([ROW_SEQ] if keep_order else [])
         return res.select(*cols)
 
