@@ -38,10 +38,15 @@ DETECTION_COLUMNS = SCHEMAS["detections"].fieldNames()
 EDNA_KEYS = (*dt.SPECIES_KEYS, *HABITAT_FLAGS)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
+    """Hadoop path and file system of ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
@@ -101,12 +106,6 @@ def read_detection_table(spark: SparkSession, table: str) -> DataFrame:
 # ---- running aggregates in the state store -----------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 VERSION_PREFIX = "batch="
 
 
@@ -137,9 +136,18 @@ def run_complete(aggregate: DataFrame, table: str, checkpoint: str, available_no
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for every query; they run concurrently in the same session."""
-    for query in queries:
-        query.awaitTermination()
+    """Wait for every query; they run concurrently in the same session.
+
+    If one fails, the others are stopped before the failure is raised, so no
+    query is left running unattended.
+    """
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -261,7 +269,11 @@ def edna_species_streams(
 
 
 def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
-    """eDNA species per site as the batch job gives them, from the two running results."""
+    """eDNA species per site as the batch job gives them, from the two running results.
+
+    Read after the queries stop (as the jobs here do); while both still run,
+    the two halves may be a batch apart.
+    """
     genes = T.StructField("genes", T.ArrayType(T.StringType()))
     sums = read_result(spark, f"{out}/sums", _schema(EDNA_KEY_FIELDS, [genes, *SUM_FIELDS]))
     variants = read_result(spark, f"{out}/variants", _schema(EDNA_KEY_FIELDS, [T.StructField("asvs", T.LongType())]))
