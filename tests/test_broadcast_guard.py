@@ -25,3 +25,4 @@ def test_too_many_bytes_is_not_marked(spark):
     df = spark.range(10).selectExpr("id AS k", "repeat('x', 1000) AS v", "array(id) AS a")
     assert not is_marked(broadcast_if_small(df, max_bytes=5_000))
     assert is_marked(broadcast_if_small(df, max_bytes=20_000))
+

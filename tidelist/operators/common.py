@@ -38,14 +38,16 @@ def broadcast_if_small(
 ) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` bytes of data.
 
-    One cheap job over a reference-sized table counts the rows and sums their
-    data size, reading at most ``max_rows + 1`` rows. The decision is
+    One aggregation job counts the rows and sums their data size. It combines
+    per partition, so no task gathers the rows, and its cost is one scan of a
+    reference-sized table. (The optimizer's size estimate is not used: for
+    joins it is an upper bound, not a measurement.) The decision is
     remembered per plan (its semantic hash) for the session, so a table joined
     by many jobs is measured once.
     """
     key = (df.semanticHash(), max_rows, max_bytes)
     if key not in _SMALL_PLANS:
-        measured = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+        measured = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
         _SMALL_PLANS[key] = measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
     return F.broadcast(df) if _SMALL_PLANS[key] else df
 
