@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelist.llm.decontamination import contamination
 from tidelist.llm.language_id import fit_language_model, identify_language
+from tidelist.llm.packing import pack_documents
+from tidelist.llm.sharding import assign_shards
 from tidelist.llm.simhash_dedup import near_duplicate_groups
+from tidelist.llm.token_files import read_token_files, write_token_files
+from tidelist.session import new_work_dir
+
+SHARDS = 24
 
 
 def _fold(folds: int) -> Column:
@@ -30,3 +37,32 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, three differing bits at most."""
     found = near_duplicate_groups(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens: one row per piece, with a checksum of its ids."""
+    pieces = pack_documents(_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids written to token files and read back: place, length and checksum of each document."""
+    folder = new_work_dir(spark, "token-files")
+    write_token_files(_table(spark, tables_dir, "documents"), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document among 24 equal ones, its slot there, and its shard if there were one more."""
+    utf8 = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(utf8) + 8).cast("bigint").alias("size"), F.crc32(utf8).alias("text_crc32"))
+    placed = assign_shards(docs, "doc_id", [1.0] * SHARDS, added=1.0)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of the benchmark, and the items they come from."""
+    found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near"
+    )
