@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelist.llm.decontamination import contamination
+from tidelist.llm.embedding_dedup import near_duplicate_vectors
 from tidelist.llm.language_id import fit_language_model, identify_language
 from tidelist.llm.packing import pack_documents
+from tidelist.llm.pii import KINDS, personal_data
+from tidelist.llm.quality import fit_rule_ensemble, with_statistics
 from tidelist.llm.sharding import assign_shards
 from tidelist.llm.simhash_dedup import near_duplicate_groups
+from tidelist.llm.substring_dedup import remove_repeated_passages
 from tidelist.llm.token_files import read_token_files, write_token_files
+from tidelist.plans.tables_io import materialize
 from tidelist.session import new_work_dir
 
 SHARDS = 24
@@ -66,3 +71,36 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near"
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that occur more than once."""
+    found = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of sure spans by kind, their checksum, and all spans."""
+
+    def joined(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+    found = personal_data(_table(spark, tables_dir, "documents")).withColumn("sure", F.filter("spans", lambda s: s["sure"]))
+    return found.select("doc_id", *map(count, range(len(KINDS))), F.sha2(joined(F.col("sure")).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two of three folds of the labels."""
+    docs = materialize(spark, with_statistics(_table(spark, tables_dir, "documents")).select("doc_id", "statistics"), "text-statistics")
+    labelled = docs.join(_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id").where(_fold(3) != 1)
+    score = fit_rule_ensemble(labelled, "quality").score()
+    return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelist.llm.components import connected_components
+from tidelist.operators.common import broadcast_if_small
 from tidelist.plans.tables_io import materialize
 
 MAX_BITS = 3
@@ -153,3 +154,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     named = prints.join(groups, "node", "left")
     named = named.select(F.col("fp").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
     return rows.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each near-duplicate group, with all columns of ``docs``. Repeated rows and keys are told apart by place."""
+    spark = docs.sparkSession
+    placed = materialize(spark, docs.withColumn("_place", F.monotonically_increasing_id()), "placed")
+    groups = near_duplicate_groups(placed, "_place", text, shingle, max_bits)
+    extra = materialize(spark, groups.where("_place <> component_id").select("_place"), "near-duplicates")
+    return placed.join(broadcast_if_small(extra), "_place", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
