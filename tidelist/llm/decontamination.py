@@ -73,7 +73,7 @@ def entry_terms(train: DataFrame, text: str, passages: DataFrame) -> DataFrame:
     spark = train.sparkSession
     placed = passages.select("passage_id", F.posexplode("passage").alias("offset", "term"))
     terms = materialize(spark, placed.select("term").distinct(), "test-terms")
-    spoken = train.select(F.explode(words(text)).alias("word")).select(lower_ascii(F.col("word")).alias("term"))
+    spoken = train.select(F.explode_outer(words(text)).alias("word")).select(lower_ascii(F.col("word")).alias("term"))
     counts = materialize(spark, _union([spoken.join(t, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n")) for t in _blocks(terms)]), "term-counts")
     rarest = placed.join(broadcast_if_small(counts), "term").groupBy("passage_id").agg(F.min(F.struct("n", "offset", "term")).alias("r"), F.count(F.lit(1)).alias("known"))
     found = passages.join(rarest, "passage_id").where(F.col("known") == F.size("passage"))
@@ -81,8 +81,11 @@ def entry_terms(train: DataFrame, text: str, passages: DataFrame) -> DataFrame:
 
 
 def positional_index(train: DataFrame, key: str, text: str, terms: DataFrame, reach: int) -> DataFrame:
-    """Stored postings of ``terms``: ``row``, ``term``, ``at`` (position), ``lead`` (words before it in ``around``) and ``around``."""
-    spoken = train.select(_row(key, text).alias("row"), words(text).alias("w")).select("row", "w", F.posexplode("w").alias("at", "word"))
+    """Stored postings of ``terms``: ``row``, ``term``, ``at`` (position), ``lead`` (words before it in ``around``) and ``around``.
+
+    The outer form of explode keeps Spark from splitting every text a second time, to see whether it has words.
+    """
+    spoken = train.select(_row(key, text).alias("row"), words(text).alias("w")).select("row", "w", F.posexplode_outer("w").alias("at", "word"))
     lead = F.least(F.col("at"), F.lit(reach))
     postings = [
         spoken.join(t, lower_ascii(F.col("word")) == t["term"]).select(
