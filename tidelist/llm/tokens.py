@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 PART = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+""")
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7EÀ-ɏ]")
 GAPS = ("  ", " \n", " \t", " \r")
@@ -44,11 +44,22 @@ class TokenEncoder:
         self.whole.encode_special_tokens = True
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
-        shown = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
-        tokenize = self.whole.model.tokenize
-        pack = [i.to_bytes(4, "little") for i in range(self.whole.get_vocab_size())]
-        self.part = Memory(lambda part: b"".join([pack[t.id] for t in tokenize(part.encode().decode("latin-1").translate(shown))])).__getitem__
-        self.word = Memory(lambda word: b"".join(map(self.part, PART.findall(" " + word)))).__getitem__
+        self.shown = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.whole.get_vocab_size())]
+        self.tokenize = self.whole.model.tokenize
+        self.part = Memory(self._part).__getitem__
+        self.word = Memory(self._word).__getitem__
+
+    def _part(self, part: str) -> bytes:
+        """Ids of one match of the split pattern."""
+        return b"".join([self.packed[t.id] for t in self.tokenize(part.encode().decode("latin-1").translate(self.shown))])
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        first, *rest = (" " + word,) if word.isalpha() else PART.findall(" " + word)
+        if rest:
+            return self.word(first[1:]) + b"".join(map(self.part, rest))
+        return self._part(first)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, without an end id."""
