@@ -26,3 +26,11 @@ def test_too_many_bytes_is_not_marked(spark):
     assert not is_marked(broadcast_if_small(df, max_bytes=5_000))
     assert is_marked(broadcast_if_small(df, max_bytes=20_000))
 
+
+
+def test_a_table_that_outgrew_its_limit_is_no_longer_broadcast(spark, scratch):
+    path = f"{scratch}/table"
+    spark.range(10).write.parquet(path)
+    assert is_marked(broadcast_if_small(spark.read.parquet(path), max_rows=50))
+    spark.range(1000).write.mode("append").parquet(path)
+    assert not is_marked(broadcast_if_small(spark.read.parquet(path), max_rows=50))

@@ -56,3 +56,21 @@ def test_detection_scan_reads_only_needed_columns(spark, name):
         # Free-text remarks and the sampling place never feed these statistics.
         assert "identificationRemarks" not in columns
         assert "locality" not in columns
+
+
+@pytest.mark.parametrize(
+    ("name", "joins"),
+    [
+        ("sample_stats", 0), ("site_summary", 0), ("threatened_edna_detections", 0),  # read the written result of one join
+        ("group_counts_wide", 1),
+        ("sample_richness", 0), ("first_detection_per_species", 0), ("species_accumulation_by_sample", 0),  # need no sequences
+    ],
+)
+def test_sequence_records_are_read_once_at_most(spark, name, joins):
+    plan = getattr(q, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[occurrenceID#\d+,DNA_sequence", plan)) == joins
+
+
+@pytest.mark.parametrize("name", ("sample_totals",))
+def test_raw_rows_are_hashed_not_sorted(spark, name):
+    assert "SortAggregate" not in executed_plan(getattr(q, name)(spark, data_dir("sf0.001")))

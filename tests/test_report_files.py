@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import json
 import os
@@ -10,6 +11,7 @@ from urllib.parse import unquote
 from tests.conftest import data_dir
 from tidelist.plans import queries as q
 from tidelist.plans.publish import publish
+from tidelist.sources.tables import SCHEMAS
 
 KEYS = ("locality", "materialSampleID", "locationID")
 FIELDS = (*KEYS, "reads", "asvs", "decimalLongitude", "decimalLatitude", "sampleSize", "species")
@@ -73,3 +75,21 @@ def test_reports_hold_every_sample(spark, scratch):
         assert {s["species"] for s in edna[site]["species"] if "species" in s} <= {
             s["species"] for s in full[site]["species"] if "species" in s
         }
+
+
+def test_equal_sample_rows_are_all_listed_and_text_is_kept(spark, scratch):
+    """A sample with the volumes 1000.7 and 1000.2 gives two equal rows; names keep spaces, commas and quotes."""
+    tables, name = f"{scratch}/tables", ' Alpha, "one" '
+    for table, schema in SCHEMAS.items():
+        rows = {
+            "site_manifest": [{"site": "reef"}],
+            "detections": [{"occurrenceID": f"o{i}", "site": "reef", "materialSampleID": "S1", "sampleSize": v, "organismQuantity": 5, "scientificNameID": ""} for i, v in enumerate((1000.7, 1000.2))],
+            "database_species": [{"site": "reef", "AphiaID": 1, "species": name, "obis": True}],
+        }.get(table, [])
+        full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        spark.createDataFrame(full, schema).write.parquet(f"{tables}/{table}.parquet")
+    paths = publish(spark, tables, f"{scratch}/out")
+    samples = read_reports(paths["full_json"])["reef"]["stats"]["samples"]
+    assert len(samples) == 2 and samples[0] == samples[1] and samples[0]["sampleSize"] == 1000
+    with open(glob.glob(f"{paths['full_csv']}/site=reef/*.csv")[0], encoding="utf-8", newline="") as fh:
+        assert [r["species"] for r in csv.DictReader(fh)] == [name]

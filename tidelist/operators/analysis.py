@@ -19,7 +19,7 @@ from tidelist.functions import (
     sum_or_null,
 )
 from tidelist.operators.checklist import is_threatened
-from tidelist.operators.common import broadcast_if_small, null_safe_join, ranked_running_sums
+from tidelist.operators.common import null_safe_join, ranked_running_sums
 from tidelist.operators.stats import per_manifest_site
 
 # log2 of the number of HLL buckets: relative standard error about 0.8%, so a
@@ -39,8 +39,7 @@ def site_summary(resolved: DataFrame, checklist: DataFrame, manifest: DataFrame)
         count_where(F.col("source_dna")).alias("edna_rows"),
         F.count_distinct(F.when(is_threatened(F.col("category")), F.col("species"))).alias("threatened"),
     )
-    sites = broadcast_if_small(manifest.select("site"))
-    out = per_manifest_site(sites, occ, {"samples": 0, "reads": 0, "asvs": 0})
+    out = per_manifest_site(manifest.select("site"), occ, {"samples": 0, "reads": 0, "asvs": 0})
     out = per_manifest_site(out, cl, {"checklist_rows": 0, "edna_rows": 0, "threatened": 0})
     return out.select(
         "site", *[F.col(c).cast("bigint").alias(c) for c in
@@ -63,10 +62,16 @@ def species_site_incidence(checklist: DataFrame) -> DataFrame:
 
 
 def asv_sharing_across_sites(resolved: DataFrame) -> DataFrame:
-    """Sequence variants detected at two or more sites, with samples, reads and taxa."""
+    """Sequence variants detected at two or more sites, with samples, reads and taxa.
+
+    Rows are first added up per variant, sample and taxon, so the distinct
+    counts copy those sums and not every detection.
+    """
     sample = F.when(F.col("materialSampleID").isNotNull(), F.struct("site", "materialSampleID"))
     return (
         resolved.where(F.col("DNA_sequence").isNotNull())
+        .groupBy("DNA_sequence", "site", "materialSampleID", "resolved_aphiaid")
+        .agg(sum_or_null(F.col("organismQuantity")).alias("organismQuantity"))
         .groupBy("DNA_sequence")
         .agg(
             F.count_distinct("site").alias("sites"),
@@ -99,13 +104,20 @@ def vernacular_coverage(checklist: DataFrame, manifest: DataFrame) -> DataFrame:
         count_where(F.col("source_dna") & named).alias("edna_named"),
     )
     zeros = {c: 0 for c in ("rows", "named", "edna_rows", "edna_named")}
-    out = per_manifest_site(broadcast_if_small(manifest), per_site, zeros)
+    out = per_manifest_site(manifest, per_site, zeros)
     return out.select("site", *[F.col(c).cast("bigint").alias(c) for c in zeros])
 
 
 def sample_species_reads(species_rows: DataFrame) -> DataFrame:
-    """Long-form community matrix: reads and variants per site, sample and taxon."""
-    return species_rows.groupBy("site", "materialSampleID", "AphiaID").agg(
+    """Long-form community matrix: reads and variants per site, sample and taxon.
+
+    Rows are first added up per name and variant: the smallest name then comes
+    from those sums, and no raw rows are sorted for it.
+    """
+    named = species_rows.groupBy("site", "materialSampleID", "AphiaID", "species", "DNA_sequence").agg(
+        sum_or_null(F.col("organismQuantity")).alias("organismQuantity")
+    )
+    return named.groupBy("site", "materialSampleID", "AphiaID").agg(
         sum_or_null(F.col("organismQuantity")).alias("reads"),
         count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
         F.min("species").alias("species"),
@@ -142,13 +154,20 @@ def threatened_edna_detections(checklist: DataFrame, species_rows: DataFrame) ->
 
 
 def first_detection_per_species(species_rows: DataFrame) -> DataFrame:
-    """Per site and taxon: first and last detection time, samples, and the first sample."""
+    """Per site and taxon: first and last detection time, samples, and the first sample.
+
+    The times are first taken per sample, so only samples are sorted for the
+    earliest one.
+    """
     rows = species_rows.where(F.col("AphiaID").isNotNull() & F.col("eventDate").isNotNull())
-    earliest = F.min(F.struct("eventDate", F.col("materialSampleID").isNull().alias("_no_id"), "materialSampleID"))
-    agg = rows.groupBy("site", "AphiaID").agg(
-        F.min("eventDate").alias("first_seen"),
-        F.max("eventDate").alias("last_seen"),
-        F.count_distinct("materialSampleID").alias("samples"),
+    per_sample = rows.groupBy("site", "AphiaID", "materialSampleID").agg(
+        F.min("eventDate").alias("_from"), F.max("eventDate").alias("_to")
+    )
+    earliest = F.min(F.struct("_from", F.col("materialSampleID").isNull().alias("_no_id"), "materialSampleID"))
+    agg = per_sample.groupBy("site", "AphiaID").agg(
+        F.min("_from").alias("first_seen"),
+        F.max("_to").alias("last_seen"),
+        F.count("materialSampleID").alias("samples"),
         earliest.alias("_first"),
     )
     return agg.select(
@@ -210,7 +229,7 @@ def approx_site_asvs(resolved: DataFrame, manifest: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("asvs_estimate")
     )
-    out = per_manifest_site(broadcast_if_small(manifest), per_site, {"asvs_estimate": 0})
+    out = per_manifest_site(manifest, per_site, {"asvs_estimate": 0})
     return out.select("site", F.col("asvs_estimate").cast("bigint").alias("asvs_estimate"))
 
 

@@ -13,9 +13,6 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-_SMALL_PLANS: dict[tuple[int, int, int], bool] = {}
-
-
 def _row_bytes(df: DataFrame) -> F.Column:
     """A row's data size: text and binary by their bytes, nested values by their JSON text, others 8 bytes."""
     parts = []
@@ -41,15 +38,11 @@ def broadcast_if_small(
     One aggregation job counts the rows and sums their data size. It combines
     per partition, so no task gathers the rows, and its cost is one scan of a
     reference-sized table. (The optimizer's size estimate is not used: for
-    joins it is an upper bound, not a measurement.) The decision is
-    remembered per plan (its semantic hash) for the session, so a table joined
-    by many jobs is measured once.
+    joins it is an upper bound, not a measurement.) Nothing is remembered: a
+    table that has grown since the last job is measured anew.
     """
-    key = (df.semanticHash(), max_rows, max_bytes)
-    if key not in _SMALL_PLANS:
-        measured = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-        _SMALL_PLANS[key] = measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes
-    return F.broadcast(df) if _SMALL_PLANS[key] else df
+    measured = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return F.broadcast(df) if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes else df
 
 
 def with_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:

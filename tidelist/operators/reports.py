@@ -162,14 +162,19 @@ def report_lines(heads: DataFrame, samples: DataFrame) -> DataFrame:
 
     Written in ``(part, order)`` order, a site's lines form one JSON document
     ``{"created", "species", "stats": {"samples": [...], ...}}``: part 0 opens
-    it with the bounded blocks, part 1 holds one sample entry per line (each
+    it with the bounded blocks, part 1 holds one distinct sample entry per line (each
     but the site's first preceded by a comma), part 2 closes it with the other
     statistics. The sample entries stay rows, so no row or array holds all of
     a site's samples. Null fields are omitted and empty maps are ``{}``.
-    ``samples`` rows must be distinct (``sample_stats`` rows are).
+    Equal ``samples`` rows (a sample with two volumes of the same whole number)
+    share a line that lists them all.
     """
     order = _sample_order()
-    entries = samples.select("site", order.alias("order"), F.to_json(F.struct(*SAMPLE_FIELDS)).alias("_entry"))
+    entries = (
+        samples.groupBy("site", order.alias("order"), F.to_json(F.struct(*SAMPLE_FIELDS)).alias("_one"))
+        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
+        .select("site", "order", F.array_join(F.array_repeat("_one", F.col("_n")), ",").alias("_entry"))
+    )
     firsts = broadcast_if_small(entries.groupBy("site").agg(F.min("order").alias("_first")))
     sample_lines = entries.join(firsts, "site", "left").select(
         "site",

@@ -24,7 +24,7 @@ from tidelist.functions import (
     truncate_to_int,
 )
 from tidelist.operators.checklist import is_threatened
-from tidelist.operators.common import broadcast_if_small, null_safe_join
+from tidelist.operators.common import null_safe_join
 from tidelist.sources.tables import ROW_SEQ
 
 SAMPLE_KEYS = ("site", "locality", "materialSampleID", "locationID")
@@ -61,19 +61,17 @@ def sample_richness(resolved: DataFrame) -> DataFrame:
 def sample_totals(resolved: DataFrame) -> DataFrame:
     """Reads, variants and the first row's coordinates per site, locality, sample and location.
 
-    ``resolved`` carries ``row_seq`` (detection file order); the coordinates
-    are taken from the group's first detection even when they are null.
+    ``resolved`` carries ``row_seq`` (detection file order, as one number); the
+    coordinates are taken from the group's first detection even when they are
+    null. All aggregates are numbers, so rows are hashed, not sorted.
     """
     agg = resolved.groupBy(*SAMPLE_KEYS).agg(
         sum_or_null(F.col("organismQuantity")).alias("reads"),
         count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
-        first_by(F.struct("decimalLongitude", "decimalLatitude"), F.col(ROW_SEQ)).alias("_xy"),
-    )
-    return agg.select(
-        *SAMPLE_KEYS, "reads", "asvs",
-        F.col("_xy.decimalLongitude").alias("decimalLongitude"),
-        F.col("_xy.decimalLatitude").alias("decimalLatitude"),
+        first_by(F.col("decimalLongitude"), F.col(ROW_SEQ)).alias("decimalLongitude"),
+        first_by(F.col("decimalLatitude"), F.col(ROW_SEQ)).alias("decimalLatitude"),
     )
+    return agg.select(*SAMPLE_KEYS, "reads", "asvs", "decimalLongitude", "decimalLatitude")
 
 
 def sample_stats(totals: DataFrame, volumes: DataFrame, richness: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def site_dna_stats(resolved: DataFrame, manifest: DataFrame) -> DataFrame:
         sum_or_null(F.col("organismQuantity")).alias("reads"),
         count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
     )
-    return per_manifest_site(broadcast_if_small(manifest), per_site, {"reads": 0, "asvs": 0}).select(
+    return per_manifest_site(manifest, per_site, {"reads": 0, "asvs": 0}).select(
         "site", F.col("reads").cast("bigint").alias("reads"), F.col("asvs").cast("bigint").alias("asvs")
     )
 
@@ -150,17 +148,24 @@ def group_counts(checklist: DataFrame) -> DataFrame:
     )
 
 
-def group_counts_wide(manifest: DataFrame, counts: DataFrame, counts_edna: DataFrame) -> DataFrame:
-    """One map per published site from group label to row count, full and eDNA-only; ``{}`` if none."""
+def group_counts_wide(manifest: DataFrame, checklist: DataFrame) -> DataFrame:
+    """One map per published site from group label to row count, full and eDNA-only; ``{}`` if none.
+
+    Both counts come from one grouping, so the checklist is built once.
+    """
+    counts = (
+        checklist.where(F.col("group").isNotNull())
+        .groupBy("site", "group")
+        .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("source_dna")).alias("n_edna"))
+    )
 
-    def as_map(c: DataFrame, name: str) -> DataFrame:
-        return c.groupBy("site").agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("group", "n_species")))).alias(name)
-        )
+    def as_map(n: str, name: str) -> F.Column:
+        entry = F.when(F.col(n) > 0, F.struct("group", F.col(n).alias("n_species")))
+        return F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name)
 
     empty = F.create_map().cast("map<string,bigint>")
-    out = manifest.select("site").join(as_map(counts, "groups"), "site", "left")
-    out = out.join(as_map(counts_edna, "groups_edna"), "site", "left")
+    maps = counts.groupBy("site").agg(as_map("n", "groups"), as_map("n_edna", "groups_edna"))
+    out = manifest.select("site").join(maps, "site", "left")
     return out.select(
         "site",
         F.coalesce("groups", empty).alias("groups"),
@@ -179,5 +184,5 @@ def source_stats(checklist: DataFrame, manifest: DataFrame) -> DataFrame:
         count_where(F.col("source_dna") & db).alias("both"),
     )
     zeros = {c: 0 for c in ("obis", "gbif", "db", "edna", "both")}
-    out = per_manifest_site(broadcast_if_small(manifest), per_site, zeros)
+    out = per_manifest_site(manifest, per_site, zeros)
     return out.select("site", *[F.col(c).cast("bigint").alias(c) for c in zeros])

@@ -63,9 +63,7 @@ class Publication:
         """Full report heads (every block but the samples), written once."""
         res, cl, manifest = self.resolved, self.checklist, self.survey.manifest
         redlist = st.redlist_stats(st.threatened_db_counts(cl), st.threatened_edna_counts(cl))
-        groups = st.group_counts_wide(
-            manifest, st.group_counts(cl), st.group_counts(cl.where(F.col("source_dna")))
-        )
+        groups = st.group_counts_wide(manifest, cl)
         heads = rp.full_report_heads(
             self.listed(),
             manifest,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidelist.functions import group_label
 from tidelist.operators import analysis as an
 from tidelist.operators import checklist as ck
+from tidelist.operators import communities as co
 from tidelist.operators import detections as dt
 from tidelist.operators import quality as qa
 from tidelist.operators import stats as st
@@ -24,6 +25,7 @@ from tidelist.plans.publish import Publication, run_timestamp
 from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
 from tidelist.session import new_work_dir
+from tidelist.sources import deliveries as dl
 from tidelist.sources.sinks import write_checklist_csv
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS
 
@@ -177,19 +179,27 @@ def resolve_synonym_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- occurrence statistics of published sites ------------------------------------
 
 
-def _published(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> tuple[Survey, DataFrame]:
+def _published(
+    spark: SparkSession, tables_dir: str, keep_order: bool = False, sequences: bool = True, written: bool = False
+) -> tuple[Survey, DataFrame]:
+    """The survey and its resolved detections of published sites.
+
+    ``written``: for jobs that read them more than once; the large join then
+    runs once, and its result is read back with only the columns each use needs.
+    """
     survey = Survey(spark, tables_dir)
-    return survey, survey.resolved(published_only=True, keep_order=keep_order)
+    res = survey.resolved(published_only=True, keep_order=keep_order, sequences=sequences)
+    return survey, materialize(spark, res, "resolved-published") if written else res
 
 
 def sample_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct filtered volumes of each water sample per published site, truncated to integers."""
-    return st.sample_volumes(_published(spark, tables_dir)[1])
+    return st.sample_volumes(_published(spark, tables_dir, sequences=False)[1])
 
 
 def sample_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accepted species names per water sample and published site."""
-    return st.sample_richness(_published(spark, tables_dir)[1])
+    return st.sample_richness(_published(spark, tables_dir, sequences=False)[1])
 
 
 def sample_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +209,7 @@ def sample_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sample reads, variants, coordinates, volume and species count of published sites."""
-    _, res = _published(spark, tables_dir, keep_order=True)
+    _, res = _published(spark, tables_dir, keep_order=True, written=True)
     return st.sample_stats(st.sample_totals(res), st.sample_volumes(res), st.sample_richness(res))
 
 
@@ -251,10 +261,7 @@ def group_counts_edna(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_counts_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One group-to-count map per published site, full and eDNA-only."""
     survey = Survey(spark, tables_dir)
-    cl = survey.checklist()
-    return st.group_counts_wide(
-        survey.manifest, st.group_counts(cl), st.group_counts(cl.where(F.col("source_dna")))
-    )
+    return st.group_counts_wide(survey.manifest, survey.checklist())
 
 
 def source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +321,7 @@ def sequence_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per published site."""
-    survey, res = _published(spark, tables_dir)
+    survey, res = _published(spark, tables_dir, written=True)
     return an.site_summary(res, survey.checklist(res), survey.manifest)
 
 
@@ -328,14 +335,14 @@ def asv_sharing_across_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.asv_sharing_across_sites(Survey(spark, tables_dir).resolved())
 
 
-def _published_species(spark: SparkSession, tables_dir: str) -> tuple[Survey, DataFrame]:
-    survey, res = _published(spark, tables_dir)
+def _published_species(spark: SparkSession, tables_dir: str, sequences: bool = True) -> tuple[Survey, DataFrame]:
+    survey, res = _published(spark, tables_dir, sequences=sequences)
     return survey, dt.species_detections(res)
 
 
 def threatened_edna_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threatened species detected by eDNA per published site, with reads and samples."""
-    survey, res = _published(spark, tables_dir)
+    survey, res = _published(spark, tables_dir, written=True)
     return an.threatened_edna_detections(survey.checklist(res), dt.species_detections(res))
 
 
@@ -362,7 +369,7 @@ def group_read_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_detection_per_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last eDNA detection time per taxon and published site."""
-    return an.first_detection_per_species(_published_species(spark, tables_dir)[1])
+    return an.first_detection_per_species(_published_species(spark, tables_dir, sequences=False)[1])
 
 
 def habitat_profile_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +380,7 @@ def habitat_profile_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_accumulation_by_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of distinct eDNA taxa per published site as samples are added in time order."""
-    return an.species_accumulation_by_sample(_published_species(spark, tables_dir)[1])
+    return an.species_accumulation_by_sample(_published_species(spark, tables_dir, sequences=False)[1])
 
 
 def approx_site_asvs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,6 +400,54 @@ def approx_species_per_marker(spark: SparkSession, tables_dir: str) -> DataFrame
     return an.approx_species_per_marker(_published(spark, tables_dir)[1])
 
 
+# ---- communities ---------------------------------------------------------------------------
+
+
+def edna_survey_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each published site's eDNA species list is, by the Chao2 estimate."""
+    survey, res = _published(spark, tables_dir, sequences=False, written=True)
+    return co.survey_completeness(res, dt.species_detections(res), survey.manifest)
+
+
+def site_species_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared eDNA species and Jaccard index of every two published sites."""
+    _, res = _published(spark, tables_dir, sequences=False)
+    species = materialize(spark, dt.species_detections(res).select("site", "AphiaID").distinct(), "site-species")
+    return co.site_similarity(species)
+
+
+def species_accumulation_by_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of distinct eDNA taxa per published site and forward primer as samples are added."""
+    _, res = _published(spark, tables_dir, written=True)
+    return co.accumulation_by_marker(dt.species_detections(res))
+
+
+def missed_threat_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checklist species whose threat category is missing only because of how the assessment spells the name."""
+    survey = Survey(spark, tables_dir)
+    return co.missed_assessments(survey.checklist(), survey.assessments)
+
+
+# ---- deliveries ------------------------------------------------------------------------------
+
+
+def read_survey_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of all delivered files; detections, sequence records and database species are each written as a table."""
+    files = dl.with_file_kind(spark.read.parquet(f"{tables_dir}/survey_files.parquet").select("path", "content"))
+    parts = [materialize(spark, dl.delivered_rows(files, kind), f"delivered-{kind}") for kind in dl.FILE_FIELDS]
+    out = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return out.select("path", "kind", "site", *[f"`{f.name}`" for f in dl.delivered_columns()])
+
+
+def new_species_in_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species that delivered detections add to the eDNA list of each published site."""
+    survey, res = _published(spark, tables_dir, sequences=False)
+    files = dl.with_file_kind(spark.read.parquet(f"{tables_dir}/survey_files.parquet"))
+    delivered = dt.clean_detections(ck.published_sites_only(dl.delivered_rows(files, "occurrence"), survey.manifest))
+    named = dt.species_detections(tx.resolve_taxonomy(delivered, survey.tables.register()))
+    return co.new_delivered_species(named, dt.species_detections(res), survey.tables.database_species(with_order=False))
+
+
 # ---- publication -------------------------------------------------------------------------
 
 

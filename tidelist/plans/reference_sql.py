@@ -518,7 +518,53 @@ SELECT k.site, k.materialSampleID, k.sample_time, k.sample_rank, coalesce(nw.new
   CAST(sum(coalesce(nw.new_species, 0)) OVER (PARTITION BY k.site ORDER BY k.sample_rank) AS BIGINT) AS cumulative_species
 FROM k LEFT JOIN nw ON nw.site = k.site AND nw.first_rank = k.sample_rank"""
 
+EDNA_SURVEY_COMPLETENESS = f"""WITH {_RESOLVED}, {_SPECIES_ROWS.format(src="pub")},
+m AS (SELECT site, count(DISTINCT materialSampleID) AS samples FROM pub GROUP BY site),
+i AS (SELECT site, AphiaID, count(DISTINCT materialSampleID) AS n FROM sp
+      WHERE AphiaID IS NOT NULL AND materialSampleID IS NOT NULL GROUP BY site, AphiaID),
+s AS (SELECT site, count(*) AS observed, count(*) FILTER (n = 1) AS q1, count(*) FILTER (n = 2) AS q2 FROM i GROUP BY site),
+j AS (SELECT site_manifest.site, coalesce(samples, 0) AS samples, coalesce(observed, 0) AS observed,
+        coalesce(q1, 0) AS uniques, coalesce(q2, 0) AS duplicates
+      FROM site_manifest LEFT JOIN m ON m.site = site_manifest.site LEFT JOIN s ON s.site = site_manifest.site),
+e AS (SELECT *, CAST(observed + CASE WHEN samples > 0 THEN (samples - 1.0::DOUBLE) / samples * uniques * (uniques - 1)
+        / (2 * (duplicates + 1)) ELSE 0 END AS DOUBLE) AS estimated FROM j)
+SELECT *, CASE WHEN estimated > 0 THEN observed / estimated END AS completeness FROM e"""
+
+SITE_SPECIES_SIMILARITY = f"""WITH {_RESOLVED}, {_SPECIES_ROWS.format(src="pub")},
+h AS (SELECT DISTINCT site, AphiaID FROM sp WHERE AphiaID IS NOT NULL),
+n AS (SELECT site, count(*) AS n FROM h GROUP BY site),
+p AS (SELECT a.site AS site_a, b.site AS site_b, a.n AS species_a, b.n AS species_b,
+        (SELECT count(*) FROM h x JOIN h y ON x.AphiaID = y.AphiaID WHERE x.site = a.site AND y.site = b.site) AS shared
+      FROM n a JOIN n b ON a.site < b.site)
+SELECT *, shared / CAST(species_a + species_b - shared AS DOUBLE) AS jaccard FROM p"""
+
+SPECIES_ACCUMULATION_BY_MARKER = f"""WITH {_RESOLVED}, {_SPECIES_ROWS.format(src="pub")},
+r AS (SELECT * FROM sp WHERE materialSampleID IS NOT NULL AND eventDate IS NOT NULL AND AphiaID IS NOT NULL),
+s AS (SELECT site, materialSampleID, min(eventDate) AS sample_time FROM r GROUP BY site, materialSampleID),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY sample_time, materialSampleID) AS INTEGER) AS sample_rank FROM s),
+fst AS (SELECT r.site, r.pcr_primer_name_forward AS marker, r.AphiaID, min(k.sample_rank) AS first_rank FROM r
+        JOIN k ON k.site = r.site AND k.materialSampleID = r.materialSampleID
+        WHERE r.pcr_primer_name_forward IS NOT NULL GROUP BY ALL),
+mk AS (SELECT DISTINCT site, marker FROM fst),
+nw AS (SELECT site, marker, first_rank, count(*) AS new_species FROM fst GROUP BY ALL)
+SELECT k.site, mk.marker AS pcr_primer_name_forward, k.materialSampleID, k.sample_time, k.sample_rank,
+  coalesce(nw.new_species, 0) AS new_species,
+  CAST(sum(coalesce(nw.new_species, 0)) OVER (PARTITION BY k.site, mk.marker ORDER BY k.sample_rank) AS BIGINT) AS cumulative_species
+FROM k JOIN mk ON mk.site = k.site
+LEFT JOIN nw ON nw.site = k.site AND nw.marker = mk.marker AND nw.first_rank = k.sample_rank"""
+
+_PLAIN_NAME = "trim(regexp_replace(lower({x}), '[\\s\\x{{A0}}]+', ' ', 'g'))"
+
+MISSED_THREAT_ASSESSMENTS = f"""WITH {_checklist()}
+SELECT DISTINCT c.site, c.AphiaID, c.species, a.scientific_name AS assessed_name, a.category
+FROM cl c JOIN threat_assessments a ON {_PLAIN_NAME.format(x="c.species")} = {_PLAIN_NAME.format(x="a.scientific_name")}
+WHERE c.category IS NULL AND a.population IS NULL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "edna_survey_completeness": EDNA_SURVEY_COMPLETENESS,
+    "site_species_similarity": SITE_SPECIES_SIMILARITY,
+    "species_accumulation_by_marker": SPECIES_ACCUMULATION_BY_MARKER,
+    "missed_threat_assessments": MISSED_THREAT_ASSESSMENTS,
     "load_detections": LOAD_DETECTIONS,
     "load_sequence_records": LOAD_SEQUENCE_RECORDS,
     "load_register_snapshot": LOAD_REGISTER_SNAPSHOT,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidelist.operators import checklist as ck
 from tidelist.operators import detections as dt
 from tidelist.operators import taxonomy as tx
-from tidelist.sources.tables import ROW_SEQ, SurveyTables
+from tidelist.sources.tables import ROW_SEQ, SurveyTables, with_long_order
 
 RESOLVED_COLUMNS = (
     "site", "occurrenceID", "verbatimScientificName", "scientificName", "scientificNameID", "taxonRank",
@@ -76,7 +76,10 @@ class Survey:
         Restricting to published sites happens before the sequence join, so
         unpublished sites never reach the large shuffle.
         """
-        det = dt.clean_detections(self._restricted(self.tables.detections(with_order=with_order)))
+        det = self.tables.detections(with_order=with_order)
+        if with_order:  # one number sorts like the file order and can be aggregated by hashing
+            det = with_long_order(det, "_order").drop(ROW_SEQ).withColumnRenamed("_order", ROW_SEQ)
+        det = dt.clean_detections(self._restricted(det))
         if published_only:
             det = ck.published_sites_only(det, self.manifest)
         return det
@@ -87,12 +90,17 @@ class Survey:
 
     # ---- detections path ---------------------------------------------------
 
-    def resolved(self, published_only: bool = False, keep_order: bool = False) -> DataFrame:
-        """Detections with sequences attached and accepted taxonomy (one synonym hop)."""
+    def resolved(self, published_only: bool = False, keep_order: bool = False, sequences: bool = True) -> DataFrame:
+        """Detections with sequences attached and accepted taxonomy (one synonym hop).
+
+        Without ``sequences`` the large join is left out, with its three
+        columns; each detection is then one row.
+        """
         det = self.detections(published_only, with_order=keep_order)
-        with_seq = dt.attach_sequences(det, self.sequences)
+        with_seq = dt.attach_sequences(det, self.sequences) if sequences else det
         res = tx.resolve_taxonomy(with_seq, self.tables.register(), check=True)
-        cols = list(RESOLVED_COLUMNS) + ([ROW_SEQ] if keep_order else [])
+        cols = [c for c in RESOLVED_COLUMNS if sequences or c not in dt.SEQUENCE_FIELDS]
+        cols += [ROW_SEQ] if keep_order else []
         return res.select(*cols)
 
     def edna_species_with_flags(self, published_only: bool = False) -> DataFrame:

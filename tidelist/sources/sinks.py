@@ -45,6 +45,8 @@ def write_checklist_csv(listed: DataFrame, out_dir: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
 

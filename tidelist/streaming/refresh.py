@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from tidelist.operators.checklist import CHECKLIST_COLUMNS
 from tidelist.operators.detections import clean_detections, clean_sequences
 from tidelist.plans.survey import Survey
-from tidelist.sources.tables import read_table, table_path
+from tidelist.sources.tables import ROW_SEQ, read_table, table_path
 
 REFERENCE_TABLES = ("register_taxa", "database_species", "threat_assessments", "common_names", "site_manifest")
 
@@ -51,12 +51,19 @@ LOG_SCHEMA = T.StructType(
 
 
 def reference_fingerprint(spark: SparkSession, reference_dir: str) -> int:
-    """A content hash of the reference tables: one aggregation job over reference-sized data."""
+    """A content hash of the reference tables: one aggregation job over reference-sized data.
+
+    It covers each value, whether it is null, and the row's place in its file:
+    hashing skips nulls, and the order of common names decides which one is shown.
+    """
     parts = []
     for name in REFERENCE_TABLES:
-        df = read_table(spark, table_path(reference_dir, name), name)
+        df = read_table(spark, table_path(reference_dir, name), name, with_order=True)
+        known = [F.col(f"`{c}`").isNull() for c in df.columns if c != ROW_SEQ]
+        values = [F.col(f"`{c}`") for c in df.columns if c != ROW_SEQ]
+        row = F.xxhash64(*known, *values, F.col(f"{ROW_SEQ}.line"))
         parts.append(
-            df.select(F.coalesce(F.sum(F.xxhash64(*df.columns) % F.lit(1 << 40)), F.lit(0)).alias("h"))
+            df.select(F.coalesce(F.sum(row % F.lit(1 << 40)), F.lit(0)).alias("h"))
             .withColumn("n", F.lit(len(parts)))
         )
     union = parts[0]
