@@ -39,11 +39,11 @@ def make_survey(root: str) -> str:
         json.dump({"species": [{"AphiaID": 9, "species": "Nine"}]}, fh)
     write_tsv(f"{root}/output/reef_Occurrence.tsv", OCC_COLS, [
         ["o1", "urn:x:1", "10", "S1", "1000.7", "2023-01-01 10:00:00"],
-        ["o2", "urn:x:2", "NA", "S1", "1000.7", "2023-01-01 10:00:00"],
+        ["o2", "urn:x:2", "3e+05", "S1", "1000.7", "2023-01-01 10:00:00"],
     ])
     reordered = list(reversed(OCC_COLS))
     write_tsv(f"{root}/output/a b+c_Occurrence.tsv", reordered, [
-        list(reversed(["o3", "urn:x:3", "7", "S#2", "500", "2023-01-02 10:00:00"])),
+        list(reversed(["o3", "urn:x:3", "7.0", "S#2", "500", "2023-01-02 10:00:00"])),
     ])
     write_tsv(f"{root}/output/run1_DNADerivedData.tsv",
               ["occurrenceID", "DNA_sequence", "target_gene", "pcr_primer_name_forward"],
@@ -75,7 +75,7 @@ def test_occurrences_align_by_header_and_take_site_from_name(spark, scratch):
     root = make_survey(os.path.join(scratch, "survey"))
     occ = fs.read_occurrence_files(spark, f"{root}/output")
     rows = sorted((r.site, r.occurrenceID, r.organismQuantity, r.materialSampleID, r.sampleSize) for r in occ.collect())
-    assert rows == [("a b+c", "o3", 7, "S#2", 500.0), ("reef", "o1", 10, "S1", 1000.7), ("reef", "o2", None, "S1", 1000.7)]
+    assert rows == [("a b+c", "o3", 7, "S#2", 500.0), ("reef", "o1", 10, "S1", 1000.7), ("reef", "o2", 300000, "S1", 1000.7)]
     assert occ.where("occurrenceID = 'o1'").first().eventDate is not None
 
 

@@ -62,7 +62,7 @@ def test_stream_edna_species_equals_batch_over_arrivals(spark, odd, scratch):
     result, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
     for folder in arrivals:
         move_into(spark, folder, watched)
-        si.edna_species_streams(
+        si.edna_species_stream(
             spark, watched, survey.sequences, survey.register, result, ckpt, max_files_per_trigger=1
         )
     assert_same_rows(si.read_edna_species(spark, result), duck(odd), BUILD_EDNA_SPECIES)
@@ -75,9 +75,9 @@ def test_stream_site_totals_restart_over_arrivals(spark, odd, scratch):
     result, ckpt = os.path.join(scratch, "result"), os.path.join(scratch, "ckpt")
     for folder in arrivals:
         move_into(spark, folder, watched)
-        si.site_totals_streams(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
+        si.site_totals_stream(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
     # A rerun with nothing new changes nothing.
-    si.site_totals_streams(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
+    si.site_totals_stream(spark, watched, survey.sequences, result, ckpt, max_files_per_trigger=1)
     got = sorted(spark_rows(si.read_site_totals(spark, result)))
     assert got == sorted(spark_rows(jobs.stream_site_read_totals(spark, odd)))
 
@@ -104,3 +104,35 @@ def test_stream_daily_sampling_counts_every_row(spark, odd):
         "day", si.sampling_day()
     ).groupBy("site", "day").agg(F.count_distinct("materialSampleID").alias("samples"))
     assert sorted(spark_rows(out.select("site", "day", "samples"))) == sorted(spark_rows(per_day))
+
+
+def test_delivered_markers_equal_one_join_whatever_the_order(spark, odd, scratch):
+    """Files arrive one by one in reverse order, with a stop in between and a replay of what was there."""
+    files = spark.read.parquet(f"{odd}/survey_files.parquet").select("path", "content")
+    watched, result, ckpt = (os.path.join(scratch, x) for x in ("watched", "result", "ckpt"))
+    late = F.col("path").contains("DNADerivedData")
+    for part in (files.where(late), files.where(~late)):
+        part.coalesce(1).write.mode("append").parquet(watched)
+        for _ in range(2):
+            si.delivered_markers_stream(si.table_stream(spark, watched, files.schema, 1), result, ckpt)
+    rows = q.read_survey_files(spark, odd)
+    detections = rows.where("kind = 'occurrence'").select("site", "occurrenceID", "organismQuantity")
+    records = rows.where("kind = 'dna'").select("occurrenceID", "DNA_sequence", "pcr_primer_name_forward")
+    expected = {}
+    by_id = {}
+    for r in records.collect():
+        by_id.setdefault(r[0], []).append((r[1], r[2]))
+    for site, key, reads in detections.collect():
+        for dna, primer in by_id.get(key, [(None, None)]):
+            expected.setdefault((site, primer), []).append((reads, dna))
+    want = {k: (None if any(n is None for n, _ in v) else sum(n for n, _ in v), len({d for _, d in v})) for k, v in expected.items()}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in si.read_delivered_markers(spark, result).collect()} == want
+    assert sorted(spark_rows(jobs.stream_delivered_marker_totals(spark, odd)), key=repr) == sorted(spark_rows(si.read_delivered_markers(spark, result)), key=repr)
+
+
+def test_a_replayed_batch_counts_once(spark, odd, scratch):
+    out = os.path.join(scratch, "result")
+    si.daily_sampling_stream(spark, f"{odd}/detections.parquet", out, os.path.join(scratch, "one"))
+    before = sorted(spark_rows(si.read_daily_sampling(spark, out)), key=repr)
+    si.daily_sampling_stream(spark, f"{odd}/detections.parquet", out, os.path.join(scratch, "two"))
+    assert before and sorted(spark_rows(si.read_daily_sampling(spark, out)), key=repr) == before

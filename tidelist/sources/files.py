@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelist.operators.common import broadcast_if_small
+from tidelist.sources.deliveries import parse_value
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS, conform
 
 
@@ -76,7 +77,7 @@ def read_database_lists(spark: SparkSession, folder: str, sites: DataFrame | Non
 def tsv_headers(spark: SparkSession, folder: str, file_glob: str) -> dict[str, list[str]]:
     """Header line of each matching TSV file, as ``{path: [column names]}``.
 
-    One job reads only the first split of each file and keeps its first line;
+    One job scans the files and keeps the first line of each;
     the driver receives one short row per file. Paths come back decoded, so
     they can be read again as given.
     """
@@ -153,12 +154,12 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
+        elif isinstance(f.dataType, (T.StringType, T.StructType)):
             cols.append(F.col(f"`{f.name}`"))
         elif isinstance(f.dataType, T.TimestampType):
             cols.append(F.try_to_timestamp(F.col(f"`{f.name}`")).alias(f.name))
         else:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+            cols.append(parse_value(F.col(f"`{f.name}`"), f.dataType).alias(f.name))
     return raw.select(*cols)
 
 

@@ -1,41 +1,36 @@
 """Structured Streaming over detection files.
 
-Detection files landing in a folder are read as a file stream. Two sink styles
-are used, both exactly-once across stops and restarts through the stream's
-checkpoint:
-
-* the clean detection table is a file sink (append); its commit log makes a
-  restarted stream neither lose nor repeat rows;
-* running aggregates are stateful streaming aggregations in complete mode.
-  Spark's state store keeps per-group sums and counts, and for exact distinct
-  counts the distinct values themselves (``dropDuplicates`` on the group and
-  value, then a count per group). State is partitioned by group key across
-  tasks and checkpointed. After each micro-batch the full per-group result is
-  written as a new version of a small result table, so the work per batch
-  follows the batch and the number of groups, not the history. Late rows, repeated rows and any
-  batch split give the same figures as one batch job.
-
-Spark allows one aggregation per streaming query, so a figure that needs a
-sum and a distinct count runs as two queries over the same files, side by side.
+Detection files landing in a folder are read as a file stream. Two sink styles are used, both exactly-once across
+stops and restarts through the stream's checkpoint:
+
+* the clean detection table is a file sink (append); its commit log makes a restarted stream neither lose nor repeat
+  rows;
+* running figures are kept as partial sums. Each micro-batch is joined and added up once, down to the values that
+  distinct counts need, and written under its batch number. The work for a batch follows the batch, not the history, and
+  no group is gathered in one task while the stream runs. A reader adds up the parts, so every figure of a result
+  comes from the same batches. If a batch is replayed after a stop, its parts are written again and count once.
+
+Late rows, repeated rows and any split into batches give the same figures as one batch job.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelist.functions import HABITAT_FLAGS
+from tidelist.functions import HABITAT_FLAGS, count_distinct_with_null, sum_or_null
 from tidelist.operators import detections as dt
 from tidelist.operators import taxonomy as tx
-from tidelist.operators.common import null_safe_join
+from tidelist.operators.common import broadcast_if_small
+from tidelist.sources import deliveries as dl
 from tidelist.sources.tables import SCHEMAS
 
 DETECTION_COLUMNS = SCHEMAS["detections"].fieldNames()
-EDNA_KEYS = (*dt.SPECIES_KEYS, *HABITAT_FLAGS)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,13 +45,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def detection_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Detection rows as a stream from a folder of Parquet files, or from one file.
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows as a stream from a folder of Parquet files, or from one file.
 
     A single file is streamed from its folder with a file-name filter, since a
     file stream needs a folder.
     """
-    reader = spark.readStream.schema(SCHEMAS["detections"])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
@@ -65,10 +60,14 @@ def detection_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+def detection_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Detection rows as a stream, see :func:`table_stream`."""
+    return table_stream(spark, path, SCHEMAS["detections"], max_files_per_trigger)
+
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that processes what is there and then stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # ---- clean detection table ---------------------------------------------------------
@@ -103,188 +102,108 @@ def read_detection_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-# ---- running aggregates in the state store -----------------------------------------
+# ---- partial sums per micro-batch ---------------------------------------------------
 
 
-VERSION_PREFIX = "batch="
+def add_up_batches(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
+    """Write ``summarise`` of each micro-batch of ``rows`` to ``table``, until every file present at start is processed.
 
-
-def run_complete(aggregate: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a streaming aggregation whose full result is written as a new version of ``table`` after each micro-batch.
-
-    The running state (per-group sums and counts, and for distinct counts the
-    distinct values seen) lives in Spark's state store, spread over tasks by
-    group key and saved with the stream checkpoint, so a restart resumes from
-    the last committed batch. Each batch writes one row per group, a table
-    bounded by the number of groups rather than by the rows seen so far, into
-    a fresh folder ``<table>/batch=<id>-<unique>``; nothing is overwritten, and
-    a replayed batch writes the same rows again. Only versions written by this
-    query in this run are removed, keeping the newest two for readers.
+    Parts go to ``<table>/batch=<number>/attempt=<unique>``; nothing is overwritten.
     """
-    written: list[str] = []
 
-    def add_version(result: DataFrame, batch_id: int) -> None:
-        version = f"{table.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
-        result.write.mode("errorifexists").parquet(version)
-        written.append(version)
-        while len(written) > 2:
-            hpath, fs = _fs(result.sparkSession, written.pop(0))
-            fs.delete(hpath, True)
+    def add(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        summarise(batch).write.parquet(f"{table}/batch={number}/attempt={uuid.uuid4().hex}")
+        batch.unpersist()
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(add_version)
-    return _run(writer, checkpoint, available_now)
+    _run(rows.writeStream.foreachBatch(add), checkpoint).awaitTermination()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for every query; they run concurrently in the same session.
-
-    If one fails, the others are stopped before the failure is raised, so no
-    query is left running unattended.
-    """
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest completely written version folder of ``table``, or None (lists version folders only)."""
+def read_parts(spark: SparkSession, table: str, fields: list[T.StructField]) -> DataFrame:
+    """All parts written by :func:`add_up_batches`, one attempt of each batch; empty if there are none yet."""
     hpath, fs = _fs(spark, table)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
-            continue
-        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        batch = int(name[len(VERSION_PREFIX):].split("-", 1)[0])
-        if best is None or batch > best[0]:
-            best = (batch, status.getPath().toString())
-    return best[1] if best else None
-
-
-def read_result(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a table written by :func:`run_complete`, or an empty one if none exists yet."""
-    version = latest_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
+        return spark.createDataFrame([], T.StructType(fields))
+    keys = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    parts = spark.read.schema(T.StructType([*fields, *keys])).parquet(table)
+    counted = parts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return parts.join(broadcast_if_small(counted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def _sum_columns() -> list[F.Column]:
     """Partial sums for a null-aware total: sum of known values, their count, and the row count."""
-    return [
-        F.sum("organismQuantity").alias("sum_q"),
-        F.count("organismQuantity").alias("n_q"),
-        F.count(F.lit(1)).alias("n"),
-    ]
+    return [F.sum("organismQuantity").alias("sum_q"), F.count("organismQuantity").alias("n_q"), F.count(F.lit(1)).alias("n")]
 
 
 def _total_or_null() -> F.Column:
-    """Total reads: null if any quantity was null, 0 over no rows."""
-    return F.when(F.col("n_q") == F.col("n"), F.coalesce(F.col("sum_q"), F.lit(0).cast("bigint")))
+    """Total reads over partial sums: null if any quantity was null, 0 over no rows."""
+    return F.when(F.sum("n_q") == F.sum("n"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint")))
 
 
-SUM_FIELDS = [T.StructField("sum_q", T.LongType()), T.StructField("n_q", T.LongType()), T.StructField("n", T.LongType())]
+SUM_FIELDS = [T.StructField(c, T.LongType()) for c in ("sum_q", "n_q", "n")]
+SEQUENCE_FIELD = T.StructField("DNA_sequence", T.StringType())
 
 
-def _schema(keys: list[T.StructField], values: list[T.StructField]) -> T.StructType:
-    return T.StructType([*keys, *values])
+def with_sequences(batch: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Detections of one micro-batch with their sequence records; of the static table only the batch's records are shuffled."""
+    ids = broadcast_if_small(batch.select(F.col("occurrenceID").alias("_id")).distinct())
+    needed = sequences.join(ids, sequences["occurrenceID"].eqNullSafe(ids["_id"]), "left_semi")
+    return dt.attach_sequences(batch, needed)
 
 
 # ---- running site totals ---------------------------------------------------------------
 
-SITE_FIELD = [T.StructField("site", T.StringType())]
+SITE_FIELD = T.StructField("site", T.StringType())
 
 
-def site_totals_streams(
-    spark: SparkSession,
-    source: str,
-    sequences: DataFrame,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Keep per-site read sums and distinct sequences up to date until every present file is processed.
+def site_totals_stream(spark: SparkSession, source: str, sequences: DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep reads per site and sequence variant up to date until every present file is processed."""
 
-    Two stateful queries over the same detection files: read sums per site,
-    and distinct (site, sequence) pairs counted per site (a missing sequence
-    is one value).
-    """
-    rows = dt.attach_sequences(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), sequences)
-    sums = rows.groupBy("site").agg(*_sum_columns())
-    variants = rows.dropDuplicates(["site", "DNA_sequence"]).groupBy("site").agg(F.count(F.lit(1)).alias("asvs"))
-    await_all(
-        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
-        run_complete(variants, f"{out}/variants", f"{checkpoint}/variants"),
-    )
+    def summarise(batch: DataFrame) -> DataFrame:
+        return with_sequences(batch, sequences).groupBy("site", "DNA_sequence").agg(*_sum_columns())
+
+    add_up_batches(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), summarise, out, checkpoint)
 
 
 def read_site_totals(spark: SparkSession, out: str) -> DataFrame:
     """Reads (null if any quantity is null) and distinct variants per site."""
-    sums = read_result(spark, f"{out}/sums", _schema(SITE_FIELD, SUM_FIELDS))
-    variants = read_result(spark, f"{out}/variants", _schema(SITE_FIELD, [T.StructField("asvs", T.LongType())]))
-    return sums.join(variants, "site", "full_outer").select("site", _total_or_null().alias("reads"), "asvs")
+    parts = read_parts(spark, out, [SITE_FIELD, SEQUENCE_FIELD, *SUM_FIELDS])
+    return parts.groupBy("site").agg(_total_or_null().alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
 
 
 # ---- running eDNA species ----------------------------------------------------------------
 
+EDNA_KEYS = (*dt.SPECIES_KEYS, *HABITAT_FLAGS)
 EDNA_KEY_FIELDS = [
     T.StructField(c, T.LongType() if c == "AphiaID" else T.BooleanType() if c in HABITAT_FLAGS else T.StringType())
     for c in EDNA_KEYS
 ]
 
 
-def edna_species_streams(
-    spark: SparkSession,
-    source: str,
-    sequences: DataFrame,
-    register: DataFrame,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+def edna_species_stream(
+    spark: SparkSession, source: str, sequences: DataFrame, register: DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Keep the eDNA species groups up to date until every present file is processed.
 
-    Detections are joined with their sequence records and resolved against
-    the register as they arrive (both static tables). Two stateful queries
-    then keep, per site, lineage and habitat flags: the gene set and read
-    sums, and the distinct sequences (counted, a missing one as one value).
+    Detections are joined with their sequence records and resolved against the register (both static) as they arrive.
     """
-    rows = dt.attach_sequences(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), sequences)
-    sp = dt.species_detections(tx.resolve_taxonomy(rows, register, check=False))
-    sums = sp.groupBy(*EDNA_KEYS).agg(F.collect_set("target_gene").alias("genes"), *_sum_columns())
-    variants = sp.dropDuplicates([*EDNA_KEYS, "DNA_sequence"]).groupBy(*EDNA_KEYS).agg(
-        F.count(F.lit(1)).alias("asvs")
-    )
-    await_all(
-        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
-        run_complete(variants, f"{out}/variants", f"{checkpoint}/variants"),
-    )
 
+    def summarise(batch: DataFrame) -> DataFrame:
+        species = dt.species_detections(tx.resolve_taxonomy(with_sequences(batch, sequences), register, check=False))
+        return species.groupBy(*EDNA_KEYS, "target_gene", "DNA_sequence").agg(*_sum_columns())
 
-def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
-    """eDNA species per site as the batch job gives them, from the two running results.
+    add_up_batches(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), summarise, out, checkpoint)
 
-    Read after the queries stop (as the jobs here do); while both still run,
-    the two halves may be a batch apart.
-    """
-    genes = T.StructField("genes", T.ArrayType(T.StringType()))
-    sums = read_result(spark, f"{out}/sums", _schema(EDNA_KEY_FIELDS, [genes, *SUM_FIELDS]))
-    variants = read_result(spark, f"{out}/variants", _schema(EDNA_KEY_FIELDS, [T.StructField("asvs", T.LongType())]))
-    joined = null_safe_join(sums, variants, list(EDNA_KEYS), "left")
-    return joined.select(
-        *dt.SPECIES_KEYS,
-        F.array_join(F.array_sort("genes"), ";").alias("target_gene"),
+
+def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
+    """eDNA species per site as the batch job gives them."""
+    parts = read_parts(spark, out, [*EDNA_KEY_FIELDS, T.StructField("target_gene", T.StringType()), SEQUENCE_FIELD, *SUM_FIELDS])
+    groups = parts.groupBy(*EDNA_KEYS).agg(
+        F.array_join(F.array_sort(F.collect_set("target_gene")), ";").alias("target_gene"),
         _total_or_null().alias("reads"),
-        F.col("asvs"),
-        F.lit(True).alias("source_dna"),
+        count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
     )
+    return groups.select(*dt.SPECIES_KEYS, "target_gene", "reads", "asvs", F.lit(True).alias("source_dna"))
 
 
 # ---- daily sampling ----------------------------------------------------------------------
@@ -295,49 +214,42 @@ def sampling_day() -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("eventDate") / F.lit(86400)).cast("int"))
 
 
-DAY_FIELDS = [T.StructField("site", T.StringType()), T.StructField("day", T.DateType())]
+def daily_sampling_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep rows and reads per site, UTC day and sample, late rows included."""
+    rows = dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)).where(F.col("eventDate").isNotNull())
+    add_up_batches(rows, lambda batch: batch.groupBy("site", sampling_day().alias("day"), "materialSampleID").agg(*_sum_columns()), out, checkpoint)
 
 
-def daily_sampling_streams(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Keep rows, reads and distinct samples per site and UTC day, late rows included.
-
-    No watermark: a row for an old day still updates that day, so the state
-    keeps every (site, day) group and every distinct (site, day, sample).
-    """
-    rows = (
-        dt.clean_detections(detection_stream(spark, source, max_files_per_trigger))
-        .where(F.col("eventDate").isNotNull())
-        .withColumn("day", sampling_day())
-    )
-    sums = rows.groupBy("site", "day").agg(
-        F.count(F.lit(1)).alias("detections"), F.sum("organismQuantity").alias("sum_q")
-    )
-    samples = (
-        rows.where(F.col("materialSampleID").isNotNull())
-        .dropDuplicates(["site", "day", "materialSampleID"])
-        .groupBy("site", "day")
-        .agg(F.count(F.lit(1)).alias("samples"))
-    )
-    await_all(
-        run_complete(sums, f"{out}/sums", f"{checkpoint}/sums"),
-        run_complete(samples, f"{out}/samples", f"{checkpoint}/samples"),
+def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
+    """Samples, detections and reads per site and UTC day."""
+    parts = read_parts(spark, out, [SITE_FIELD, T.StructField("day", T.DateType()), T.StructField("materialSampleID", T.StringType()), *SUM_FIELDS])
+    return parts.groupBy("site", "day").agg(
+        F.count_distinct("materialSampleID").alias("samples"), F.sum("n").alias("detections"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint")).alias("reads")
     )
 
 
-def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
-    """Samples, detections and reads per site and UTC day."""
-    sums_schema = _schema(DAY_FIELDS, [T.StructField("detections", T.LongType()), T.StructField("sum_q", T.LongType())])
-    sums = read_result(spark, f"{out}/sums", sums_schema)
-    samples = read_result(spark, f"{out}/samples", _schema(DAY_FIELDS, [T.StructField("samples", T.LongType())]))
-    joined = sums.join(samples, ["site", "day"], "left")
-    return joined.select(
-        "site", "day", F.coalesce("samples", F.lit(0).cast("bigint")).alias("samples"),
-        F.col("detections").cast("bigint").alias("detections"),
-        F.coalesce("sum_q", F.lit(0).cast("bigint")).alias("reads"),
+# ---- deliveries ----------------------------------------------------------------------------
+
+PRIMER_FIELD = T.StructField("pcr_primer_name_forward", T.StringType())
+DELIVERED_FIELDS = [SITE_FIELD, T.StructField("occurrenceID", T.StringType()), T.StructField("organismQuantity", T.LongType()), SEQUENCE_FIELD, PRIMER_FIELD, T.StructField("kind", T.StringType())]
+
+
+def delivered_markers_stream(files: DataFrame, out: str, checkpoint: str) -> None:
+    """Take in a stream of delivered files (``path``, ``content``): their detections and sequence records, in whatever order they arrive."""
+    names = [f.name for f in DELIVERED_FIELDS]
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        known = dl.with_file_kind(batch)
+        return dl.delivered_rows(known, "occurrence").unionByName(dl.delivered_rows(known, "dna"), allowMissingColumns=True).select(*names)
+
+    add_up_batches(files, summarise, out, checkpoint)
+
+
+def read_delivered_markers(spark: SparkSession, out: str) -> DataFrame:
+    """Reads and distinct variants per site and forward primer; detections without a sequence record so far have a null primer."""
+    rows = read_parts(spark, out, DELIVERED_FIELDS)
+    pairs = dt.attach_sequences(
+        rows.where(F.col("kind") == "occurrence").select("site", "occurrenceID", "organismQuantity"),
+        rows.where(F.col("kind") == "dna").select("occurrenceID", "DNA_sequence", "pcr_primer_name_forward", F.lit(None).cast("string").alias("target_gene")),
     )
+    return pairs.groupBy("site", "pcr_primer_name_forward").agg(sum_or_null(F.col("organismQuantity")).alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))

@@ -8,6 +8,7 @@ processed, and returns the result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidelist.plans.survey import Survey
 from tidelist.session import new_work_dir
@@ -26,7 +27,7 @@ def stream_site_read_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running reads and distinct variants per site, from streamed detections and their sequences."""
     work = new_work_dir(spark, "stream-site-totals")
     survey = Survey(spark, tables_dir)
-    si.site_totals_streams(
+    si.site_totals_stream(
         spark, table_path(tables_dir, "detections"), survey.sequences, f"{work}/result", f"{work}/checkpoint"
     )
     return si.read_site_totals(spark, f"{work}/result")
@@ -36,7 +37,7 @@ def stream_edna_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site eDNA species table kept up to date as detections stream in."""
     work = new_work_dir(spark, "stream-edna-species")
     survey = Survey(spark, tables_dir)
-    si.edna_species_streams(
+    si.edna_species_stream(
         spark, table_path(tables_dir, "detections"), survey.sequences, survey.register,
         f"{work}/result", f"{work}/checkpoint",
     )
@@ -46,5 +47,13 @@ def stream_edna_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples, detections and reads per site and UTC sampling day from streamed detections."""
     work = new_work_dir(spark, "stream-daily")
-    si.daily_sampling_streams(spark, table_path(tables_dir, "detections"), f"{work}/result", f"{work}/checkpoint")
+    si.daily_sampling_stream(spark, table_path(tables_dir, "detections"), f"{work}/result", f"{work}/checkpoint")
     return si.read_daily_sampling(spark, f"{work}/result")
+
+
+def stream_delivered_marker_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads and variants per site and forward primer while detection and sequence files arrive apart."""
+    work = new_work_dir(spark, "stream-delivered-markers")
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
+    si.delivered_markers_stream(si.table_stream(spark, table_path(tables_dir, "survey_files"), schema), f"{work}/result", f"{work}/checkpoint")
+    return si.read_delivered_markers(spark, f"{work}/result")
