@@ -10,7 +10,7 @@ likelihoods train a logistic classifier over the votes, which decides on the pro
 Only vote patterns and their counts reach the Spark driver: three values for each of six labelers, for two kinds.
 
 Defined results: a null or empty text has no spans. Positions count characters (code points) from 0, ends exclusive. A
-proposal that overlaps a sure span, or an earlier proposal, is dropped.
+proposal that overlaps a sure span is dropped.
 """
 
 from __future__ import annotations
@@ -160,7 +160,7 @@ def vote_patterns(candidates: DataFrame, spans: str = "spans") -> dict[str, dict
 
 
 def accepted(weights: dict[str, list[float]], spans: str = "spans", least: float = 0.5) -> Column:
-    """The sure spans, and the proposals that have a cue word before them or a vote for their form and a likelihood of ``least``; none overlap an accepted proposal before them."""
+    """The sure spans, and the proposals that the classifier gives a likelihood of ``least`` or more."""
 
     def likely(s: Column) -> Column:
         score = F.lit(0.0)
