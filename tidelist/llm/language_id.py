@@ -120,7 +120,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000, clusters: int = 3, slack: float = 0.5) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000, clusters: int = 3, slack: float = 0.12) -> LanguageModel:
     """Learn centroids from labelled texts.
 
     Document frequencies come from all labelled texts. The centroids are fitted on about ``sample`` of
@@ -149,11 +149,10 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         x = _unit(np.log1p(np.stack(by_lang[name])) * idf)
         found, own = _cluster(x, clusters)
         reached = (x @ found.T).max(1)
-        for c in range(len(found)):
-            if (own == c).any():
-                centroids.append(found[c])
-                langs.append(name)
-                least.append(slack * float(np.quantile(reached[own == c], 0.01)))
+        used = found[np.unique(own)]
+        centroids += list(used)
+        langs += [name] * len(used)
+        least += [slack * float(np.quantile(reached, 0.01))] * len(used)
     return LanguageModel(idf, np.array(centroids, np.float32).reshape(-1, DIMS), langs, np.array(least))
 
 
