@@ -163,15 +163,17 @@ def _removal(window: int):
 def _marked_phrases(phrases: DataFrame) -> DataFrame:
     """Phrases whose anchor recurs, marked ``found`` if all their words recur, and ``look`` if their windows must be looked up.
 
-    Of phrases that are equal, one stands for all when other phrases around the same anchor are looked into.
+    Of phrases that are equal, one stands for all when other phrases around the same anchor are looked into. The counts are
+    written before they are joined: Spark can then split a join on an anchor that very many documents share.
     """
     spark = phrases.sparkSession
-    anchors = phrases.groupBy("anchor").agg(F.count(F.lit(1)).alias("all")).where("all > 1").select("anchor")
-    shared = materialize(spark, phrases.join(anchors, "anchor").withColumn("place", F.xxhash64("r1", "r2", "start")), "shared-phrases")
-    equal = shared.groupBy("anchor", "words").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("first"))
-    lone = equal.where("copies = 1").select("anchor").distinct().withColumn("lone", F.lit(True))
+    place = F.xxhash64("r1", "r2", "start")
+    anchors = materialize(spark, phrases.groupBy("anchor").agg(F.count(F.lit(1)).alias("all")).where("all > 1").select("anchor"), "shared-anchors")
+    shared = materialize(spark, phrases.join(anchors, "anchor"), "shared-phrases")
+    equal = materialize(spark, shared.groupBy("anchor", "words").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")), "equal-phrases")
+    lone = materialize(spark, equal.where("copies = 1").select("anchor").distinct(), "lone-anchors").withColumn("lone", F.lit(True))
     return shared.join(equal, ["anchor", "words"]).join(lone, "anchor", "left").select(
-        "r1", "r2", "start", "n", (F.col("copies") > 1).alias("found"), F.coalesce(F.col("lone") & (F.col("place") == F.col("first")), F.lit(False)).alias("look")
+        "r1", "r2", "start", "n", (F.col("copies") > 1).alias("found"), F.coalesce(F.col("lone") & (place == F.col("first")), F.lit(False)).alias("look")
     )
 
 
