@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tidelist.llm.language_id import PIECE_CHARS, fit_language_model, identify_language, trigram_counts
+from tests.conftest import data_dir
 
 WORDS = {"aa": "the with them that this there other weather".split(), "bb": "und der die das nicht schule zwischen".split(), "cc": "que el los para como pero nosotros".split()}
 
@@ -34,6 +35,23 @@ def test_texts_without_letters_and_unlike_texts_are_not_accepted(model):
     assert accepted == [False] * 4
 
 
+def test_long_prose_in_an_unlearned_language_of_the_same_alphabet_is_not_accepted(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    model = fit_language_model(docs)
+    # Made up for the test.
+    unlearned = [
+        "La mattina dopo il maestro uscì di casa quando il sole non era ancora sorto e camminò lungo la strada fino alla scuola che aveva lasciato aperta. Nessuno lo aspettava e nessuno avrebbe chiesto di lui prima di sera.",
+        "De volgende ochtend ging de leraar het huis uit toen de zon nog niet was opgekomen en liep hij over de weg naar de school die hij open had gelaten. Niemand wachtte op hem en niemand zou voor de avond naar hem vragen.",
+    ]
+    assert model.predict(unlearned)[2] == [False] * 2
+    found = docs.select(identify_language(model).alias("r")).where("r.lang <> 'und'")
+    assert found.where("NOT r.accepted").count() == 0
+
+
+def test_short_clean_texts_are_accepted(model):
+    assert all(model.predict(["the", "Them.", "with that", "und", "nicht die schule", "que", "para los"])[2])
+
+
 def test_pieces_of_a_long_text_count_like_the_whole():
     text = "abc de " * (PIECE_CHARS // 5)
     counts = trigram_counts([text])[0]

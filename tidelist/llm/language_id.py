@@ -3,7 +3,8 @@
 A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and
 scaled to length one. Each language has a few centroids, found by clustering
 its labelled texts. A text gets the language of the centroid with the highest
-cosine; texts too far from every centroid are marked as not accepted.
+cosine; texts too far from every centroid are marked as not accepted. Longer texts come closer to their centroid, so
+how close a text must be depends on how many different trigrams it has.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0
 and not accepted. Labelled rows with a null text or a null language are not
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 DIMS = 4096
 UNKNOWN = "und"
 PIECE_CHARS = 1 << 16
+BEGINNINGS = [1 << i for i in range(1, 11)]
+SIZES = DIMS.bit_length()
+SHORT_SIZES = 6
 RESULT = "struct<lang:string,score:double,accepted:boolean>"
 
 
@@ -55,9 +59,14 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    """The size class of each text: the binary logarithm, rounded down, of its number of different trigrams."""
+    return np.frexp(np.maximum((counts > 0).sum(1), 1))[1] - 1
+
+
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, and per centroid its vector, language and lowest accepted cosine."""
+    """Inverse document frequencies, and per centroid its vector, language and lowest accepted cosine for each size class."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -79,7 +88,7 @@ class LanguageModel:
             known = counts.any(1)
             langs += [self.langs[b] if k else UNKNOWN for b, k in zip(best, known)]
             scores += [float(s) if k else 0.0 for s, k in zip(top, known)]
-            accepted += (known & (top >= self.least[best])).tolist()
+            accepted += (known & (top >= self.least[best, _sizes(counts)])).tolist()
         return langs, scores, accepted
 
 
@@ -95,6 +104,25 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.nd
     return centroids, (x @ centroids.T).argmax(1)
 
 
+def _least_by_size(x: np.ndarray, heads: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The cosine that 99% of a language's texts reach, for each size class.
+
+    ``x``: counts of whole texts. Beginnings of the texts (``heads``) stand for short ones, which may be rare. A class
+    without any takes the value of the next smaller one.
+    """
+    begun = [h[:n] for h in heads for n in BEGINNINGS if n < len(h)]
+    cosines, sizes = [], []
+    for counts in [x, *(trigram_counts(begun[at : at + 256]) for at in range(0, len(begun), 256))]:
+        counts = counts[counts.any(1)]
+        cosines.append((_unit(np.log1p(counts) * idf) @ centroids.T).max(1))
+        sizes.append(_sizes(counts))
+    cosine, size = np.concatenate(cosines), np.concatenate(sizes)
+    least = np.zeros(SIZES)
+    for s in range(SIZES):
+        least[s] = np.quantile(cosine[size == s], 0.01) if (size == s).any() else least[max(s - 1, 0)]
+    return least
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of the partition hold each bucket; bucket -1 counts the texts."""
     total, n = np.zeros(DIMS, np.int64), 0
@@ -115,17 +143,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = trigram_counts(texts[at : at + 256])
             held = [np.flatnonzero(c) for c in counts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(langs[at : at + 256]), pa.array([h.astype(np.uint16).tobytes() for h in held]), pa.array([c[h].tobytes() for c, h in zip(counts, held)])],
-                ["lang", "buckets", "counts"],
+                [
+                    pa.array(langs[at : at + 256]), pa.array([h.astype(np.uint16).tobytes() for h in held]), pa.array([c[h].tobytes() for c, h in zip(counts, held)]),
+                    pa.array([t[: 2 * BEGINNINGS[-1]] for t in texts[at : at + 256]]),
+                ],
+                ["lang", "buckets", "counts", "head"],
             )
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000, clusters: int = 3, slack: float = 0.12) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000, clusters: int = 3, slack: float = 0.6, short_slack: float = 0.3) -> LanguageModel:
     """Learn centroids from labelled texts.
 
     Document frequencies come from all labelled texts. The centroids are fitted on about ``sample`` of
     them in all, dealt evenly over the languages. A text is accepted if its cosine is at least ``slack`` times that
-    which 99% of the sampled texts of its centroid reach.
+    which 99% of the sampled texts of its language and size reach. Below 64 different trigrams it is ``short_slack``
+    times: there a single code or name can outweigh the words around it.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     per_lang = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -139,20 +171,22 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     share = sample / len(per_lang)
     drawn = rows.sampleBy("lang", {k: min(1.0, share / n) for k, n in per_lang.items()}, seed=7)
     by_lang: dict[str, list[np.ndarray]] = {}
-    for r in drawn.mapInArrow(_features, "lang string, buckets binary, counts binary").collect():
+    heads: dict[str, list[str]] = {}
+    slacks = np.where(np.arange(SIZES) < SHORT_SIZES, short_slack, slack)
+    for r in drawn.mapInArrow(_features, "lang string, buckets binary, counts binary, head string").collect():
         x = np.zeros(DIMS, np.float32)
         x[np.frombuffer(r["buckets"], np.uint16)] = np.frombuffer(r["counts"], np.float32)
         if x.any():
             by_lang.setdefault(r["lang"], []).append(x)
+            heads.setdefault(r["lang"], []).append(r["head"])
     centroids, langs, least = [], [], []
     for name in sorted(by_lang):
-        x = _unit(np.log1p(np.stack(by_lang[name])) * idf)
-        found, own = _cluster(x, clusters)
-        reached = (x @ found.T).max(1)
+        counts = np.stack(by_lang[name])
+        found, own = _cluster(_unit(np.log1p(counts) * idf), clusters)
         used = found[np.unique(own)]
         centroids += list(used)
         langs += [name] * len(used)
-        least += [slack * float(np.quantile(reached, 0.01))] * len(used)
+        least += [slacks * _least_by_size(counts, heads[name], idf, used)] * len(used)
     return LanguageModel(idf, np.array(centroids, np.float32).reshape(-1, DIMS), langs, np.array(least))
 
 
