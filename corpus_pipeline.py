@@ -29,7 +29,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole item of eight or nine."""
     return without_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 

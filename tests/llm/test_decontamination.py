@@ -58,3 +58,10 @@ def test_clean_rows_stay_with_all_columns(spark):
     assert kept.columns == train.columns and sorted(map(tuple, kept.collect())) == [(2, None, "y"), (3, "a b c", None)]
     assert without_contaminated(train.limit(0), test, n=3).count() == 0
     assert without_contaminated(train, test.limit(0), n=3).count() == 4
+
+
+def test_short_items_remove_nothing(spark):
+    train = spark.createDataFrame([(1, "the cat sat"), (2, "so a b c d e f g h it is"), (3, "a b c d e f g")], "doc_id int, text string")
+    test = spark.createDataFrame([(1, "The"), (2, "cat sat"), (3, "a b c d e f g"), (4, "a b c d e f g h")], "item_id int, text string")
+    assert sorted(r["doc_id"] for r in without_contaminated(train, test).collect()) == [1, 3]
+    assert {r["doc_id"]: r["items"] for r in contamination(train, test).collect()} == {1: ["1", "2"], 2: ["3", "4"], 3: ["3"]}

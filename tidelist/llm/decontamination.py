@@ -134,8 +134,13 @@ def contamination(train: DataFrame, test: DataFrame, key: str = "doc_id", text:
     )
 
 
-def without_contaminated(train: DataFrame, test: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", n: int = 10) -> DataFrame:
-    """The rows of ``train`` that hold no passage of ``test`` word by word, with all their columns."""
-    matches, _ = passage_matches(train, test, key, text, item, item_text, n, slop=0)
+def without_contaminated(train: DataFrame, test: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", n: int = 10, shortest: int = 8) -> DataFrame:
+    """The rows of ``train`` that hold no passage of ``test`` word by word, with all their columns.
+
+    An item of fewer than ``n`` words is one passage if it has at least ``shortest`` words. Still shorter ones are common
+    phrases that clean texts hold too, so they remove nothing.
+    """
+    telling = test.where(F.size(words(item_text)) >= min(shortest, n))
+    matches, _ = passage_matches(train, telling, key, text, item, item_text, n, slop=0)
     hit = materialize(train.sparkSession, matches.where("exact").select(F.col("row").alias("_hit")).distinct(), "contaminated")
     return train.join(broadcast_if_small(hit), _row(key, text) == F.col("_hit"), "left_anti")
