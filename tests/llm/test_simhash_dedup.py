@@ -65,3 +65,17 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == 4
     assert near_duplicate_groups(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_row_without_a_key_connects_its_neighbours(spark):
+    rng = random.Random(5)
+    text = rng.choices(["rot", "blau", "grau", "x", "y", "z"], k=400)
+    steps = [" ".join(text)]
+    for i in range(60):
+        text[i * 6] = f"w{i}"
+        steps.append(" ".join(text))
+    prints = [simhash(t, 3) & (2**64 - 1) for t in steps]
+    near = lambda i, j: 0 < (prints[i] ^ prints[j]).bit_count() <= 3
+    a, b, c = next((i, j, k) for i in range(61) for j in range(i, 61) for k in range(j, 61) if near(i, j) and near(j, k) and (prints[i] ^ prints[k]).bit_count() > 3)
+    docs = spark.createDataFrame([(9, steps[a]), (None, steps[b]), (4, steps[c])], "doc_id int, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == {9: 4, None: 4, 4: 4}
