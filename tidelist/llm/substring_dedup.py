@@ -1,15 +1,13 @@
-"""Removal of passages that occur more than once, by relative Lempel-Ziv parsing.
+"""Removal of passages that occur more than once, by hashing windows of words around anchors.
 
-Every document is parsed against a reference made of all documents. The reference is indexed by phrases. A phrase is
-a run of neighbouring windows (of ``window`` words each) that share an anchor: of all short word groups in a window,
-the one with the least hash. Wherever a passage recurs, its inner phrases recur too. The index is spread over blocks by
-anchor, and each phrase is looked up in the one block that can hold it, so a document is in effect factored against
-every block.
+Every document is cut into phrases. A phrase is a run of neighbouring windows (of ``window`` words each) that share an
+anchor: of all short word groups in a window, the one with the least hash. Wherever a passage recurs, its inner phrases
+recur too. Phrases are grouped by anchor and hash and counted, so a long copy is found by a few phrases and not by each
+of its windows.
 
-The parse runs from left to right. A factor grows as long as the next phrase has another occurrence; since
-neighbouring phrases overlap, such a run has no gap. Where a factor ends, phrases have an anchor in common with the
-reference but not all their words. There each window is looked up by itself. So a window counts as a duplicate
-exactly if its words also start anywhere else, in the same document or another.
+At the ends of a copy, phrases have an anchor in common with others but not all their words. There each window is
+counted by itself. So a window counts as a duplicate exactly if its words also start anywhere else, in the same document
+or another. Neighbouring duplicates are joined to one span, even if their copies lie in different documents.
 
 Phrases and windows are compared by anchor and a second 64-bit hash over all their words.
 
@@ -128,7 +126,7 @@ def _window_rows(window: int):
 
 
 def duplicate_spans(marks: list[dict] | None, windows: list[int] | None, window: int) -> list[tuple[int, int]]:
-    """Word spans (end exclusive) of one document: factors of found phrases, joined with duplicate windows at their ends."""
+    """Word spans (end exclusive) of one document: found phrases, joined with duplicate windows at their ends."""
     runs = [(m["start"], m["start"] + m["n"] - 1 + window) for m in marks or () if m["found"]] + [(s, s + window) for s in windows or ()]
     spans: list[tuple[int, int]] = []
     for start, end in sorted(runs):
