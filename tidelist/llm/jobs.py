@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelist.llm.decontamination import contamination
 from tidelist.llm.embedding_dedup import near_duplicate_vectors
 from tidelist.llm.language_id import fit_language_model, identify_language
+from tidelist.llm.mixing import mix_sources
 from tidelist.llm.packing import pack_documents
 from tidelist.llm.pii import KINDS, personal_data
 from tidelist.llm.quality import fit_rule_ensemble, with_statistics
@@ -15,10 +16,13 @@ from tidelist.llm.sharding import assign_shards
 from tidelist.llm.simhash_dedup import near_duplicate_groups
 from tidelist.llm.substring_dedup import remove_repeated_passages
 from tidelist.llm.token_files import read_token_files, write_token_files
+from tidelist.operators.common import broadcast_if_small
 from tidelist.plans.tables_io import materialize
 from tidelist.session import new_work_dir
 
 SHARDS = 24
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)  # by source name, repeating
+QUALITY_WEIGHTS = (0.5, 2.0)  # of documents labelled bad and good; others weigh 1
 
 
 def _fold(folds: int) -> Column:
@@ -104,3 +108,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a training mix of 150% of all words takes from every document; good documents come first more often."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+        return sources.withColumn("weight", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS)))
+
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size"))
+    weights = _table(spark, tables_dir, "labels").select("doc_id", F.get(F.array(*map(F.lit, QUALITY_WEIGHTS)), F.col("quality")).alias("quality"))
+    weighed = docs.join(broadcast_if_small(weights), "doc_id", "left")
+    return mix_sources(weighed, weigh, share=1.5, most_epochs=2.0, quality="quality").select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
