@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelist.operators.common import broadcast_if_small, ranked_running_sums
+from tidelist.plans.tables_io import materialize
 
 
 def source_targets(sources: DataFrame, share: float, most_epochs: float) -> DataFrame:
@@ -61,6 +62,7 @@ def mix_sources(docs: DataFrame, weigh_sources, share: float, most_epochs: float
     words = F.greatest(F.coalesce(F.col(f"`{size}`").cast("bigint"), F.lit(0)), F.lit(0)).cast("bigint")
     weight = F.lit(1.0) if quality is None else F.col(f"`{quality}`")
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), words.alias("size"), waiting_time(F.col(f"`{key}`"), weight).alias("wait"))
+    rows = materialize(docs.sparkSession, rows, "draws")  # sizes may be costly to find, and are needed three times
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size"))
     numbered = source_targets(weigh_sources(sizes), share, most_epochs).withColumn("place", F.row_number().over(Window.orderBy("source")))
     targets = numbered.select(F.col("source").alias("_source"), F.col("size").alias("source_size"), "target", "place").checkpoint()
