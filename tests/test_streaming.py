@@ -13,7 +13,7 @@ from tidelist.plans import queries as q
 from tidelist.plans.reference_sql import BUILD_EDNA_SPECIES, LOAD_DETECTIONS
 from tidelist.plans.survey import Survey
 from tidelist.streaming import ingest as si
-from tidelist.streaming import jobs
+from tidelist.streaming import jobs, running_sums
 
 
 def land_in_parts(spark, source: str, landing: str, parts: int) -> list[str]:
@@ -136,3 +136,56 @@ def test_a_replayed_batch_counts_once(spark, odd, scratch):
     before = sorted(spark_rows(si.read_daily_sampling(spark, out)), key=repr)
     si.daily_sampling_stream(spark, f"{odd}/detections.parquet", out, os.path.join(scratch, "two"))
     assert before and sorted(spark_rows(si.read_daily_sampling(spark, out)), key=repr) == before
+
+
+@pytest.fixture()
+def daily(spark, scratch):
+    """Running sums per site with one finished batch."""
+    sums = running_sums.RunningSums(spark, os.path.join(scratch, "sums"), [si.SITE_FIELD])
+    sums.add(0, part(spark, "a", 5))
+    return sums
+
+
+def part(spark, site: str, reads: int):
+    return spark.createDataFrame([(site, reads, 1, 1)], sums_schema())
+
+
+def sums_schema() -> str:
+    return "site string, sum_q bigint, n_q bigint, n bigint"
+
+
+def totals(rows) -> dict:
+    return {r["site"]: r["n"] for r in rows.groupBy("site").agg(F.sum("sum_q").alias("n")).collect()}
+
+
+@pytest.mark.parametrize("name", ["part-1-0000", "part-1-zzzz"])
+def test_half_written_attempts_do_not_count(spark, daily, name):
+    """An attempt that stopped before it was recorded is ignored, whether its name sorts before or after the finished one."""
+    part(spark, "half", 99).write.parquet(f"{daily.table}/0/{name}")
+    assert totals(daily.read()) == {"a": 5}
+    daily.add(1, part(spark, "b", 7))
+    part(spark, "half", 99).write.parquet(f"{daily.table}/0/{name}-again")
+    assert totals(daily.read()) == {"a": 5, "b": 7}
+    daily.add(1, part(spark, "b", 7))
+    assert totals(daily.read()) == {"a": 5, "b": 7}
+
+
+def test_old_parts_are_merged_and_a_half_written_merge_is_ignored(spark, daily, monkeypatch):
+    monkeypatch.setattr(running_sums, "MERGE_AFTER", 3)
+    for number in range(1, 4):
+        daily.add(number, part(spark, "a", 1))
+    part(spark, "half", 99).write.parquet(f"{daily.table}/4/before-0")
+    for _ in range(2):
+        daily.add(4, part(spark, "b", 2))
+        assert totals(daily.read()) == {"a": 8, "b": 2}
+    assert len(daily._log()[1]) == 2
+    assert totals(daily.read(before=4)) == {"a": 8}
+
+
+def test_the_published_table_follows_each_batch(spark, daily):
+    result = lambda sums: sums.groupBy("site").agg(F.sum("sum_q").alias("reads"))
+    schema = si.T.StructType([si.SITE_FIELD, si.T.StructField("reads", si.T.LongType())])
+    assert daily.read_result(schema).count() == 0
+    for number in (1, 2):
+        daily.add(number, part(spark, "a", 1), result)
+        assert [tuple(r) for r in daily.read_result(schema).collect()] == [("a", 5 + number)]

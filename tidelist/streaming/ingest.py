@@ -5,17 +5,15 @@ stops and restarts through the stream's checkpoint:
 
 * the clean detection table is a file sink (append); its commit log makes a restarted stream neither lose nor repeat
   rows;
-* running figures are kept as partial sums. Each micro-batch is joined and added up once, down to the values that
-  distinct counts need, and written under its batch number. The work for a batch follows the batch, not the history, and
-  no group is gathered in one task while the stream runs. A reader adds up the parts, so every figure of a result
-  comes from the same batches. If a batch is replayed after a stop, its parts are written again and count once.
+* running figures are kept as partial sums (:class:`~tidelist.streaming.running_sums.RunningSums`). Each micro-batch is
+  joined and added up once, down to the values that distinct counts need. The work for a batch follows the batch, not
+  the history, and no group is gathered in one task while the stream runs.
 
 Late rows, repeated rows and any split into batches give the same figures as one batch job.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +27,13 @@ from tidelist.operators import taxonomy as tx
 from tidelist.operators.common import broadcast_if_small
 from tidelist.sources import deliveries as dl
 from tidelist.sources.tables import SCHEMAS
+from tidelist.streaming.running_sums import RunningSums, hadoop_path, known_sums, total_or_null
 
 DETECTION_COLUMNS = SCHEMAS["detections"].fieldNames()
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop path and file system of ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
@@ -102,45 +94,20 @@ def read_detection_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-# ---- partial sums per micro-batch ---------------------------------------------------
-
+# ---- running figures ------------------------------------------------------------------
 
-def add_up_batches(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
-    """Write ``summarise`` of each micro-batch of ``rows`` to ``table``, until every file present at start is processed.
 
-    Parts go to ``<table>/batch=<number>/attempt=<unique>``; nothing is overwritten.
-    """
+def for_each_batch(rows: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Call ``add`` with each micro-batch of ``rows`` and its number, until every file present at start is processed."""
 
-    def add(batch: DataFrame, number: int) -> None:
+    def held(batch: DataFrame, number: int) -> None:
         batch.persist()
-        summarise(batch).write.parquet(f"{table}/batch={number}/attempt={uuid.uuid4().hex}")
+        add(batch, number)
         batch.unpersist()
 
-    _run(rows.writeStream.foreachBatch(add), checkpoint).awaitTermination()
-
-
-def read_parts(spark: SparkSession, table: str, fields: list[T.StructField]) -> DataFrame:
-    """All parts written by :func:`add_up_batches`, one attempt of each batch; empty if there are none yet."""
-    hpath, fs = _fs(spark, table)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], T.StructType(fields))
-    keys = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-    parts = spark.read.schema(T.StructType([*fields, *keys])).parquet(table)
-    counted = parts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return parts.join(broadcast_if_small(counted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-
-def _sum_columns() -> list[F.Column]:
-    """Partial sums for a null-aware total: sum of known values, their count, and the row count."""
-    return [F.sum("organismQuantity").alias("sum_q"), F.count("organismQuantity").alias("n_q"), F.count(F.lit(1)).alias("n")]
-
-
-def _total_or_null() -> F.Column:
-    """Total reads over partial sums: null if any quantity was null, 0 over no rows."""
-    return F.when(F.sum("n_q") == F.sum("n"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint")))
+    _run(rows.writeStream.foreachBatch(held), checkpoint).awaitTermination()
 
 
-SUM_FIELDS = [T.StructField(c, T.LongType()) for c in ("sum_q", "n_q", "n")]
 SEQUENCE_FIELD = T.StructField("DNA_sequence", T.StringType())
 
 
@@ -156,19 +123,23 @@ def with_sequences(batch: DataFrame, sequences: DataFrame) -> DataFrame:
 SITE_FIELD = T.StructField("site", T.StringType())
 
 
+def _site_sums(spark: SparkSession, out: str) -> RunningSums:
+    return RunningSums(spark, out, [SITE_FIELD, SEQUENCE_FIELD])
+
+
 def site_totals_stream(spark: SparkSession, source: str, sequences: DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep reads per site and sequence variant up to date until every present file is processed."""
+    sums = _site_sums(spark, out)
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return with_sequences(batch, sequences).groupBy("site", "DNA_sequence").agg(*_sum_columns())
+    def add(batch: DataFrame, number: int) -> None:
+        sums.add(number, with_sequences(batch, sequences).groupBy("site", "DNA_sequence").agg(*known_sums()))
 
-    add_up_batches(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), summarise, out, checkpoint)
+    for_each_batch(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), add, checkpoint)
 
 
 def read_site_totals(spark: SparkSession, out: str) -> DataFrame:
     """Reads (null if any quantity is null) and distinct variants per site."""
-    parts = read_parts(spark, out, [SITE_FIELD, SEQUENCE_FIELD, *SUM_FIELDS])
-    return parts.groupBy("site").agg(_total_or_null().alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
+    return _site_sums(spark, out).read().groupBy("site").agg(total_or_null().alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
 
 
 # ---- running eDNA species ----------------------------------------------------------------
@@ -180,30 +151,47 @@ EDNA_KEY_FIELDS = [
 ]
 
 
+EDNA_RESULT = T.StructType(
+    [
+        *[f for f in EDNA_KEY_FIELDS if f.name not in HABITAT_FLAGS],
+        T.StructField("target_gene", T.StringType()), T.StructField("reads", T.LongType()), T.StructField("asvs", T.LongType()), T.StructField("source_dna", T.BooleanType()),
+    ]
+)
+
+
+def _edna_sums(spark: SparkSession, out: str) -> RunningSums:
+    return RunningSums(spark, out, [*EDNA_KEY_FIELDS, T.StructField("target_gene", T.StringType()), SEQUENCE_FIELD])
+
+
+def edna_species_of(sums: DataFrame) -> DataFrame:
+    """eDNA species per site, as the batch job gives them, from partial sums per gene and sequence variant."""
+    groups = sums.groupBy(*EDNA_KEYS).agg(
+        F.array_join(F.array_sort(F.collect_set("target_gene")), ";").alias("target_gene"),
+        total_or_null().alias("reads"),
+        count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
+    )
+    return groups.select(*dt.SPECIES_KEYS, "target_gene", "reads", "asvs", F.lit(True).alias("source_dna"))
+
+
 def edna_species_stream(
     spark: SparkSession, source: str, sequences: DataFrame, register: DataFrame, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keep the eDNA species groups up to date until every present file is processed.
+    """Keep the eDNA species table up to date until every present file is processed; it is published anew after each batch.
 
     Detections are joined with their sequence records and resolved against the register (both static) as they arrive.
     """
+    sums = _edna_sums(spark, out)
 
-    def summarise(batch: DataFrame) -> DataFrame:
+    def add(batch: DataFrame, number: int) -> None:
         species = dt.species_detections(tx.resolve_taxonomy(with_sequences(batch, sequences), register, check=False))
-        return species.groupBy(*EDNA_KEYS, "target_gene", "DNA_sequence").agg(*_sum_columns())
+        sums.add(number, species.groupBy(*EDNA_KEYS, "target_gene", "DNA_sequence").agg(*known_sums()), result=edna_species_of)
 
-    add_up_batches(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), summarise, out, checkpoint)
+    for_each_batch(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), add, checkpoint)
 
 
 def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
-    """eDNA species per site as the batch job gives them."""
-    parts = read_parts(spark, out, [*EDNA_KEY_FIELDS, T.StructField("target_gene", T.StringType()), SEQUENCE_FIELD, *SUM_FIELDS])
-    groups = parts.groupBy(*EDNA_KEYS).agg(
-        F.array_join(F.array_sort(F.collect_set("target_gene")), ";").alias("target_gene"),
-        _total_or_null().alias("reads"),
-        count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"),
-    )
-    return groups.select(*dt.SPECIES_KEYS, "target_gene", "reads", "asvs", F.lit(True).alias("source_dna"))
+    """The eDNA species table as of the last finished batch."""
+    return _edna_sums(spark, out).read_result(EDNA_RESULT)
 
 
 # ---- daily sampling ----------------------------------------------------------------------
@@ -214,16 +202,20 @@ def sampling_day() -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("eventDate") / F.lit(86400)).cast("int"))
 
 
+def _daily_sums(spark: SparkSession, out: str) -> RunningSums:
+    return RunningSums(spark, out, [SITE_FIELD, T.StructField("day", T.DateType()), T.StructField("materialSampleID", T.StringType())])
+
+
 def daily_sampling_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep rows and reads per site, UTC day and sample, late rows included."""
     rows = dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)).where(F.col("eventDate").isNotNull())
-    add_up_batches(rows, lambda batch: batch.groupBy("site", sampling_day().alias("day"), "materialSampleID").agg(*_sum_columns()), out, checkpoint)
+    sums = _daily_sums(spark, out)
+    for_each_batch(rows, lambda batch, number: sums.add(number, batch.groupBy("site", sampling_day().alias("day"), "materialSampleID").agg(*known_sums())), checkpoint)
 
 
 def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
     """Samples, detections and reads per site and UTC day."""
-    parts = read_parts(spark, out, [SITE_FIELD, T.StructField("day", T.DateType()), T.StructField("materialSampleID", T.StringType()), *SUM_FIELDS])
-    return parts.groupBy("site", "day").agg(
+    return _daily_sums(spark, out).read().groupBy("site", "day").agg(
         F.count_distinct("materialSampleID").alias("samples"), F.sum("n").alias("detections"), F.coalesce(F.sum("sum_q"), F.lit(0).cast("bigint")).alias("reads")
     )
 
@@ -232,24 +224,59 @@ def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
 
 PRIMER_FIELD = T.StructField("pcr_primer_name_forward", T.StringType())
 DELIVERED_FIELDS = [SITE_FIELD, T.StructField("occurrenceID", T.StringType()), T.StructField("organismQuantity", T.LongType()), SEQUENCE_FIELD, PRIMER_FIELD, T.StructField("kind", T.StringType())]
+MARKER_KEYS = [SITE_FIELD, PRIMER_FIELD, SEQUENCE_FIELD]
+
+
+def _of_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` whose id is among those of ``others``, null like any other; a small ``others`` does not shuffle ``rows``."""
+    ids = broadcast_if_small(others.select(F.col("occurrenceID").alias("_id")).distinct())
+    return rows.join(ids, rows["occurrenceID"].eqNullSafe(ids["_id"]), "left_semi")
+
+
+def delivered_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What the rows of newly delivered files add to the sums per site, primer and variant, given all earlier rows.
+
+    New detections pair with all records of their id. New records also pair with earlier detections; those that had no record
+    until now leave the group without a primer, as a negative count.
+    """
+    kept = ["site", "occurrenceID", "organismQuantity"]
+    fields = ["occurrenceID", F.lit(None).cast("string").alias("target_gene"), "DNA_sequence", "pcr_primer_name_forward"]
+    detections, records = (new.where(F.col("kind") == k) for k in ("occurrence", "dna"))
+    earlier, known = _of_ids(old.where(F.col("kind") == "occurrence"), records).select(*kept), old.where(F.col("kind") == "dna")
+    arrived = dt.attach_sequences(detections.select(*kept), _of_ids(known, detections).unionByName(records).select(*fields))
+    completed = dt.attach_sequences(earlier, records.select(*fields))
+    had_one = _of_ids(known, records).select(F.col("occurrenceID").alias("_id")).distinct()
+    waited = earlier.join(had_one, earlier["occurrenceID"].eqNullSafe(had_one["_id"]), "left_anti")
+    no_text = F.lit(None).cast("string")
+    left = waited.select("site", no_text.alias("pcr_primer_name_forward"), no_text.alias("DNA_sequence"), "organismQuantity", F.lit(-1).alias("sign"))
+    keys = [f.name for f in MARKER_KEYS]
+    pairs = arrived.unionByName(completed).select(*keys, "organismQuantity", F.lit(1).alias("sign")).unionByName(left)
+    q = F.col("organismQuantity")
+    return pairs.groupBy(*keys).agg(
+        F.sum(q * F.col("sign")).cast("bigint").alias("sum_q"), F.coalesce(F.sum(F.when(q.isNotNull(), F.col("sign"))), F.lit(0)).cast("bigint").alias("n_q"), F.sum("sign").cast("bigint").alias("n")
+    )
+
+
+def _delivered(spark: SparkSession, out: str) -> tuple[RunningSums, RunningSums]:
+    return RunningSums(spark, f"{out}/rows", DELIVERED_FIELDS, summed=False), RunningSums(spark, f"{out}/sums", MARKER_KEYS)
 
 
 def delivered_markers_stream(files: DataFrame, out: str, checkpoint: str) -> None:
     """Take in a stream of delivered files (``path``, ``content``): their detections and sequence records, in whatever order they arrive."""
     names = [f.name for f in DELIVERED_FIELDS]
+    rows, sums = _delivered(files.sparkSession, out)
 
-    def summarise(batch: DataFrame) -> DataFrame:
+    def add(batch: DataFrame, number: int) -> None:
         known = dl.with_file_kind(batch)
-        return dl.delivered_rows(known, "occurrence").unionByName(dl.delivered_rows(known, "dna"), allowMissingColumns=True).select(*names)
+        new = dl.delivered_rows(known, "occurrence").unionByName(dl.delivered_rows(known, "dna"), allowMissingColumns=True).select(*names).persist()
+        sums.add(number, delivered_changes(new, rows.read(before=number)))
+        rows.add(number, new)
+        new.unpersist()
 
-    add_up_batches(files, summarise, out, checkpoint)
+    for_each_batch(files, add, checkpoint)
 
 
 def read_delivered_markers(spark: SparkSession, out: str) -> DataFrame:
     """Reads and distinct variants per site and forward primer; detections without a sequence record so far have a null primer."""
-    rows = read_parts(spark, out, DELIVERED_FIELDS)
-    pairs = dt.attach_sequences(
-        rows.where(F.col("kind") == "occurrence").select("site", "occurrenceID", "organismQuantity"),
-        rows.where(F.col("kind") == "dna").select("occurrenceID", "DNA_sequence", "pcr_primer_name_forward", F.lit(None).cast("string").alias("target_gene")),
-    )
-    return pairs.groupBy("site", "pcr_primer_name_forward").agg(sum_or_null(F.col("organismQuantity")).alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
+    variants = _delivered(spark, out)[1].read().groupBy(*[f.name for f in MARKER_KEYS]).agg(*[F.sum(c).alias(c) for c in ("sum_q", "n_q", "n")])
+    return variants.where("n > 0").groupBy("site", "pcr_primer_name_forward").agg(total_or_null().alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
