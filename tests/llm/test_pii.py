@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 
-from tidelist.llm.pii import KINDS, VOTES, estimate_reliabilities, fit_span_classifier, personal_data, redact
+from tidelist.llm.pii import KINDS, VOTES, candidate_spans, estimate_reliabilities, fit_span_classifier, personal_data, redact
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -15,6 +16,7 @@ PATTERNS = {
 TEXTS = [
     "mail a.b+c@x-y.example.org, ann@host or _d@e.f@g.h. ü@i.jk", "a@b.c_d@e.f a@b.c.-x@y.z @a.b", "10.0.0.255 256.1.1.1 1.2.3.4.5.6.7.8 007.08.9.0001 1..2.3.4", "4111 1111 1111 1111 and 4111-1111-1111-1112 0000000000000 1 2 3",
     "+49 (0)30 123456 +1+44 20 7946 0958  +12 +1 555 0100 99 12 34 56 78", "🙂 日本 x@y.zz 🙂 +41 44 668 18 00", "9" * 5000 + " " + "a.b@" * 3000 + "1." * 3000, "x" * 50000, "", None, "+1 " + " " * 4000 + "5",
+    " ".join(f"é{i} n{i}@host.example 10.0.{i}.7 tel +49 30 {5550000 + i}, {i * 7919}" for i in range(300)),
 ]
 
 
@@ -53,7 +55,15 @@ def test_reliabilities_tell_good_labelers_from_bad_ones():
 
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "write ann@host.example now", "a"), (1, "write ann@host.example now", "a"), (2, None, "b"), (3, "+49 30 5550100, 10.1.2.3", None), (4, "clean", "c")]
-    table = spark.createDataFrame(rows, "doc_id int, text string, spans string")
+    table = spark.createDataFrame(rows, "doc_id int, text string, _spans string")
     out = redact(table)
     assert out.columns == table.columns
     assert sorted(out.collect()) == sorted([(1, "write [EMAIL] now", "a"), (1, "write [EMAIL] now", "a"), (2, None, "b"), (3, "[PHONE], [IP]", None), (4, "clean", "c")])
+
+
+def test_twenty_thousand_numbers_in_one_text(spark):
+    """Time follows the number of matches; a quadratic search took half a minute here."""
+    text = " ".join(f"row {i + 10} of it" for i in range(20000)) + " +49 30 5550100"
+    start = time.monotonic()
+    found = candidate_spans(spark.createDataFrame([(text,)], "text string")).select("spans").collect()[0][0]
+    assert [KINDS[s["kind"]] for s in found] == ["phone"] and time.monotonic() - start < 15

@@ -39,3 +39,9 @@ def test_empty_documents(spark, scratch):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "one two")], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text number {i}", None, "s", 13) for i in range(5)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns and kept.count() == 5

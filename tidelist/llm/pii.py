@@ -41,6 +41,7 @@ CUES = {
 COUNTER_CUES = "no|nr|id|invoice|order|isbn|issn|version|page|seite|art|code|ref|total|token|year"
 DOMAINS = "com|org|net|edu|gov|io|info|de|fr|es|uk|eu|ch|at|it|nl|us|ca|mx|ar|br|jp|cn|in|au"
 VOTES = 6
+BLOCK = 64
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 FOUND = "array<struct<start:int,kind:int,end:int,sure:boolean,votes:array<int>>>"
 
@@ -48,19 +49,30 @@ FOUND = "array<struct<start:int,kind:int,end:int,sure:boolean,votes:array<int>>>
 def _matches(text: str, pattern: str, needs: str) -> Column:
     """Leftmost matches that do not overlap, with their places and the 24 characters before each.
 
-    The texts between the matches give the places. ``needs``: a condition without which there is no match.
+    The texts between the matches give the places. ``needs``: a condition without which there is no match. Places are added up
+    in blocks, because each step of an aggregation copies the list that it extends; so a text with very many matches takes
+    time in proportion to them.
     """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
     end = "acc.at + length(x.gap) + length(x.hit)"
     return F.expr(f"""
         transform(array(if({needs}, regexp_extract_all({text}, '{quoted}', 0), cast(array() as array<string>))), hits ->
           if(size(hits) = 0, cast(array() as array<{SPAN}>),
-            aggregate(
-              zip_with(hits, slice(split({text}, '{quoted}', -1), 1, size(hits)), (hit, gap) -> named_struct('hit', hit, 'gap', gap)),
-              named_struct('at', 0, 'out', cast(array() as array<{SPAN}>)),
-              (acc, x) -> named_struct('at', {end}, 'out', concat(acc.out, array(named_struct(
-                'start', acc.at + length(x.gap), 'end', {end}, 'value', x.hit, 'before', lower(right(x.gap, 24)))))),
-              acc -> acc.out)))[0]""")
+            transform(array(zip_with(hits, slice(split({text}, '{quoted}', -1), 1, size(hits)), (hit, gap) -> named_struct('hit', hit, 'gap', gap))), found ->
+              flatten(transform(
+                aggregate(
+                  transform(sequence(1, size(found), {BLOCK}), i -> slice(found, i, {BLOCK})),
+                  named_struct('at', 0, 'out', cast(array() as array<struct<at:int,found:array<struct<hit:string,gap:string>>>>)),
+                  (acc, block) -> named_struct(
+                    'at', acc.at + aggregate(block, 0, (n, x) -> n + length(x.gap) + length(x.hit)),
+                    'out', concat(acc.out, array(named_struct('at', acc.at, 'found', block)))),
+                  acc -> acc.out),
+                block -> aggregate(
+                  block.found,
+                  named_struct('at', block.at, 'out', cast(array() as array<{SPAN}>)),
+                  (acc, x) -> named_struct('at', {end}, 'out', concat(acc.out, array(named_struct(
+                    'start', acc.at + length(x.gap), 'end', {end}, 'value', x.hit, 'before', lower(right(x.gap, 24)))))),
+                  acc -> acc.out))))[0]))[0]""")
 
 
 def _digits(span: Column) -> Column:
@@ -183,12 +195,15 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
 
 def redact(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; all other columns and null texts stay."""
-    found = materialize(docs.sparkSession, candidate_spans(docs, text, "_spans"), "pii-candidates")
-    weights = {k: fit_span_classifier(p) for k, p in vote_patterns(found, "_spans").items()}
+    spans = "_spans"
+    while spans in docs.columns:
+        spans += "_"
+    found = materialize(docs.sparkSession, candidate_spans(docs, text, spans), "pii-candidates")
+    weights = {k: fit_span_classifier(p) for k, p in vote_patterns(found, spans).items()}
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     cut = F.expr(f"""
-        aggregate(_spans, named_struct('at', 0, 'out', cast(array() as array<string>)),
+        aggregate({spans}, named_struct('at', 0, 'out', cast(array() as array<string>)),
           (acc, s) -> if(s.start < acc.at, named_struct('at', greatest(acc.at, s.end), 'out', acc.out),
             named_struct('at', s.end, 'out', concat(acc.out, array(substring(`{text}`, acc.at + 1, s.start - acc.at), array({names})[s.kind])))),
           acc -> concat(array_join(acc.out, ''), substring(`{text}`, acc.at + 1)))""")
-    return found.withColumn("_spans", accepted(weights, "_spans", least)).withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text))).select(*docs.columns)
+    return found.withColumn(spans, accepted(weights, spans, least)).withColumn(text, F.when(F.size(spans) > 0, cut).otherwise(F.col(text))).select(*docs.columns)
