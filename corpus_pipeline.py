@@ -18,8 +18,14 @@ from tidelist.session import new_work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those unlike every language that the table's own labels teach."""
-    language = identify_language(fit_language_model(docs))
+    """Drop documents without letters and those unlike every language that the table's own labels teach.
+
+    Without any labels there is nothing to compare with, and all documents stay.
+    """
+    model = fit_language_model(docs)
+    if not model.langs:
+        return docs
+    language = identify_language(model)
     return docs.withColumn("_language", language).where("_language.accepted").drop("_language")
 
 
