@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidelist.operators import common
 from tidelist.operators.common import broadcast_if_small
 
 
@@ -27,6 +28,14 @@ def test_too_many_bytes_is_not_marked(spark):
     assert is_marked(broadcast_if_small(df, max_bytes=20_000))
 
 
+def test_an_unchanged_table_is_measured_once(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    spark.range(10).write.parquet(path)
+    assert is_marked(broadcast_if_small(spark.read.parquet(path)))
+    monkeypatch.setattr(common, "_row_bytes", None)  # measuring again would fail
+    assert is_marked(broadcast_if_small(spark.read.parquet(path)))
+    assert not is_marked(broadcast_if_small(spark.read.parquet(path), max_rows=9))
+
 
 def test_a_table_that_outgrew_its_limit_is_no_longer_broadcast(spark, scratch):
     path = f"{scratch}/table"

@@ -30,6 +30,42 @@ def _row_bytes(df: DataFrame) -> F.Column:
     return total
 
 
+MOST_FILES = 16
+MOST_REMEMBERED = 1000
+_sizes: dict[tuple, tuple[int, int]] = {}
+
+
+def _same_again(df: DataFrame) -> tuple | None:
+    """What identifies the rows of ``df`` for a second look: its plan, and name, length and time of every input file.
+
+    None if it reads many files; looking at each would take longer than measuring again.
+    """
+    files = df._jdf.inputFiles()
+    if not 0 < len(files) <= MOST_FILES:
+        return None
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    key: list = [df.sparkSession.sparkContext.applicationId, df.semanticHash()]
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        key.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(key)
+
+
+def _measured(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and bytes of data in them."""
+    key = _same_again(df)
+    if key is None or key not in _sizes:
+        found = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+        if len(_sizes) >= MOST_REMEMBERED:
+            _sizes.clear()
+        size = found["n"], found["b"] or 0
+        if key is None:
+            return size
+        _sizes[key] = size
+    return _sizes[key]
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
@@ -38,11 +74,11 @@ def broadcast_if_small(
     One aggregation job counts the rows and sums their data size. It combines
     per partition, so no task gathers the rows, and its cost is one scan of a
     reference-sized table. (The optimizer's size estimate is not used: for
-    joins it is an upper bound, not a measurement.) Nothing is remembered: a
-    table that has grown since the last job is measured anew.
+    joins it is an upper bound, not a measurement.) A size is remembered while the
+    input files stay as they are: a table that has grown is measured anew.
     """
-    measured = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-    return F.broadcast(df) if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes else df
+    rows, size = _measured(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def with_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:

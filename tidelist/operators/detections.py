@@ -23,6 +23,9 @@ from tidelist.operators.common import null_safe_join
 
 SEQUENCE_FIELDS = ("DNA_sequence", "target_gene", "pcr_primer_name_forward")
 
+NULL_SHARES = 16
+SHARE = "_share"
+
 SPECIES_KEYS = ("site", "AphiaID", "phylum", "class", "order", "family", "genus", "species")
 
 
@@ -43,9 +46,16 @@ def attach_sequences(detections: DataFrame, sequences: DataFrame) -> DataFrame:
     A left join on the occurrence id alone (site plays no part), null matching
     null. Both sides are large, so this is the one big shuffle join; only the
     id and the three sequence fields of the records are carried.
+
+    All null ids would meet in one task. So detections without an id are dealt
+    into ``NULL_SHARES`` shares, and records without one, which are few, go to each of them.
     """
-    seq = sequences.select("occurrenceID", *SEQUENCE_FIELDS)
-    return null_safe_join(detections, seq, ["occurrenceID"], "left")
+    missing = F.col("occurrenceID").isNull()
+    dealt = F.when(missing, F.pmod(F.xxhash64("site", "organismQuantity"), F.lit(NULL_SHARES)).cast("int"))
+    shares = F.when(missing, F.sequence(F.lit(0), F.lit(NULL_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    det = detections.withColumn(SHARE, F.coalesce(dealt, F.lit(0)))
+    seq = sequences.select("occurrenceID", *SEQUENCE_FIELDS, F.explode(shares).alias(SHARE))
+    return null_safe_join(det, seq, ["occurrenceID", SHARE], "left").drop(SHARE)
 
 
 def species_detections(resolved: DataFrame) -> DataFrame:
