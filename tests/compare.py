@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "detections", "sequence_records", "register_taxa", "database_species",
-    "threat_assessments", "common_names", "site_manifest",
+    "threat_assessments", "common_names", "site_manifest", "lab_variants",
 )
 
 

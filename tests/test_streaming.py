@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck, spark_rows
 from tests.conftest import data_dir
+from tidelist.functions import utc_day
 from tidelist.plans import queries as q
 from tidelist.plans.reference_sql import BUILD_EDNA_SPECIES, LOAD_DETECTIONS
 from tidelist.plans.survey import Survey
@@ -101,7 +102,7 @@ def test_stream_daily_sampling_counts_every_row(spark, odd):
     total_reads = det.where(F.col("eventDate").isNotNull()).agg(F.sum("organismQuantity")).first()[0] or 0
     assert out.agg(F.sum("reads")).first()[0] == total_reads
     per_day = q.load_detections(spark, odd).where(F.col("eventDate").isNotNull()).withColumn(
-        "day", si.sampling_day()
+        "day", utc_day("eventDate")
     ).groupBy("site", "day").agg(F.count_distinct("materialSampleID").alias("samples"))
     assert sorted(spark_rows(out.select("site", "day", "samples"))) == sorted(spark_rows(per_day))
 

@@ -22,9 +22,11 @@ from tidelist.functions.expressions import (
     flag_to_bool,
     group_label,
     parse_integer,
+    plain_name,
     strip_first,
     taxon_id_from_lsid,
     truncate_to_int,
+    utc_day,
 )
 
 __all__ = [
@@ -43,9 +45,11 @@ __all__ = [
     "flag_to_bool",
     "group_label",
     "parse_integer",
+    "plain_name",
     "strip_first",
     "sum_or_null",
     "sum_skip_null",
     "taxon_id_from_lsid",
     "truncate_to_int",
+    "utc_day",
 ]

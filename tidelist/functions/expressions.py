@@ -68,6 +68,16 @@ def group_label(phylum: Column, class_: Column, order: Column) -> Column:
     return expr
 
 
+def plain_name(name: str) -> Column:
+    """A name without differences of case and white space."""
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def utc_day(time: str) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / F.lit(86_400)).cast("int"))
+
+
 def flag_to_bool(flag: Column) -> Column:
     """Register habitat flag (1, 0 or null) as a boolean (true, false or null)."""
     return F.when(flag == 1, F.lit(True)).when(flag == 0, F.lit(False))

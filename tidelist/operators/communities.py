@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelist.functions import plain_name
 from tidelist.operators.common import ranked_running_sums
 from tidelist.operators.stats import per_manifest_site
 
@@ -66,12 +67,8 @@ def accumulation_by_marker(species_rows: DataFrame) -> DataFrame:
 
 def missed_assessments(checklist: DataFrame, assessments: DataFrame) -> DataFrame:
     """Checklist species without a category whose name an assessment spells with other case or white space."""
-
-    def plain(name: str) -> F.Column:
-        return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
-
-    open_rows = checklist.where(F.col("species").isNotNull() & F.col("category").isNull()).select("site", "AphiaID", "species", plain("species").alias("_name"))
-    assessed = assessments.select(F.col("species").alias("assessed_name"), "category", plain("species").alias("_name"))
+    open_rows = checklist.where(F.col("species").isNotNull() & F.col("category").isNull()).select("site", "AphiaID", "species", plain_name("species").alias("_name"))
+    assessed = assessments.select(F.col("species").alias("assessed_name"), "category", plain_name("species").alias("_name"))
     return open_rows.join(assessed, "_name").drop("_name").distinct()
 
 
@@ -83,3 +80,24 @@ def new_delivered_species(delivered: DataFrame, known: DataFrame, database: Data
     found = fresh.groupBy(*keys).agg(F.min("species").alias("species"), F.min("delivered_at").alias("first_delivered_at"), F.count_distinct("materialSampleID").alias("samples"))
     listed = database.select(*keys).distinct().withColumn("_listed", F.lit(True))
     return found.join(listed, keys, "left").withColumn("in_database", F.coalesce("_listed", F.lit(False))).drop("_listed")
+
+
+def rarefied_richness(species_rows: DataFrame, depth: int = 1000) -> DataFrame:
+    """Species of each sample, and how many are expected among ``depth`` of its reads drawn without replacement.
+
+    The chance to miss a species with ``n`` of ``N`` reads is the product of ``(N - n - i) / (N - i)`` over the draws, or of
+    the same with draws and reads exchanged, whichever is shorter.
+    """
+    sample = ["site", "materialSampleID"]
+    known = F.col("materialSampleID").isNotNull() & F.col("AphiaID").isNotNull() & (F.col("organismQuantity") > 0)
+    once = species_rows.where(known).select(*sample, "AphiaID", "occurrenceID", "organismQuantity").distinct()
+    reads = once.groupBy(*sample, "AphiaID").agg(F.sum("organismQuantity").alias("n"))
+    alike = reads.groupBy(*sample, "n").agg(F.count(F.lit(1)).alias("species"))  # species with equal reads share a chance
+    total = F.sum(F.col("n") * F.col("species")).over(Window.partitionBy(*sample))
+    fewer, more = F.least("n", F.lit(depth)), F.greatest("n", F.lit(depth))
+    steps = F.sequence(F.lit(0).cast("bigint"), fewer - 1)
+    missed = F.reduce(steps, F.lit(1.0), lambda p, i: p * F.greatest(F.col("N_") - more - i, F.lit(0)) / (F.col("N_") - i))
+    chance = F.when(F.col("N_") >= depth, 1 - missed)
+    return alike.withColumn("N_", total).withColumn("found", chance).groupBy(*sample).agg(
+        F.first("N_").alias("reads"), F.sum("species").alias("observed"), F.sum(F.col("found") * F.col("species")).alias("expected")
+    )

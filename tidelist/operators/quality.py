@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelist.functions import sum_skip_null, taxon_id_from_lsid
+from tidelist.functions import plain_name, sum_skip_null, taxon_id_from_lsid
 from tidelist.operators.common import broadcast_if_small
 
 
@@ -28,10 +28,10 @@ def manifest_coverage(manifest: DataFrame, detections: DataFrame, database_speci
     )
 
 
-def unresolved_detections(detections: DataFrame, register: DataFrame) -> DataFrame:
+def unresolved_detections(detections: DataFrame, register: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Detections whose taxon id is unparsed, unknown to the register, or lacks an accepted record.
 
-    ``detections`` are raw rows; ``scientificNameID`` is reported as given.
+    ``detections`` are raw rows; ``scientificNameID`` and the columns ``also`` are reported as given.
     """
     reg = register.select("AphiaID", "valid_AphiaID")
     known = broadcast_if_small(
@@ -39,7 +39,7 @@ def unresolved_detections(detections: DataFrame, register: DataFrame) -> DataFra
     )
     targets = broadcast_if_small(reg.select(F.col("AphiaID").alias("_target")))
     det = detections.select(
-        "occurrenceID", "site", "scientificNameID",
+        "occurrenceID", "site", "scientificNameID", *also,
         taxon_id_from_lsid(F.nullif("scientificNameID", F.lit(""))).alias("raw_aphiaid"),
     )
     det = det.join(known.withColumn("_known", F.lit(True)), "raw_aphiaid", "left")
@@ -49,7 +49,7 @@ def unresolved_detections(detections: DataFrame, register: DataFrame) -> DataFra
         .when(F.col("_known").isNull(), "unknown_taxon")
         .when(F.col("_target").isNull(), "no_accepted")
     )
-    return det.select("occurrenceID", "site", "scientificNameID", "raw_aphiaid", reason.alias("reason")).where(
+    return det.select("occurrenceID", "site", "scientificNameID", "raw_aphiaid", reason.alias("reason"), *also).where(
         F.col("reason").isNotNull()
     )
 
@@ -126,3 +126,22 @@ def sequence_length_profile(sequences: DataFrame) -> DataFrame:
             F.count_if(length > 1000).alias("over_1000"),
         )
     )
+
+
+def taxa_by_name(detections: DataFrame, register: DataFrame) -> DataFrame:
+    """Accepted taxa of detections with an unusable taxon number, found by their name.
+
+    ``status`` is ``recovered`` if the register records of that name lead to exactly one accepted record in one step,
+    ``ambiguous`` if to several, ``no_accepted`` if nowhere and ``no_match`` if no record has the name.
+    """
+    lost = unresolved_detections(detections, register, ("scientificName",)).where(F.col("reason").isin("unparsed", "unknown_taxon"))
+    named = lost.select("occurrenceID", "scientificName", plain_name("scientificName").alias("_name")).distinct()
+    accepted = register.select(F.col("AphiaID").alias("_target"), F.col("scientificname").alias("accepted_name"))
+    records = register.select(plain_name("scientificname").alias("_name"), F.col("valid_AphiaID").alias("_target")).where("_name <> ''")
+    led = records.join(accepted, "_target", "left")
+    reached = F.when(F.col("accepted_name").isNotNull(), F.col("_target"))
+    names = led.groupBy("_name").agg(F.count_distinct(reached).alias("_n"), F.min(reached).alias("accepted_aphiaid"), F.min(F.when(reached.isNotNull(), F.struct("_target", "accepted_name"))).alias("_first"))
+    out = named.join(broadcast_if_small(names), "_name", "left")
+    status = F.when(F.col("_n").isNull(), "no_match").when(F.col("_n") == 0, "no_accepted").when(F.col("_n") == 1, "recovered").otherwise("ambiguous")
+    one = F.col("_n") == 1
+    return out.select("occurrenceID", "scientificName", status.alias("status"), F.when(one, F.col("accepted_aphiaid")).alias("accepted_aphiaid"), F.when(one, F.col("_first.accepted_name")).alias("accepted_name"))

@@ -186,3 +186,21 @@ def source_stats(checklist: DataFrame, manifest: DataFrame) -> DataFrame:
     zeros = {c: 0 for c in ("obis", "gbif", "db", "edna", "both")}
     out = per_manifest_site(manifest, per_site, zeros)
     return out.select("site", *[F.col(c).cast("bigint").alias(c) for c in zeros])
+
+
+TREE_RANKS = ("kingdom", "phylum", "class", "order", "family", "genus", "species")
+
+
+def taxonomic_read_tree(resolved: DataFrame) -> DataFrame:
+    """Reads and distinct species of each site and of each taxon at every rank, unknown names included.
+
+    Rows are added up to whole lineages first. The subtotals then come from a rollup of these few rows; it tells a rank that is
+    left out (``level``) from a name that is unknown.
+    """
+    ranks = [f"`{r}`" for r in TREE_RANKS]
+    lineages = resolved.where(F.col("organismQuantity").isNotNull()).groupBy("site", *ranks).agg(F.sum("organismQuantity").alias("reads"))
+    tree = lineages.rollup("site", *ranks).agg(F.sum("reads").alias("reads"), F.count_distinct("species").alias("species_count"), F.grouping_id().alias("_left_out"))
+    levels = F.lit(None).cast("string")
+    for known, level in enumerate(("site", *TREE_RANKS)):
+        levels = F.when(F.col("_left_out") == (1 << (len(TREE_RANKS) - known)) - 1, level).otherwise(levels)
+    return tree.withColumn("level", levels).where(F.col("level").isNotNull()).select("site", "level", *ranks, "reads", "species_count")

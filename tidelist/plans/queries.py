@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelist.functions import group_label
+from tidelist.functions import group_label, sum_skip_null
 from tidelist.operators import analysis as an
 from tidelist.operators import checklist as ck
 from tidelist.operators import communities as co
 from tidelist.operators import detections as dt
+from tidelist.operators import places as pl
 from tidelist.operators import quality as qa
 from tidelist.operators import stats as st
 from tidelist.operators import taxonomy as tx
+from tidelist.operators import variants as va
 from tidelist.operators import reports as rp
 from tidelist.plans.publish import Publication, run_timestamp
 from tidelist.plans.survey import Survey
@@ -285,6 +287,12 @@ def unresolved_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, qa.unresolved_detections(t.detections(), t.register()), "unresolved")
 
 
+def recover_taxa_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted taxa of quarantined detections whose name is known though their taxon number is not."""
+    t = Survey(spark, tables_dir).tables
+    return qa.taxa_by_name(t.detections(), t.register())
+
+
 def taxonomy_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detections renamed by synonym resolution, per original and accepted name."""
     return qa.taxonomy_change_audit(Survey(spark, tables_dir).resolved())
@@ -428,6 +436,57 @@ def missed_threat_assessments(spark: SparkSession, tables_dir: str) -> DataFrame
     return co.missed_assessments(survey.checklist(), survey.assessments)
 
 
+def rarefied_sample_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species of each water sample, and those expected among 1000 of its reads, so that samples of unlike depth compare."""
+    return co.rarefied_richness(_published_species(spark, tables_dir, sequences=False)[1])
+
+
+def taxonomic_read_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads and species at every rank of each published site's lineages, with subtotals."""
+    return st.taxonomic_read_tree(_published(spark, tables_dir)[1])
+
+
+# ---- places and times ----------------------------------------------------------------------
+
+
+def isolated_species_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species records more than 1000 km away from all others of the same species, at any site."""
+    return pl.isolated_records(dt.species_detections(Survey(spark, tables_dir).resolved(sequences=False)))
+
+
+def sampling_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling campaigns of each published site, two weeks apart at least, and the species each one added."""
+    _, res = _published(spark, tables_dir, sequences=False, written=True)
+    return pl.sampling_campaigns(res, dt.species_detections(res))
+
+
+def species_turnover_by_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species that each visit to a sampling place gained and lost since the visit before."""
+    _, res = _published(spark, tables_dir, sequences=False, written=True)
+    return pl.species_turnover(res, dt.species_detections(res))
+
+
+# ---- sequence variants -----------------------------------------------------------------------
+
+
+def group_similar_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The laboratory's sequence variants, grouped under their most abundant one if they differ by at most 3%."""
+    rows = Survey(spark, tables_dir).tables.lab_variants().where("DNA_sequence <> ''")
+    variants = rows.groupBy(F.col("DNA_sequence").alias("sequence")).agg(sum_skip_null(F.col("reads")).alias("reads"))
+    return va.group_similar(variants, percent=3).withColumnRenamed("sequence", "DNA_sequence")
+
+
+def consensus_variant_taxa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest taxon that all detections of a sequence variant agree on."""
+    return va.consensus_taxa(Survey(spark, tables_dir).resolved())
+
+
+def decontaminated_marker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads, species and variants per forward primer at each published site without contaminants and bacteria."""
+    survey, res = _published(spark, tables_dir)
+    return va.marker_stats_without_contaminants(res, survey.tables.lab_variants().where("is_control"))
+
+
 # ---- deliveries ------------------------------------------------------------------------------
 
 

@@ -560,7 +560,67 @@ SELECT DISTINCT c.site, c.AphiaID, c.species, a.scientific_name AS assessed_name
 FROM cl c JOIN threat_assessments a ON {_PLAIN_NAME.format(x="c.species")} = {_PLAIN_NAME.format(x="a.scientific_name")}
 WHERE c.category IS NULL AND a.population IS NULL"""
 
+DECONTAMINATED_MARKER_STATS = f"""WITH {_RESOLVED},
+m AS (SELECT *, coalesce(kingdom = 'Bacteria', FALSE) OR coalesce(DNA_sequence IN (
+        SELECT DNA_sequence FROM lab_variants WHERE is_control AND DNA_sequence <> ''), FALSE) AS gone FROM pub),
+k AS (SELECT site, pcr_primer_name_forward AS p, {_sum_na("organismQuantity")} AS reads, count(DISTINCT species) AS species,
+        {_nd_na("DNA_sequence")} AS asvs FROM m WHERE NOT gone GROUP BY ALL),
+r AS (SELECT site, pcr_primer_name_forward AS p, CAST(coalesce(sum(organismQuantity) FILTER (WHERE gone), 0) AS BIGINT) AS removed_reads
+      FROM m GROUP BY ALL)
+SELECT r.site, r.p AS pcr_primer_name_forward, CASE WHEN k.site IS NULL THEN 0 ELSE k.reads END AS reads,
+  coalesce(k.species, 0) AS species, coalesce(k.asvs, 0) AS asvs, r.removed_reads
+FROM r LEFT JOIN k ON k.site = r.site AND k.p IS NOT DISTINCT FROM r.p"""
+
+RECOVER_TAXA_BY_NAME = f"""WITH q AS (
+  SELECT DISTINCT d.occurrenceID, d.scientificName, {_PLAIN_NAME.format(x="d.scientificName")} AS nm
+  FROM detections d WHERE NOT EXISTS (
+    SELECT 1 FROM register_taxa r WHERE r.AphiaID = {_taxon_id("NULLIF(d.scientificNameID, '')")})
+), hit AS (
+  SELECT DISTINCT {_PLAIN_NAME.format(x="r.scientificname")} AS nm, a.AphiaID AS id, a.scientificname AS name
+  FROM register_taxa r LEFT JOIN register_taxa a ON a.AphiaID = r.valid_AphiaID
+), n AS (SELECT nm, count(id) AS targets, min(id) AS id, min(name) AS name FROM hit WHERE nm <> '' GROUP BY nm)
+SELECT q.occurrenceID, q.scientificName,
+  CASE WHEN n.nm IS NULL THEN 'no_match' WHEN targets = 0 THEN 'no_accepted' WHEN targets = 1 THEN 'recovered' ELSE 'ambiguous' END AS status,
+  CASE WHEN targets = 1 THEN n.id END AS accepted_aphiaid, CASE WHEN targets = 1 THEN n.name END AS accepted_name
+FROM q LEFT JOIN n ON n.nm = q.nm"""
+
+TAXONOMIC_READ_TREE = f"""WITH {_RESOLVED}, r AS (SELECT * FROM pub WHERE organismQuantity IS NOT NULL)
+SELECT site, CASE grouping_id(kingdom, phylum, "class", "order", family, genus, species)
+    WHEN 127 THEN 'site' WHEN 63 THEN 'kingdom' WHEN 31 THEN 'phylum' WHEN 15 THEN 'class' WHEN 7 THEN 'order'
+    WHEN 3 THEN 'family' WHEN 1 THEN 'genus' ELSE 'species' END AS level,
+  kingdom, phylum, "class", "order", family, genus, species,
+  CAST(sum(organismQuantity) AS BIGINT) AS reads, count(DISTINCT sp) AS species_count
+FROM (SELECT *, species AS sp FROM r)
+GROUP BY site, ROLLUP (kingdom, phylum, "class", "order", family, genus, species)"""
+
+SAMPLING_CAMPAIGNS = f"""WITH {_RESOLVED}, {_SPECIES_ROWS.format(src="pub")},
+t AS (SELECT DISTINCT site, eventDate FROM pub WHERE eventDate IS NOT NULL),
+g AS (SELECT *, coalesce(eventDate - lag(eventDate) OVER w > INTERVAL 14 DAY, TRUE) AS fresh FROM t WINDOW w AS (PARTITION BY site ORDER BY eventDate)),
+c AS (SELECT site, eventDate, CAST(count(*) FILTER (WHERE fresh) OVER (PARTITION BY site ORDER BY eventDate) AS INTEGER) AS campaign FROM g),
+s AS (SELECT c.site, campaign, min(eventDate) AS started, max(eventDate) AS ended, count(DISTINCT materialSampleID) AS samples
+      FROM c JOIN pub USING (site, eventDate) GROUP BY ALL),
+a AS (SELECT DISTINCT c.site, campaign, AphiaID FROM c JOIN sp USING (site, eventDate) WHERE AphiaID IS NOT NULL),
+n AS (SELECT site, campaign, count(*) AS species, count(*) FILTER (WHERE campaign = f) AS new_species
+      FROM (SELECT *, min(campaign) OVER (PARTITION BY site, AphiaID) AS f FROM a) GROUP BY ALL)
+SELECT s.site, s.campaign, started, ended, samples, coalesce(species, 0) AS species, coalesce(new_species, 0) AS new_species
+FROM s LEFT JOIN n USING (site, campaign)"""
+
+SPECIES_TURNOVER_BY_VISIT = f"""WITH {_RESOLVED}, p2 AS (SELECT * FROM pub WHERE locationID IS NOT NULL AND eventDate IS NOT NULL),
+v AS (SELECT site, locationID, CAST(eventDate AT TIME ZONE 'UTC' AS DATE) AS day,
+        coalesce(list_distinct(list(TRY_CAST(NULLIF(regexp_extract(scientificNameID, '[0-9]+', 0), '') AS BIGINT)) FILTER (WHERE taxonRank = 'species')), []) AS ids
+      FROM p2 GROUP BY ALL),
+w AS (SELECT *, lag(day) OVER o AS previous_day, lag(ids) OVER o AS before FROM v WINDOW o AS (PARTITION BY site, locationID ORDER BY day))
+SELECT site, locationID, day, previous_day, CAST(len(ids) AS BIGINT) AS species,
+  CASE WHEN previous_day IS NOT NULL THEN CAST(len(list_filter(ids, lambda x: NOT list_contains(before, x))) AS BIGINT) END AS gained,
+  CASE WHEN previous_day IS NOT NULL THEN CAST(len(list_filter(before, lambda x: NOT list_contains(ids, x))) AS BIGINT) END AS lost
+FROM w"""
+
 ORACLE_SQL: dict[str, str] = {
+    "decontaminated_marker_stats": DECONTAMINATED_MARKER_STATS,
+    "recover_taxa_by_name": RECOVER_TAXA_BY_NAME,
+    "taxonomic_read_tree": TAXONOMIC_READ_TREE,
+    "sampling_campaigns": SAMPLING_CAMPAIGNS,
+    "species_turnover_by_visit": SPECIES_TURNOVER_BY_VISIT,
     "edna_survey_completeness": EDNA_SURVEY_COMPLETENESS,
     "site_species_similarity": SITE_SPECIES_SIMILARITY,
     "species_accumulation_by_marker": SPECIES_ACCUMULATION_BY_MARKER,

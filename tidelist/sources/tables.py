@@ -56,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
         [T.StructField(n, S) for n in ["taxonID", "language", "vernacularName"]]
     ),
     "site_manifest": T.StructType([T.StructField("site", S)]),
+    "lab_variants": T.StructType(
+        [T.StructField(n, t) for n, t in [("libraryID", S), ("site", S), ("is_control", B), ("DNA_sequence", S), ("reads", L)]]
+    ),
 }
 
 ROW_SEQ = "row_seq"
@@ -158,3 +161,6 @@ class SurveyTables:
 
     def site_manifest(self) -> DataFrame:
         return self._get("site_manifest")
+
+    def lab_variants(self) -> DataFrame:
+        return self._get("lab_variants")

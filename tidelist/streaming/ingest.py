@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelist.functions import HABITAT_FLAGS, count_distinct_with_null, sum_or_null
+from tidelist.functions import HABITAT_FLAGS, count_distinct_with_null, utc_day
 from tidelist.operators import detections as dt
 from tidelist.operators import taxonomy as tx
 from tidelist.operators.common import broadcast_if_small
@@ -197,11 +197,6 @@ def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
 # ---- daily sampling ----------------------------------------------------------------------
 
 
-def sampling_day() -> F.Column:
-    """UTC calendar date of ``eventDate``, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds("eventDate") / F.lit(86400)).cast("int"))
-
-
 def _daily_sums(spark: SparkSession, out: str) -> RunningSums:
     return RunningSums(spark, out, [SITE_FIELD, T.StructField("day", T.DateType()), T.StructField("materialSampleID", T.StringType())])
 
@@ -210,7 +205,7 @@ def daily_sampling_stream(spark: SparkSession, source: str, out: str, checkpoint
     """Keep rows and reads per site, UTC day and sample, late rows included."""
     rows = dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)).where(F.col("eventDate").isNotNull())
     sums = _daily_sums(spark, out)
-    for_each_batch(rows, lambda batch, number: sums.add(number, batch.groupBy("site", sampling_day().alias("day"), "materialSampleID").agg(*known_sums())), checkpoint)
+    for_each_batch(rows, lambda batch, number: sums.add(number, batch.groupBy("site", utc_day("eventDate").alias("day"), "materialSampleID").agg(*known_sums())), checkpoint)
 
 
 def read_daily_sampling(spark: SparkSession, out: str) -> DataFrame:
