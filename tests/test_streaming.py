@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -190,3 +191,46 @@ def test_the_published_table_follows_each_batch(spark, daily):
     for number in (1, 2):
         daily.add(number, part(spark, "a", 1), result)
         assert [tuple(r) for r in daily.read_result(schema).collect()] == [("a", 5 + number)]
+
+
+def plain_overdue(files: list[tuple]) -> dict[str, tuple]:
+    by_path = {path: at for path, at, _ in files}
+    last, month, out = max(by_path.values()), dt.timedelta(days=30), {}
+    for path, at, content in files:
+        if path.endswith("_Occurrence.tsv"):
+            came = by_path.get(path[: -len("_Occurrence.tsv")] + "_DNADerivedData.tsv")
+            if at + month < last and (came is None or came > at + month):
+                rows = [x for x in content.replace("\r\n", "\n").split("\n") if x]
+                out[path] = (path.split("/")[-1][: -len("_Occurrence.tsv")], at, at + month, came, max(0, len(rows) - 1))
+    return out
+
+
+def overdue(df) -> dict[str, tuple]:
+    return {r["path"]: (r["site"], r["delivered_at"], r["due_at"], r["arrived_at"], r["detections"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overdue_files_equal_a_plain_check(spark, folder):
+    files = spark.read.parquet(f"{data_dir(folder)}/survey_files.parquet").select("path", "delivered_at", "content").collect()
+    want = plain_overdue([tuple(f) for f in files])
+    assert want and overdue(jobs.stream_overdue_sequence_files(spark, data_dir(folder))) == want
+
+
+def test_overdue_files_in_any_order_with_stops(spark, scratch):
+    """Made-up deliveries one by one: early, just in time, late and missing sequence files, files of other kinds."""
+    day = lambda n, s=0: dt.datetime(2024, 1, 1) + dt.timedelta(days=n, seconds=s)
+    head = "occurrenceID\tscientificName\n"
+    files = [
+        ("d/late_Occurrence.tsv", day(0), head + "a\tb\n"), ("d/late_DNADerivedData.tsv", day(31), head), ("d/early_DNADerivedData.tsv", day(1), head), ("d/early_Occurrence.tsv", day(2), head),
+        ("d/edge_Occurrence.tsv", day(3), head), ("d/edge_DNADerivedData.tsv", day(33), head), ("d/never_Occurrence.tsv", day(4), ""), ("d/notes.txt", day(34, 1), "x"), ("d/new_Occurrence.tsv", day(30), head),
+    ]
+    schema = "path string, delivered_at timestamp, content string"
+    watched, out, checkpoint = (os.path.join(scratch, x) for x in ("watched", "out", "checkpoint"))
+    seen = []
+    for at in (7, 0, 8, 4, 1, 6, 3, 2, 5):
+        seen.append(files[at])
+        spark.createDataFrame([files[at]], schema).coalesce(1).write.mode("append").parquet(watched)
+        for _ in range(2 if at == 8 else 1):
+            si.overdue_files_stream(si.table_stream(spark, watched, spark.read.parquet(watched).schema), out, checkpoint)
+        assert overdue(si.read_overdue_files(spark, out)) == plain_overdue(seen)
+    assert set(plain_overdue(seen)) == {"d/late_Occurrence.tsv", "d/never_Occurrence.tsv"}

@@ -61,10 +61,15 @@ def _rarest(variants: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
     return chosen.select("place", F.explode(F.slice("all", F.lit(1), enough)).alias("p")).select("place", "p.piece", "p.n").where("n > 0")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly: few bytes here mean much work, which Spark cannot see when it merges small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place")
+
+
 def similar_pairs(variants: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """Every variant with each similar one of ``leaders`` that comes before it: ``place``, ``leader``, ``distance``."""
     holders = _holders(leaders, percent)
-    near = _rarest(variants, holders, percent).join(holders, "piece").where("leader < place").select("place", "leader").distinct()
+    near = _spread(_rarest(variants, holders, percent).join(holders, "piece").where("leader < place").select("place", "leader").distinct())
     one, two = variants.select("place", "sequence"), leaders.select(F.col("place").alias("leader"), F.col("sequence").alias("_other"))
     allowed = _edits(F.greatest(F.length("sequence"), F.length("_other")), percent)
     met = near.join(one, "place").join(two, "leader").withColumn("_allowed", allowed)
@@ -103,7 +108,7 @@ def group_similar(variants: DataFrame, percent: int = 3, block: int = BLOCK, mos
     spark = variants.sparkSession
     keyed = variants.select(F.lit(0).alias("_all"), "sequence", "reads", (-F.col("reads")).alias("_order"), F.lit(0).alias("_none"))
     ranked = ranked_running_sums(keyed, "_all", ["_order", "sequence"], "_none", "place", "_sum")
-    rest = every = materialize(spark, ranked.select("place", "sequence", "reads"), "ranked-variants")
+    rest = every = materialize(spark, _spread(ranked.select("place", "sequence", "reads")), "ranked-variants")
     last = every.count()
     joined, start, size = [], 1, block
     while start <= last:

@@ -23,11 +23,12 @@ from tidelist.operators import stats as st
 from tidelist.operators import taxonomy as tx
 from tidelist.operators import variants as va
 from tidelist.operators import reports as rp
-from tidelist.plans.publish import Publication, run_timestamp
+from tidelist.plans.publish import Publication, publish, run_timestamp
 from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
 from tidelist.session import new_work_dir
 from tidelist.sources import deliveries as dl
+from tidelist.sources.published import read_published
 from tidelist.sources.sinks import write_checklist_csv
 from tidelist.sources.tables import ROW_SEQ, SCHEMAS
 
@@ -546,3 +547,10 @@ def publish_edna_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     pub = Publication(Survey(spark, tables_dir), run_timestamp())
     pub.write_edna_reports(new_work_dir(spark, "lists-json"))
     return rp.with_sample_counts(pub.edna_heads(), pub.samples)
+
+
+def publish_site_reports_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reports and lists of every published site, written and read back: one row per entry of the files."""
+    out = new_work_dir(spark, "published")
+    publish(spark, tables_dir, out)
+    return read_published(spark, out)

@@ -55,11 +55,15 @@ def with_file_kind(files: DataFrame) -> DataFrame:
     return files.withColumn("kind", kind).where(F.col("kind").isNotNull()).withColumn("site", site)
 
 
+def tsv_lines(content: str = "content") -> Column:
+    """The lines of a TSV file, its header first; empty lines are left out."""
+    return F.filter(F.transform(F.split(content, "\n"), lambda x: F.regexp_replace(x, "\r$", "")), lambda x: x != "")
+
+
 def tsv_rows(files: DataFrame, kind: str) -> DataFrame:
     """One row per line after the header of every TSV file of ``kind``, with all columns of ``files`` but ``content``."""
     kept = [c for c in files.columns if c != "content"]
-    lines = F.filter(F.transform(F.split("content", "\n"), lambda x: F.regexp_replace(x, "\r$", "")), lambda x: x != "")
-    cut = files.where(F.col("kind") == kind).select(*kept, lines.alias("_lines"))
+    cut = files.where(F.col("kind") == kind).select(*kept, tsv_lines().alias("_lines"))
     rows = cut.select(*kept, F.split(F.get("_lines", F.lit(0)), "\t").alias("_header"), F.explode(F.slice("_lines", 2, 1 << 30)).alias("_line"))
     rows = rows.withColumn("_values", F.split("_line", "\t"))
     out = []

@@ -275,3 +275,45 @@ def read_delivered_markers(spark: SparkSession, out: str) -> DataFrame:
     """Reads and distinct variants per site and forward primer; detections without a sequence record so far have a null primer."""
     variants = _delivered(spark, out)[1].read().groupBy(*[f.name for f in MARKER_KEYS]).agg(*[F.sum(c).alias(c) for c in ("sum_q", "n_q", "n")])
     return variants.where("n > 0").groupBy("site", "pcr_primer_name_forward").agg(total_or_null().alias("reads"), count_distinct_with_null(F.col("DNA_sequence")).alias("asvs"))
+
+
+# ---- overdue sequence files --------------------------------------------------------------------
+
+FILE_STATE = [T.StructField("path", T.StringType()), T.StructField("site", T.StringType()), T.StructField("delivered_at", T.TimestampType()), T.StructField("detections", T.LongType())]
+OVERDUE_FIELDS = [*FILE_STATE[:3], T.StructField("due_at", T.TimestampType()), T.StructField("arrived_at", T.TimestampType()), FILE_STATE[3]]
+DAY_MICROS = 86_400_000_000
+
+
+def overdue_files(files: DataFrame, days: int = 30) -> DataFrame:
+    """Detection files whose sequence file had not come ``days`` days later, among all files delivered so far.
+
+    The latest delivery is the clock: a file is overdue once anything is delivered after its due time. ``arrived_at`` tells when
+    the sequence file came after all. ``files`` has one row per file, with ``detections`` for detection files only.
+    """
+    now = files.agg(F.max(F.unix_micros("delivered_at"))).first()[0]
+    due = F.timestamp_micros(F.unix_micros("delivered_at") + F.lit(days * DAY_MICROS))
+    wanted = F.regexp_replace("path", r"_Occurrence\.tsv$", "_DNADerivedData.tsv")
+    waiting = files.where(F.col("detections").isNotNull()).withColumns({"due_at": due, "_wanted": wanted}).where(F.unix_micros("due_at") < F.lit(now))
+    arrived = files.select(F.col("path").alias("_wanted"), F.col("delivered_at").alias("arrived_at"))
+    late = waiting.join(arrived, "_wanted", "left").where(F.col("arrived_at").isNull() | (F.col("arrived_at") > F.col("due_at")))
+    return late.select(*[f.name for f in OVERDUE_FIELDS])
+
+
+def overdue_files_stream(files: DataFrame, out: str, checkpoint: str, days: int = 30) -> None:
+    """Follow a stream of delivered files (``path``, ``delivered_at``, ``content``) and publish the overdue ones after each batch.
+
+    One small row per file is kept, so files may arrive in any order and none is ever too late to count.
+    """
+    known = RunningSums(files.sparkSession, out, FILE_STATE, summed=False)
+
+    def add(batch: DataFrame, number: int) -> None:
+        kinds = dl.with_file_kind(batch.select("path")).where(F.col("kind") == "occurrence").select("path", "site")
+        counted = batch.select("path", "delivered_at", F.greatest(F.size(dl.tsv_lines()) - 1, F.lit(0)).cast("bigint").alias("_rows")).join(kinds.withColumn("_kind", F.lit(True)), "path", "left")
+        known.add(number, counted.select("path", "site", "delivered_at", F.when(F.col("_kind"), F.col("_rows")).alias("detections")), result=lambda rows: overdue_files(rows, days))
+
+    for_each_batch(files, add, checkpoint)
+
+
+def read_overdue_files(spark: SparkSession, out: str) -> DataFrame:
+    """The overdue files as of the last finished batch."""
+    return RunningSums(spark, out, FILE_STATE, summed=False).read_result(T.StructType(OVERDUE_FIELDS))

@@ -57,3 +57,11 @@ def stream_delivered_marker_totals(spark: SparkSession, tables_dir: str) -> Data
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
     si.delivered_markers_stream(si.table_stream(spark, table_path(tables_dir, "survey_files"), schema), f"{work}/result", f"{work}/checkpoint")
     return si.read_delivered_markers(spark, f"{work}/result")
+
+
+def stream_overdue_sequence_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered detection files whose sequence file did not come within 30 days, from a stream of delivered files."""
+    work = new_work_dir(spark, "stream-overdue-files")
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("delivered_at", T.TimestampType()), T.StructField("content", T.StringType())])
+    si.overdue_files_stream(si.table_stream(spark, table_path(tables_dir, "survey_files"), schema), f"{work}/result", f"{work}/checkpoint")
+    return si.read_overdue_files(spark, f"{work}/result")
