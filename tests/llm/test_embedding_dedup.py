@@ -32,8 +32,10 @@ def test_links_equal_all_cosines(threshold):
     assert (linked(x[:700], x[700:], threshold) == (x[:700] @ x[700:].T >= threshold)).all()
 
 
-def test_groups_over_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("together", [1, 3, 9])
+def test_groups_over_many_blocks(spark, monkeypatch, together):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 60)
+    monkeypatch.setattr(embedding_dedup, "blocks_in_a_team", lambda *_: together)
     x = made_vectors(400, 12, 3).astype(np.float32)
     odd = [(900, None), (901, [0.0] * 12), (902, [1.0, None]), (903, [float("nan")] * 12), (904, [float("inf")] * 12), (905, []), (906, [1.0, 2.0]), (907, [1e30, 2e30])]
     rows = [(i * 2, v.tolist(), 1) for i, v in enumerate(x)] + [(i, v, 2) for i, v in odd]

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tidelist.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
+from tidelist.llm.token_files import EliasFano, TokenFile, arrow_uri, read_token_files, write_token_files
 from tidelist.llm.tokens import default_tokenizer, token_encoder
 
 
@@ -50,6 +50,19 @@ def test_files_give_back_every_document_in_order(spark, scratch):
     assert TokenFile(first["file"]).width == 2
 
 
+@pytest.mark.parametrize(
+    ("folder", "uri"),
+    [("/a/b", "file:///a/b"), ("file:/a/b", "file:///a/b"), ("file:///a/b", "file:///a/b"), ("s3a://bucket/a b", "s3://bucket/a b"), ("hdfs://host:1/a", "hdfs://host:1/a")],
+)
+def test_folders_as_arrow_names_them(folder, uri):
+    assert arrow_uri(folder) == uri
+
+
+def test_unknown_stores_are_refused_before_any_work():
+    with pytest.raises(ValueError, match="swift"):
+        write_token_files(None, "swift://container/a")
+
+
 def test_empty_table(spark, scratch):
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), f"{scratch}/files")
     assert read_token_files(spark, f"{scratch}/files").count() == 0

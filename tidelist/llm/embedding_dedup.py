@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine, from int8 tile products with exact error bounds.
 
-Vectors are dealt into blocks of bounded size, and every two blocks meet in one tile. In a tile, each unit vector is
+Vectors are dealt into blocks of bounded size, and every two blocks meet in one tile. Neighbouring blocks form a team, and one
+task does all tiles of two teams; so a vector is sent once for each team, not for each block. In a tile, each unit vector is
 rounded to int8 codes and one scale, and the length of what rounding took away is kept. The product of two
 codes then differs from the true cosine by at most a known amount. Most pairs are thus surely below the threshold, or surely
 above; only the others are computed again in double precision.
@@ -14,7 +15,8 @@ kept. Vectors of other length do not link. Rows that share a key count as one ve
 
 from __future__ import annotations
 
-from math import ceil
+from itertools import combinations_with_replacement
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from tidelist.llm.components import connected_components
 from tidelist.plans.tables_io import materialize
 
 BLOCK = 4096
+TEAM_BYTES = 64 << 20  # what a task holds of one team
 ROWS_AT_ONCE = 512
 EXACT_SUM = 1 << 24
 ROUNDING = 1e-6
@@ -76,23 +79,34 @@ def least_reached(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> t
 
 def _tile(threshold: float):
     def links(table: pa.Table) -> pa.Table:
-        keys, blocks = table.column("key").to_numpy(), table.column("block").to_numpy()
+        keys, blocks, teams = (table.column(c).to_numpy() for c in ("key", "block", "team"))
         unit = np.frombuffer(b"".join(table.column("unit").to_pylist()), "<f8").reshape(len(keys), -1)
-        first = blocks == blocks.min()
-        second = first if first.all() else ~first
-        found = linked(unit[first], unit[second], threshold)
-        same = second is first
-        if same:
-            np.fill_diagonal(found, False)
-        up, down = least_reached(found, keys[first], keys[second])
-        sides = [(keys[first], found.sum(1), up)] + ([] if same else [(keys[second], found.sum(0), down)])
-        key, n, least = (np.concatenate(x) for x in zip(*sides))
-        some = n > 0
-        return pa.table({"key": key[some], "n": n[some].astype(np.int64), "least": least[some]})
+        rows = {b: np.flatnonzero(blocks == b) for b in np.unique(blocks)}
+        team = {b: teams[r[0]] for b, r in rows.items()}
+        alone = table.column("a")[0].as_py() == table.column("b")[0].as_py()
+        sides = [(np.empty(0, np.int64),) * 3]
+        for first, second in combinations_with_replacement(rows, 2):
+            if not alone and team[first] == team[second]:
+                continue  # done by the task that holds this team alone
+            a, b = rows[first], rows[second]
+            found = linked(unit[a], unit[b], threshold)
+            if first == second:
+                np.fill_diagonal(found, False)
+            up, down = least_reached(found, keys[a], keys[b])
+            for at, n, least in [(a, found.sum(1), up)] + ([] if first == second else [(b, found.sum(0), down)]):
+                sides.append((keys[at[n > 0]], n[n > 0], least[n > 0]))
+        key, n, least = (np.concatenate(x).astype(np.int64) for x in zip(*sides))
+        return pa.table({"key": key, "n": n, "least": least})
 
     return links
 
 
+def blocks_in_a_team(blocks: int, dims: int, cores: int) -> int:
+    """As many as a task can hold, but few enough that all cores have tasks."""
+    enough_teams = ceil(sqrt(4 * cores))
+    return max(1, min(TEAM_BYTES // (BLOCK * dims * 8), ceil(blocks / enough_teams)))
+
+
 def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """Per row: ``key``, ``n_links`` (other vectors with a cosine of ``threshold`` or more), ``component_id`` (the least key
     reachable through links, itself included) and ``kept`` (whether that is its own). Keys are whole numbers."""
@@ -111,10 +125,13 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
         return pa.array(out, pa.binary())
 
     units = materialize(spark, table.where(sound).select(F.col(key).cast("bigint").alias("key"), F.size(vector).alias("dims"), unit(vector).alias("unit"), F.rand(11).alias("deal")), "unit-vectors")
-    blocks = max(1, ceil(units.count() / BLOCK))
+    size = units.agg(F.count(F.lit(1)).alias("n"), F.max("dims").alias("dims")).first()
+    blocks = max(1, ceil(size["n"] / BLOCK))
+    together = blocks_in_a_team(blocks, size["dims"] or 1, spark.sparkContext.defaultParallelism)
     dealt = units.select("key", "dims", "unit", F.least(F.floor(F.col("deal") * blocks), F.lit(blocks - 1)).cast("int").alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    met = dealt.withColumn("other", other).select("key", "unit", "block", "dims", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+    dealt = dealt.withColumn("team", F.floor(F.col("block") / together).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.lit((blocks - 1) // together)))
+    met = dealt.withColumn("other", other).select("key", "unit", "block", "team", "dims", F.least("team", "other").alias("a"), F.greatest("team", "other").alias("b"))
     tiles = materialize(spark, met.groupBy("dims", "a", "b").applyInArrow(_tile(threshold), "key bigint, n bigint, least bigint"), "tile-links")
     counts = tiles.groupBy("key").agg(F.sum("n").alias("n"))
     groups = connected_components(tiles, "key", "least").withColumnRenamed("node", "key")

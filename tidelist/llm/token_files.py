@@ -147,9 +147,20 @@ def _writer(folder: str, tokenizer: str, end_id: int):
     return write
 
 
-def _uri(folder: str) -> str:
-    """``folder`` as Arrow wants it: Hadoop also writes ``file:/a`` and plain paths."""
-    return folder if "://" in folder else "file://" + folder.removeprefix("file:")
+SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def arrow_uri(folder: str) -> str:
+    """``folder`` as Arrow names it. Hadoop has other names for some stores, and also writes ``file:/a`` and plain paths.
+
+    Raises ValueError for a store that Arrow cannot write to.
+    """
+    if "://" not in folder:
+        return "file://" + folder.removeprefix("file:")
+    scheme, path = folder.split("://", 1)
+    if scheme not in SCHEMES:
+        raise ValueError(f"token files cannot be written to {scheme}:// folders, only to {', '.join(SCHEMES)}")
+    return f"{SCHEMES[scheme]}://{path}"
 
 
 def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", tokenizer: str | None = None, end_id: int = 0) -> None:
@@ -157,12 +168,12 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", text: s
 
     ``folder`` is new: it gets ``tokens`` (the files) and ``manifest`` (a table that names them in order).
     """
-    folder = _uri(folder)
-    store, path = fs.FileSystem.from_uri(f"{folder}/tokens")
+    files = f"{arrow_uri(folder)}/tokens"
+    store, path = fs.FileSystem.from_uri(files)
     store.create_dir(path, recursive=True)
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange(F.col("key"), F.xxhash64("text")).sortWithinPartitions("key")
-    ordered.mapInArrow(_writer(f"{folder}/tokens", tokenizer or default_tokenizer(), end_id), MANIFEST).write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(_writer(files, tokenizer or default_tokenizer(), end_id), MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
