@@ -16,21 +16,27 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 PART = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+""")
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7EÀ-ɏ]")
+MARKS = tuple(".,;:!?")
+SPACE = "\u0120"  # how the vocabulary writes a space
 GAPS = ("  ", " \n", " \t", " \r")
 
 
 class Memory(dict):
-    """Remembers what ``find`` gives for a text; starts afresh when full, so its size is bounded."""
+    """Remembers what ``find`` gives for a text. When full, it keeps what is asked for again and forgets the rest."""
 
     def __init__(self, find: Callable[[str], bytes]):
         self.find = find
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.find(text)
+        found = self.earlier.get(text)
+        if found is None:
+            found = self.find(text)
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
         self[text] = found
         return found
@@ -52,10 +58,13 @@ class TokenEncoder:
 
     def _part(self, part: str) -> bytes:
         """Ids of one match of the split pattern."""
-        return b"".join([self.packed[t.id] for t in self.tokenize(part.encode().decode("latin-1").translate(self.shown))])
+        shown = part.replace(" ", SPACE) if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.shown)
+        return b"".join([self.packed[t.id] for t in self.tokenize(shown)])
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word and the space before it."""
+        """Ids of a word and the space before it. Most words that are not letters alone end with one mark."""
+        if word[-1:] in MARKS and word[:-1].isalpha():
+            return self.word(word[:-1]) + self.part(word[-1])
         first, *rest = (" " + word,) if word.isalpha() else PART.findall(" " + word)
         if rest:
             return self.word(first[1:]) + b"".join(map(self.part, rest))
