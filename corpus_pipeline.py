@@ -58,11 +58,21 @@ STAGES = [
 ]
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        path = new_work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply all stages to the ``documents`` table.
+
+    Python workers live on from stage to stage and keep the memory that their largest batch took, so batches are small here.
+    """
+    docs, usual = spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        for name, stage in STAGES:
+            path = new_work_dir(spark, name.replace(" ", "-"))
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
     return docs
