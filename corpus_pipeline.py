@@ -16,12 +16,24 @@ from tidelist.llm.pii import redact
 from tidelist.llm.simhash_dedup import drop_near_duplicates
 from tidelist.session import new_work_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of 1000 from now on.
+
+    Spark reads this setting when a result is written, so it stays after the stage that makes it; ``run`` sets it back at its
+    end. Workers and executors keep the memory that their largest batch took from stage to stage.
+    """
+    spark.conf.set(BATCH_ROWS, "1000")
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the table's own labels teach.
 
     Without any labels there is nothing to compare with, and all documents stay.
     """
+    use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.langs:
         return docs
@@ -31,6 +43,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: three-word shingles, three differing bits at most."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle=3, max_bits=3)
 
 
@@ -46,6 +59,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 1024."""
+    use_small_batches(spark)
     return pack_documents(docs)
 
 
@@ -58,16 +72,9 @@ STAGES = [
 ]
 
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table.
-
-    Python workers live on from stage to stage and keep the memory that their largest batch took, so batches are small here.
-    """
+    """Apply all stages to the ``documents`` table."""
     docs, usual = spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, "1000")
     try:
         for name, stage in STAGES:
             path = new_work_dir(spark, name.replace(" ", "-"))
