@@ -29,7 +29,7 @@ from tidelist.llm.tokens import default_tokenizer, token_encoder
 from tidelist.session import new_work_dir
 
 MERGED_AT_ONCE = 16
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 WIDTH = 4
 
 

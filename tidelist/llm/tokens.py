@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 349_000
 PART = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+""")
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7EÀ-ɏ]")
 GAPS = ("  ", " \n", " \t", " \r")
