@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidelist.llm.components import connected_components
 from tidelist.llm.simhash_dedup import drop_near_duplicates, fingerprint_links, near_duplicate_groups, segment_keys, simhash
@@ -79,3 +80,8 @@ def test_a_row_without_a_key_connects_its_neighbours(spark):
     a, b, c = next((i, j, k) for i in range(61) for j in range(i, 61) for k in range(j, 61) if near(i, j) and near(j, k) and (prints[i] ^ prints[k]).bit_count() > 3)
     docs = spark.createDataFrame([(9, steps[a]), (None, steps[b]), (4, steps[c])], "doc_id int, text string")
     assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()} == {9: 4, None: 4, 4: 4}
+
+
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.range(200).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
+    assert "BroadcastHashJoin" not in fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()

@@ -139,7 +139,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = prints.mapInArrow(_with_keys(False), "fp bigint, node bigint, key bigint").select(F.col("fp").alias("fa"), F.col("node").alias("a"), "key")
     right = prints.mapInArrow(_with_keys(True), "fp bigint, node bigint, key bigint").select(F.col("fp").alias("fb"), F.col("node").alias("b"), F.col("key").alias("near"))
     differ = "(fa ^ fb)"
-    return left.join(right, (F.col("key") == F.col("near")) & F.expr(f"fa < fb AND bit_count({differ}) <= {max_bits}") & (_first_tag(differ) == F.expr("shiftright(key, 28)"))).select("a", "b")
+    # Each fingerprint gives dozens of rows here, which Spark's estimate of their size leaves out: it would broadcast them all.
+    return left.join(right.hint("merge"), (F.col("key") == F.col("near")) & F.expr(f"fa < fb AND bit_count({differ}) <= {max_bits}") & (_first_tag(differ) == F.expr("shiftright(key, 28)"))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
