@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidelist.operators.variants import RANKS, _holders, _rarest, group_similar
+from tidelist.operators.variants import RANKS, _holders, _rarest, group_similar, similar_pairs
 from tidelist.plans import queries as q
 
 
@@ -71,6 +71,11 @@ def test_a_piece_that_all_variants_share_is_not_looked_up(spark):
     assert _rarest(variants, holders, 3).agg(F.max("n")).first()[0] == 1
 
 
+def test_pieces_are_never_broadcast(spark):
+    variants = spark.range(50).select(F.col("id").alias("place"), F.repeat(F.lit("ACGTTGCA"), F.col("id").cast("int")).alias("sequence"))
+    assert "BroadcastHashJoin [piece" not in similar_pairs(variants, variants, 3)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_laboratory_variants(spark):
     rows = spark.read.parquet(f"{data_dir('odd')}/lab_variants.parquet").where("DNA_sequence <> ''").groupBy("DNA_sequence").agg(F.coalesce(F.sum("reads"), F.lit(0)))
     got = q.group_similar_variants(spark, data_dir("odd")).collect()

@@ -51,11 +51,12 @@ def _holders(leaders: DataFrame, percent: int) -> DataFrame:
 def _rarest(variants: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
     """``place``, ``piece`` and ``n`` (variants in ``holders`` with that piece): for each variant, as many pieces as must hold a match.
 
-    The longest similar partner is a little longer than the variant itself, which may allow one edit more.
+    The longest similar partner is a little longer than the variant itself, which may allow one edit more. Tables of pieces are
+    never broadcast: a variant has hundreds, which Spark's estimate of their size leaves out.
     """
     known = holders.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     size = _piece_size(percent)
-    counted = _pieces(variants, size, size).select("place", "letters", F.explode("pieces").alias("piece")).join(known, "piece", "left")
+    counted = _pieces(variants, size, size).select("place", "letters", F.explode("pieces").alias("piece")).join(known.hint("merge"), "piece", "left")
     chosen = counted.groupBy("place", "letters").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece"))).alias("all"))
     enough = F.floor(F.col("letters") * percent / (100 - percent)).cast("int") + 1
     return chosen.select("place", F.explode(F.slice("all", F.lit(1), enough)).alias("p")).select("place", "p.piece", "p.n").where("n > 0")
@@ -69,7 +70,7 @@ def _spread(rows: DataFrame) -> DataFrame:
 def similar_pairs(variants: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """Every variant with each similar one of ``leaders`` that comes before it: ``place``, ``leader``, ``distance``."""
     holders = _holders(leaders, percent)
-    near = _spread(_rarest(variants, holders, percent).join(holders, "piece").where("leader < place").select("place", "leader").distinct())
+    near = _spread(_rarest(variants, holders, percent).join(holders.hint("merge"), "piece").where("leader < place").select("place", "leader").distinct())
     one, two = variants.select("place", "sequence"), leaders.select(F.col("place").alias("leader"), F.col("sequence").alias("_other"))
     allowed = _edits(F.greatest(F.length("sequence"), F.length("_other")), percent)
     met = near.join(one, "place").join(two, "leader").withColumn("_allowed", allowed)
