@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tidelist.operators.detections import attach_sequences
+from tidelist.operators.detections import attach_sequences, variant_digests
 
 
 def test_many_missing_ids_give_the_same_rows_in_many_tasks(spark):
@@ -26,3 +26,10 @@ def test_many_missing_ids_give_the_same_rows_in_many_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_digests_tell_variants_apart_as_their_letters_do(spark):
+    rows = [("ACGT",), ("ACGT",), ("acgt",), ("ACGTA",), ("ACGT ",), (None,), (None,)]
+    got = [r[0] for r in variant_digests(spark.createDataFrame(rows, "DNA_sequence string").coalesce(1)).collect()]
+    assert [got.index(x) for x in got] == [rows.index(r) for r in rows]
+    assert got[-1] is None and {len(x) for x in got[:-2]} == {16}

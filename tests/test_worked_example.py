@@ -11,7 +11,8 @@ import pytest
 
 from tests.worked_example import write_tables
 from tidelist.plans import queries as q
-from tidelist.plans.publish import publish
+from tidelist.plans.publish import Publication, publish
+from tidelist.plans.survey import Survey
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,9 @@ def test_repeated_register_number_fails_and_writes_nothing(spark, scratch):
         q.load_register_snapshot(spark, folder).collect()
     with pytest.raises(Exception, match="occurs more than once"):
         q.resolve_detection_taxonomy(spark, folder).collect()
+
+
+def test_published_detections_are_written_as_joined_without_letters_of_sequences(spark, tables):
+    resolved = Publication(Survey(spark, tables), "now").resolved
+    assert dict(resolved.dtypes)["DNA_sequence"] == "binary" and "occurrenceID" not in resolved.columns
+    assert not any("site=" in f for f in resolved.inputFiles())

@@ -40,6 +40,14 @@ def clean_sequences(sequences: DataFrame) -> DataFrame:
     return blank_to_null(sequences)
 
 
+def variant_digests(sequences: DataFrame) -> DataFrame:
+    """Sequence records with a digest of 16 bytes in place of each ``DNA_sequence``, nulls kept.
+
+    That is enough to count variants, and every shuffle carries a fraction of the letters.
+    """
+    return sequences.withColumn("DNA_sequence", F.unhex(F.substring(F.sha2("DNA_sequence", 256), 1, 32)))
+
+
 def attach_sequences(detections: DataFrame, sequences: DataFrame) -> DataFrame:
     """Pair each detection with every sequence record of the same ``occurrenceID``.
 

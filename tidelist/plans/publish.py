@@ -21,6 +21,8 @@ from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
 from tidelist.sources.sinks import write_checklist_csv, write_reports_json
 
+UNPUBLISHED = ("occurrenceID", "verbatimScientificName", "eventDate", "raw_aphiaid", "resolved_aphiaid")
+
 
 def run_timestamp() -> str:
     """The current UTC time as ``yyyy-mm-ddThh:mm:ss``, one value per run."""
@@ -40,12 +42,16 @@ class Publication:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        res = self.survey.resolved(published_only=True, keep_order=True)
-        return materialize(self.spark, res, "resolved-published", partition_by="site")
+        """Resolved detections with the columns that statistics read, written as the sequence join leaves them.
+
+        Every reader takes all sites, so sorting the rows by site would only shuffle the widest table once more.
+        """
+        res = self.survey.resolved(published_only=True, keep_order=True, digests=True).drop(*UNPUBLISHED)
+        return materialize(self.spark, res, "resolved-published")
 
     @cached_property
     def checklist(self) -> DataFrame:
-        return materialize(self.spark, self.survey.checklist(self.resolved), "checklist", partition_by="site")
+        return materialize(self.spark, self.survey.checklist(self.resolved), "checklist")
 
     def listed(self, edna_only: bool = False) -> DataFrame:
         cl = self.checklist.where(F.col("source_dna")) if edna_only else self.checklist

@@ -90,14 +90,16 @@ class Survey:
 
     # ---- detections path ---------------------------------------------------
 
-    def resolved(self, published_only: bool = False, keep_order: bool = False, sequences: bool = True) -> DataFrame:
+    def resolved(self, published_only: bool = False, keep_order: bool = False, sequences: bool = True, digests: bool = False) -> DataFrame:
         """Detections with sequences attached and accepted taxonomy (one synonym hop).
 
         Without ``sequences`` the large join is left out, with its three
-        columns; each detection is then one row.
+        columns; each detection is then one row. With ``digests``,
+        ``DNA_sequence`` is a short digest, for tables that only count variants.
         """
         det = self.detections(published_only, with_order=keep_order)
-        with_seq = dt.attach_sequences(det, self.sequences) if sequences else det
+        records = dt.variant_digests(self.sequences) if digests else self.sequences
+        with_seq = dt.attach_sequences(det, records) if sequences else det
         res = tx.resolve_taxonomy(with_seq, self.tables.register(), check=True)
         cols = [c for c in RESOLVED_COLUMNS if sequences or c not in dt.SEQUENCE_FIELDS]
         cols += [ROW_SEQ] if keep_order else []
