@@ -133,7 +133,7 @@ class Survey:
         if not self.include_dna:
             return None
         if resolved is None:
-            resolved = self.resolved(published_only=True)
+            resolved = self.resolved(published_only=True, digests=True)
         rows = dt.edna_species_with_flags(resolved)
         if self.marine_only:
             rows = dt.marine_or_unknown(rows)
