@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidelist.llm.components import connected_components
+from tidelist.llm.components import _to_least, connected_components
 from tidelist.llm.simhash_dedup import drop_near_duplicates, fingerprint_links, near_duplicate_groups, segment_keys, simhash
 
 
@@ -85,3 +85,18 @@ def test_a_row_without_a_key_connects_its_neighbours(spark):
 def test_keys_of_fingerprints_are_never_broadcast(spark):
     prints = spark.range(200).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
     assert "BroadcastHashJoin" not in fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_that_grow_with_the_texts_are_never_broadcast(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("number "), "id").alias("text"))
+    assert "BroadcastHashJoin" not in plan(near_duplicate_groups(docs))
+    edges = spark.range(50).select(F.col("id").alias("b"), (F.col("id") + 1).alias("a"))
+    assert not any("BroadcastHashJoin" in plan(_to_least(edges, larger, few=False)) for larger in (True, False))
+
+
+def test_components_of_many_edges_equal_those_of_few(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(101, 160)], "a bigint, b bigint")
+    few = sorted(connected_components(edges).collect())
+    monkeypatch.setattr("tidelist.llm.components.FEW_EDGES", 0)
+    assert sorted(connected_components(edges).collect()) == few

@@ -148,17 +148,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Equal fingerprints are one node, so a text with very many copies costs one. Keys must be whole numbers. Rows without
     a key link others too; a group of only such rows has no ``component_id``. The names are written before they are
-    joined: Spark can then split the join on a fingerprint that very many rows share.
+    joined: Spark can then split the join on a fingerprint that very many rows share. Tables of fingerprints and groups
+    grow with the texts and take far more memory than their files, so they are merged, never broadcast through the driver.
     """
     spark = docs.sparkSession
     rows = materialize(spark, docs.select(F.col(key).alias(key), fingerprint(text, shingle).alias("fingerprint")), "simhash")
     prints = materialize(spark, rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(F.col(key).cast("bigint")).alias("least")), "simhash-classes")
     groups = connected_components(fingerprint_links(prints.withColumn("node", F.col("fp")), max_bits))
-    linked = materialize(spark, prints.join(groups.withColumnRenamed("node", "fp"), "fp"), "simhash-linked")
+    linked = materialize(spark, prints.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp"), "simhash-linked")
     first = materialize(spark, linked.groupBy("component").agg(F.min("least").alias("component_id")), "simhash-groups")
-    named = prints.join(linked.join(broadcast_if_small(first), "component").select("fp", "component_id"), "fp", "left")
+    named = prints.join(linked.join(first.hint("merge"), "component").select("fp", "component_id").hint("merge"), "fp", "left")
     named = materialize(spark, named.select(F.col("fp").alias("fingerprint"), F.coalesce("component_id", "least").alias("component_id")), "simhash-named")
-    return rows.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
