@@ -66,6 +66,12 @@ def _measured(df: DataFrame) -> tuple[int, int]:
     return _sizes[key]
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` may be broadcast (see :func:`broadcast_if_small`)."""
+    rows, size = _measured(df)
+    return rows <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
@@ -77,8 +83,7 @@ def broadcast_if_small(
     joins it is an upper bound, not a measurement.) A size is remembered while the
     input files stay as they are: a table that has grown is measured anew.
     """
-    rows, size = _measured(df)
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def with_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelist.functions import HABITAT_FLAGS, LINEAGE, blank_to_null, flag_to_bool, taxon_id_from_lsid
-from tidelist.operators.common import broadcast_if_small, with_unique_key
+from tidelist.operators.common import broadcast_if_small, is_small, with_unique_key
 
 REGISTER_FLAGS = dict(zip(HABITAT_FLAGS, ("marine", "brackish", "freshwater", "terrestrial")))
 
@@ -122,6 +122,20 @@ def resolve_taxonomy(detections: DataFrame, register: DataFrame, check: bool = T
     return out.drop("_matched", *[f"_acc_{c}" for c in (*RESOLVED_TAXON_COLUMNS, *HABITAT_FLAGS)])
 
 
+def without_replaced_names(detections: DataFrame, register: DataFrame) -> DataFrame:
+    """Detections without the names and lineages that :func:`resolve_taxonomy` replaces anyway.
+
+    Most rows lose a third of their width or more before they are shuffled. Only the numbers of taxa are looked up. If
+    those are too many to broadcast, all names stay: the lookup would shuffle more than it saves.
+    """
+    targets = register.select(F.col("AphiaID").alias("valid_AphiaID"))
+    known = register.select("AphiaID", "valid_AphiaID").join(targets, "valid_AphiaID", "left_semi").select(F.col("AphiaID").alias("_known")).distinct()
+    if not is_small(known):
+        return detections
+    marked = detections.join(F.broadcast(known), F.col("raw_aphiaid") == F.col("_known"), "left")
+    return marked.withColumns({c: F.when(F.col("_known").isNull(), F.col(f"`{c}`")) for c in RESOLVED_TAXON_COLUMNS}).drop("_known")
+
+
 def pointer_check(register: DataFrame) -> DataFrame:
     """Classify each record's accepted-name pointer: missing, dangling, accepted, chain or synonym."""
     tgt = register.select(

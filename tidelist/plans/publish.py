@@ -21,7 +21,7 @@ from tidelist.plans.survey import Survey
 from tidelist.plans.tables_io import materialize
 from tidelist.sources.sinks import write_checklist_csv, write_reports_json
 
-UNPUBLISHED = ("occurrenceID", "verbatimScientificName", "eventDate", "raw_aphiaid", "resolved_aphiaid")
+UNPUBLISHED = ("occurrenceID", "kingdom", "eventDate", "raw_aphiaid", "resolved_aphiaid")
 
 
 def run_timestamp() -> str:

@@ -95,15 +95,18 @@ class Survey:
 
         Without ``sequences`` the large join is left out, with its three
         columns; each detection is then one row. With ``digests``,
-        ``DNA_sequence`` is a short digest, for tables that only count variants.
+        ``DNA_sequence`` is a short digest, for tables that only count variants,
+        and names as first written (``verbatimScientificName``) are left out.
         """
         det = self.detections(published_only, with_order=keep_order)
-        records = dt.variant_digests(self.sequences) if digests else self.sequences
+        records = self.sequences
+        if digests:
+            det, records = tx.without_replaced_names(det, self.tables.register()), dt.variant_digests(records)
         with_seq = dt.attach_sequences(det, records) if sequences else det
         res = tx.resolve_taxonomy(with_seq, self.tables.register(), check=True)
         cols = [c for c in RESOLVED_COLUMNS if sequences or c not in dt.SEQUENCE_FIELDS]
         cols += [ROW_SEQ] if keep_order else []
-        return res.select(*cols)
+        return res.select(*cols).drop(*["verbatimScientificName"] * digests)
 
     def edna_species_with_flags(self, published_only: bool = False) -> DataFrame:
         return dt.edna_species_with_flags(self.resolved(published_only))
