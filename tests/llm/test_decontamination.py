@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import re
 
-from tidelist.llm.decontamination import contamination, without_contaminated
+from tidelist.llm.decontamination import WORD as WORD_PATTERN
+from tidelist.llm.decontamination import contamination, without_contaminated, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -43,6 +44,14 @@ def test_equals_a_plain_search(spark):
     assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in got), key=repr) == plain(docs, items, 4)
 
 
+def test_separators_are_single_characters(spark):
+    """A range in the pattern makes splitting texts several times slower."""
+    text = "".join(f"Ab9{chr(c)}ñ中" for c in range(0x80)) + " \x80x\U0001F600"
+    (row,) = spark.createDataFrame([(text,)], "text string").select(words("text").alias("w")).collect()
+    assert [w.lower() for w in row["w"]] == plain_words(text)
+    assert "-" not in WORD_PATTERN
+
+
 def test_near_matches_count_apart(spark):
     train = spark.createDataFrame([(1, "one two four three five"), (2, "one two three four five"), (3, "one two x x x x x x x x x three four")], "doc_id int, text string")
     test = spark.createDataFrame([(7, "two three four")], "item_id int, text string")

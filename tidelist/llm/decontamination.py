@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tidelist.operators.common import broadcast_if_small
 from tidelist.plans.tables_io import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Each separator is listed by itself: Java looks single characters up in a table, but tests ranges one after the other.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(0x80) if not chr(c).isalnum()) + "]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TERMS_AT_ONCE = 1_000_000
 
