@@ -121,3 +121,19 @@ def test_published_detections_are_written_as_joined_without_letters_of_sequences
     resolved = Publication(Survey(spark, tables), "now").resolved
     assert dict(resolved.dtypes)["DNA_sequence"] == "binary" and "occurrenceID" not in resolved.columns
     assert not any("site=" in f for f in resolved.inputFiles())
+
+
+def test_edna_report_heads_alone_equal_those_of_a_full_run(spark, tables, monkeypatch):
+    """They are built without the families, which eDNA reports leave out."""
+    created = "2024-01-01T00:00:00"
+    both = Publication(Survey(spark, tables), created)
+    assert "markers_family" in both.full_heads.schema["stats"].dataType.names
+    expected = both.edna_heads
+
+    def unused(resolved):
+        raise AssertionError("families were grouped")
+
+    monkeypatch.setattr("tidelist.operators.stats.family_marker_reads", unused)
+    alone = Publication(Survey(spark, tables), created).edna_heads
+    assert alone.schema["stats"].dataType.names == expected.schema["stats"].dataType.names
+    assert sorted(alone.collect(), key=lambda r: r["site"]) == sorted(expected.collect(), key=lambda r: r["site"])

@@ -70,7 +70,7 @@ def full_report_heads(
     dna: DataFrame,
     markers: DataFrame,
     redlist: DataFrame,
-    markers_family: DataFrame,
+    markers_family: DataFrame | None,
     groups: DataFrame,
     source: DataFrame,
     created: str,
@@ -81,7 +81,7 @@ def full_report_heads(
     those of :mod:`tidelist.operators.stats` (``groups`` from
     ``group_counts_wide``). Every array here is bounded by a site's species,
     primers, families or threat categories. ``fraction`` is rounded to four
-    decimals for publication.
+    decimals for publication. Without ``markers_family`` that block is left out.
     """
     species = listed.groupBy("site").agg(
         F.transform(
@@ -96,12 +96,12 @@ def full_report_heads(
         redlist.select("site", "category", "obis_species", "edna_species", _round4("fraction")),
         ["category"], ["category", "obis_species", "edna_species", "fraction"], "redlist",
     )
-    family_arr = _sorted_array(
+    family_arrs = [] if markers_family is None else [_sorted_array(
         markers_family, ["family", "pcr_primer_name_forward"], ["family", "pcr_primer_name_forward", "reads"],
         "markers_family",
-    )
+    )]
     out = manifest.select("site")
-    for part in (species, marker_arr, redlist_arr, family_arr):
+    for part in (species, marker_arr, redlist_arr, *family_arrs):
         out = out.join(part, "site", "left")
     out = out.join(dna.select("site", F.struct("reads", "asvs").alias("dna")), "site", "left")
     out = out.join(groups, "site", "left")
@@ -118,7 +118,7 @@ def full_report_heads(
             F.col("dna"),
             empty_if_null("markers", marker_arr),
             empty_if_null("redlist", redlist_arr),
-            empty_if_null("markers_family", family_arr),
+            *[empty_if_null("markers_family", arr) for arr in family_arrs],
             F.col("groups"),
             F.col("groups_edna"),
             F.col("source"),

@@ -64,33 +64,40 @@ class Publication:
         stats = st.sample_stats(st.sample_totals(res), st.sample_volumes(res), st.sample_richness(res))
         return materialize(self.spark, rp.report_samples(stats), "report-samples", partition_by="site")
 
-    @cached_property
-    def full_heads(self) -> DataFrame:
-        """Full report heads (every block but the samples), written once."""
+    def _heads(self, edna_only: bool = False) -> DataFrame:
+        """Report heads (every block but the samples); if ``edna_only``, without the species and families that eDNA reports leave out."""
         res, cl, manifest = self.resolved, self.checklist, self.survey.manifest
         redlist = st.redlist_stats(st.threatened_db_counts(cl), st.threatened_edna_counts(cl))
         groups = st.group_counts_wide(manifest, cl)
-        heads = rp.full_report_heads(
-            self.listed(),
+        return rp.full_report_heads(
+            self.listed(edna_only),
             manifest,
             st.site_dna_stats(res, manifest),
             st.marker_stats(res),
             redlist,
-            st.family_marker_reads(res),
+            None if edna_only else st.family_marker_reads(res),
             groups,
             st.source_stats(cl, manifest),
             self.created,
         )
-        return materialize(self.spark, heads, "report-heads")
 
+    @cached_property
+    def full_heads(self) -> DataFrame:
+        """Full report heads, written once."""
+        return materialize(self.spark, self._heads(), "report-heads")
+
+    @cached_property
     def edna_heads(self) -> DataFrame:
-        return rp.edna_report_heads(self.full_heads)
+        """eDNA report heads: taken from the full heads if those are written already, else built and written alone."""
+        if "full_heads" in self.__dict__:
+            return rp.edna_report_heads(self.full_heads)
+        return materialize(self.spark, rp.edna_report_heads(self._heads(edna_only=True)), "edna-report-heads")
 
     def write_full_reports(self, out_dir: str) -> None:
         write_reports_json(rp.report_lines(self.full_heads, self.samples), out_dir)
 
     def write_edna_reports(self, out_dir: str) -> None:
-        write_reports_json(rp.report_lines(self.edna_heads(), self.samples), out_dir)
+        write_reports_json(rp.report_lines(self.edna_heads, self.samples), out_dir)
 
 
 def publish(

@@ -546,7 +546,7 @@ def publish_edna_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     pub = Publication(Survey(spark, tables_dir), run_timestamp())
     pub.write_edna_reports(new_work_dir(spark, "lists-json"))
-    return rp.with_sample_counts(pub.edna_heads(), pub.samples)
+    return rp.with_sample_counts(pub.edna_heads, pub.samples)
 
 
 def publish_site_reports_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
