@@ -8,8 +8,9 @@ import zlib
 import numpy as np
 import pytest
 
+from tidelist.llm import tokens
 from tidelist.llm.token_files import EliasFano, TokenFile, arrow_uri, read_token_files, write_token_files
-from tidelist.llm.tokens import default_tokenizer, token_encoder
+from tidelist.llm.tokens import Memory, default_tokenizer, token_encoder
 
 
 def test_ids_equal_those_of_the_tokenizer():
@@ -20,6 +21,18 @@ def test_ids_equal_those_of_the_tokenizer():
     assert encoder.encode("<|endoftext|>") != (50256).to_bytes(4, "little")
 
 
+def test_words_that_appear_once_do_not_push_out_words_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 100)
+    asked = []
+    memory = Memory(lambda text: asked.append(text) or text.encode())
+    for i in range(1000):
+        assert (memory["the"], memory[f"once {i}"]) == (b"the", f"once {i}".encode())
+    assert asked.count("the") <= 2
+    for i in range(1000):
+        assert memory[f"again {i // 3}"] == f"again {i // 3}".encode()
+        assert len(memory) <= 100
+
+
 @pytest.mark.parametrize("values", [[], [0], [7], [0] * 700, [0, 0, 5, 5, 9], list(range(0, 90000, 7)), [0, 2**40, 2**40 + 1]])
 def test_elias_fano_round_trip(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, np.int64)).to_bytes())

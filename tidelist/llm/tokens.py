@@ -1,37 +1,49 @@
 """Token ids of whole texts, with a memory of words that were encoded before.
 
 A byte-level tokenizer with the usual split pattern never joins letters across a space that is followed by
-something else, so a text can be encoded word by word. Most words of a corpus are repeats; each is encoded once and
-then looked up. Texts with characters on which two regular-expression engines might
-disagree are encoded whole.
+something else, so a text can be encoded word by word. Most words of a corpus are repeats; each is encoded once or
+twice and then looked up. The long tail of words that appear only once is not kept, which leaves the memory to words
+in use. Texts with characters on which two regular-expression engines might disagree are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 349_000
+REMEMBERED = 1_398_000  # some 230 MB of a worker when full
+PLACES = 1 << 22
+MARKS = frozenset(string.punctuation)
 PART = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+""")
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7EÀ-ɏ]")
 GAPS = ("  ", " \n", " \t", " \r")
 
 
 class Memory(dict):
-    """Remembers what ``find`` gives for a text; starts afresh when full, so its size is bounded."""
+    """Remembers what ``find`` gives for a text that is looked up again; starts afresh when full, so its size is bounded.
+
+    Texts looked up before are known by a mark at their hash. If two share one, the second is kept a little early.
+    """
 
     def __init__(self, find: Callable[[str], bytes]):
         self.find = find
+        self.seen = bytearray(PLACES)
 
     def __missing__(self, text: str) -> bytes:
         found = self.find(text)
+        place = hash(text) % PLACES
+        if not self.seen[place]:
+            self.seen[place] = 1
+            return found
         if len(self) >= REMEMBERED:
             self.clear()
+            self.seen = bytearray(PLACES)
         self[text] = found
         return found
 
@@ -45,6 +57,7 @@ class TokenEncoder:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         self.shown = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+        self.space = chr(self.shown[ord(" ")])
         self.packed = [i.to_bytes(4, "little") for i in range(self.whole.get_vocab_size())]
         self.tokenize = self.whole.model.tokenize
         self.part = Memory(self._part).__getitem__
@@ -52,11 +65,20 @@ class TokenEncoder:
 
     def _part(self, part: str) -> bytes:
         """Ids of one match of the split pattern."""
-        return b"".join([self.packed[t.id] for t in self.tokenize(part.encode().decode("latin-1").translate(self.shown))])
+        if part.isascii() and part.isprintable():
+            shown = part.replace(" ", self.space)
+        else:
+            shown = part.encode().decode("latin-1").translate(self.shown)
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.tokenize(shown)])
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
-        first, *rest = (" " + word,) if word.isalpha() else PART.findall(" " + word)
+        if word.isalpha():
+            return self._part(" " + word)
+        if word[:-1].isalpha() and word[-1] in MARKS:
+            return self.word(word[:-1]) + self.part(word[-1])
+        first, *rest = PART.findall(" " + word)
         if rest:
             return self.word(first[1:]) + b"".join(map(self.part, rest))
         return self._part(first)
