@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from tests.compare import spark_rows
 from tests.conftest import data_dir
 from tidelist.operators.reports import LIST_COLUMNS
 from tidelist.plans import queries as q
+from tidelist.sources.published import read_reports
 
 SAMPLES = ("locality", "materialSampleID", "locationID", "reads", "asvs", "decimalLongitude", "decimalLatitude", "sampleSize", "species")
 
@@ -62,3 +64,33 @@ def test_species_lists(spark, published):
         rows = spark_rows(job(spark, folder).select("site", *[f"`{c}`" for c in columns]))
         assert rows and Counter(rows_of(df, f"{place}/json", "species", columns)) == Counter(rows)
         assert Counter(rows_of(df, f"{place}/csv", "species", columns)) == Counter(tuple(None if v == "" else v for v in r) for r in rows)
+
+
+def test_report_with_unknown_and_missing_values(spark, scratch):
+    """Each block on its own lines, made up for this test: repeated samples, unknown names, an empty list and blocks left out."""
+    reports = {
+        "a": [
+            '{"created":"2024-01-01T00:00:00","species":[{"AphiaID":7,"species":"Mola mola"},{"group":"fish"}],"stats":{"samples":[',
+            '{"materialSampleID":"s1","reads":5,"species":2},{"materialSampleID":"s1","reads":5,"species":2}',
+            ',{"reads":1}',
+            '],"dna":{"asvs":3},"markers":[{"species":4},{"pcr_primer_name_forward":"p"}],"redlist":[],"groups_edna":{"fish":1},"source":{"obis":0}}}',
+        ],
+        "b": ['{"created":"2024-01-01T00:00:00","species":[],"stats":{"samples":[', "]}}"],
+    }
+    for site, lines in reports.items():
+        os.makedirs(f"{scratch}/site={site}")
+        with open(f"{scratch}/site={site}/part-0.txt", "w") as out:
+            out.write("\n".join(lines))
+    got = read_reports(spark, scratch, "lists/json")
+    known = [tuple(f"{k}={v}" for k, v in r.asDict().items() if v is not None and k not in ("folder", "site")) for r in got.collect()]
+    sample = ("block=samples", "reads=5", "materialSampleID=s1", "species_count=2")
+    assert Counter(known) == Counter(
+        [
+            ("block=species", "position=1", "AphiaID=7", "species=Mola mola"), ("block=species", "position=2", "group=fish"),
+            sample, sample, ("block=samples", "reads=1"), ("block=dna", "asvs=3"),
+            ("block=markers", "species_count=4"), ("block=markers", "pcr_primer_name_forward=p"),
+            ("block=groups_edna", "group=fish", "n_species=1"), ("block=source", "obis=0"),
+        ]
+    )
+    assert {r["site"] for r in got.select("site").collect()} == {"a"}
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 2

publish_site_reports_json_files: read written reports twice, not nine times

Symptom: Reading the published reports back was the slowest step; each folder of JSON files was scanned once per block.
Evidence: At ten times the sf0.1 survey, the last stage ran 457 tasks over 18 text scans and took 45 s of task time.
Fix: One scan takes the species lists, and one takes the samples and all statistics blocks together. Entries are the same.
Effect: at 1 GB of input CPU 1951 -> 1700 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 3.84 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 4912 -> 4525 s, shuffle 23.32 -> 23.32 GB, spill 3.52 -> 3.61 GB, read 26.75 -> 14.05 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1892 -> 1597 s, shuffle 4.83 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 3.67 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ BLOCKS = {
     "source": ("obis", "gbif", "db", "edna", "both"),
 }
 COUNTS = ("groups", "groups_edna")  # maps from a group to its number of species
+SINGLE = ("dna", "source")  # blocks of one entry
 COUNTED = ("samples", "markers")  # blocks whose ``species`` is a number
 
 ENTRY_FIELDS = (
@@ -48,36 +49,51 @@ def _struct(fields: tuple[str, ...], counted: bool = False) -> str:
     return "struct<" + ",".join(f"`{f}`:{'bigint' if counted and f == 'species' else _kind(f)}" for f in fields) + ">"
 
 
-def _entries(rows: DataFrame, folder: str, block: str, fields: tuple[str, ...]) -> DataFrame:
-    """Entries in the common columns; ``rows`` has ``site``, ``position`` and a struct ``e``."""
-    named = {("species_count" if f == "species" and block in COUNTED else f): F.col("e")[f] for f in fields}
-    columns = [named.get(f, F.lit(None)).cast(_kind(f)).alias(f) for f in ENTRY_FIELDS]
-    return rows.select(F.lit(folder).alias("folder"), "site", F.lit(block).alias("block"), F.col("position").cast("bigint").alias("position"), *columns)
+def _common_columns(entry: Column, block: str, fields: tuple[str, ...]) -> list[Column]:
+    """``block`` and the common columns of one entry, whose other fields are null."""
+    named = {("species_count" if f == "species" and block in COUNTED else f): entry[f] for f in fields}
+    return [F.lit(block).alias("block"), *[named.get(f, F.lit(None)).cast(_kind(f)).alias(f) for f in ENTRY_FIELDS]]
+
+
+def _placed(rows: DataFrame, folder: str, position: Column, entry: list[Column]) -> DataFrame:
+    """Entries of one folder in the order of columns that :func:`read_published` returns."""
+    return rows.select(F.lit(folder).alias("folder"), "site", entry[0], position.cast("bigint").alias("position"), *entry[1:])
+
+
+def _block_entries(values: Column, block: str, fields: tuple[str, ...]) -> Column:
+    """An array of one block's values as structs of the common columns, so that blocks can follow one another in one array."""
+    return F.transform(values, lambda e: F.struct(*_common_columns(e, block, fields)))
+
+
+def _statistics(stats: Column) -> Column:
+    """The entries of all statistics blocks of a report's last line; a report may lack some blocks."""
+    blocks = [_block_entries(F.array_compact(F.array(stats[b])) if b in SINGLE else stats[b], b, f) for b, f in BLOCKS.items()]
+    for block in COUNTS:
+        counts = F.transform(F.map_entries(stats[block]), lambda m: F.struct(m["key"].alias("group"), m["value"].alias("n_species")))
+        blocks.append(_block_entries(counts, block, ("group", "n_species")))
+    return F.flatten(F.array_compact(F.array(*blocks)))
 
 
 def read_reports(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """All entries of the JSON reports under ``path``."""
+    """All entries of the JSON reports under ``path``.
+
+    The files are read twice: once for the species lists, which make up most of a report, and once for all other blocks together.
+    """
     lines = spark.read.schema("value string, site string").text(path)
     opens, closes = F.col("value").startswith('{"created"'), F.col("value").startswith("]")
-    species = _struct(LIST_COLUMNS)
-    opened = F.from_json(F.concat("value", F.lit("]}}")), f"struct<species:array<{species}>>")
-    out = [_entries(lines.where(opens).select("site", F.posexplode(opened["species"]).alias("at", "e")).withColumn("position", F.col("at") + 1), folder, "species", LIST_COLUMNS)]
+    opened = F.from_json(F.concat("value", F.lit("]}}")), f"struct<species:array<{_struct(LIST_COLUMNS)}>>")
+    species = lines.where(opens).select("site", F.posexplode(opened["species"]).alias("at", "e"))
 
-    none = F.lit(None).alias("position")
     samples = F.from_json(F.concat(F.lit("["), F.regexp_replace("value", "^,", ""), F.lit("]")), f"array<{_struct(SAMPLE_FIELDS, True)}>")
-    out.append(_entries(lines.where(~opens & ~closes).select("site", none, F.explode(samples).alias("e")), folder, "samples", SAMPLE_FIELDS))
-
-    parts = [f"{b}:{_struct(f, True) if b in ('dna', 'source') else 'array<' + _struct(f, True) + '>'}" for b, f in BLOCKS.items()]
+    parts = [f"{b}:{_struct(f, True) if b in SINGLE else 'array<' + _struct(f, True) + '>'}" for b, f in BLOCKS.items()]
     schema = "struct<" + ",".join(parts + [f"{c}:map<string,bigint>" for c in COUNTS]) + ">"
     rest = F.when(F.col("value") == "]}}", "{}").otherwise(F.expr("concat('{', substring(value, 3, length(value) - 3))"))
-    stats = lines.where(closes).select("site", F.from_json(rest, schema).alias("s"))
-    for block, fields in BLOCKS.items():
-        entry = F.explode(F.array(F.col(f"s.{block}")) if block in ("dna", "source") else F.col(f"s.{block}"))
-        out.append(_entries(stats.where(F.col(f"s.{block}").isNotNull()).select("site", none, entry.alias("e")), folder, block, fields))
-    for block in COUNTS:
-        counts = stats.select("site", none, F.explode(F.map_entries(F.col(f"s.{block}"))).alias("m"))
-        out.append(_entries(counts.select("site", "position", F.struct(F.col("m.key").alias("group"), F.col("m.value").alias("n_species")).alias("e")), folder, block, ("group", "n_species")))
-    return reduce(DataFrame.unionByName, out)
+    parsed = lines.where(~opens).select("site", F.when(~closes, samples).alias("samples"), F.when(closes, F.from_json(rest, schema)).alias("stats"))
+    entries = F.coalesce(_block_entries(F.col("samples"), "samples", SAMPLE_FIELDS), _statistics(F.col("stats")))
+    others = parsed.select("site", F.explode(entries).alias("e"))
+    return _placed(species, folder, F.col("at") + 1, _common_columns(F.col("e"), "species", LIST_COLUMNS)).unionByName(
+        _placed(others, folder, F.lit(None), [F.col("e")[c].alias(c) for c in ("block", *ENTRY_FIELDS)])
+    )
 
 
 def read_lists(spark: SparkSession, path: str, folder: str) -> DataFrame:
@@ -86,7 +102,7 @@ def read_lists(spark: SparkSession, path: str, folder: str) -> DataFrame:
     rows = spark.read.schema(schema).csv(path, header=True, escape='"', multiLine=True).withColumn("_at", F.monotonically_increasing_id())
     entry = F.struct(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in LIST_COLUMNS]).alias("e")
     place = F.row_number().over(Window.partitionBy("site").orderBy("_at"))
-    return _entries(rows.select("site", place.alias("position"), entry), folder, "species", LIST_COLUMNS)
+    return _placed(rows.select("site", place.alias("at"), entry), folder, F.col("at"), _common_columns(F.col("e"), "species", LIST_COLUMNS))
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
