@@ -28,7 +28,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,29 +88,30 @@ class ChecklistRefresh:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def processed_files(self, kind: str) -> list[str]:
-        """Files of ``kind`` already recorded, in recording order (bounded by the file count)."""
-        rows = self._log().where(F.col("kind") == kind).select("path").distinct().collect()
-        return sorted(r["path"] for r in rows)
+    def _recorded(self) -> list[Row]:
+        """The log in short: for each kind and path the latest refresh that recorded it, and the fingerprint it had then."""
+        latest = [F.max("refresh_no").alias("refresh_no"), F.max_by("fingerprint", "refresh_no").alias("fingerprint")]
+        return self._log().groupBy("kind", "path").agg(*latest).collect()
 
-    def _last(self, kind: str):
-        """The most recent log row of ``kind`` (by refresh number), or None."""
-        rows = self._log().where(F.col("kind") == kind).orderBy(F.col("refresh_no").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def processed_files(self, kind: str) -> list[str]:
+        """Files of ``kind`` already recorded, sorted by path (bounded by the file count)."""
+        return _files(self._recorded(), kind)
 
     def last_fingerprint(self) -> int | None:
-        row = self._last("reference")
+        row = _last(self._recorded(), "reference")
         return row["fingerprint"] if row else None
 
     def current_version(self) -> str | None:
         """Folder of the current checklist version, as recorded in the log."""
-        row = self._last("checklist")
+        row = _last(self._recorded(), "checklist")
         return row["path"] if row else None
 
     def read(self) -> DataFrame:
         """The stored checklist, columns in checklist order (empty before the first refresh)."""
+        return self._read_version(self.current_version())
+
+    def _read_version(self, version: str | None) -> DataFrame:
         schema = _checklist_schema()
-        version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(version).select(*CHECKLIST_COLUMNS)
@@ -118,13 +119,14 @@ class ChecklistRefresh:
     def refresh(self, detection_files: list[str], sequence_files: list[str], reference_dir: str) -> DataFrame:
         """Apply newly arrived files; returns the stored checklist after the refresh."""
         spark = self.spark
-        done_det = self.processed_files("detections")
-        done_seq = self.processed_files("sequences")
+        recorded = self._recorded()
+        done_det, done_seq = _files(recorded, "detections"), _files(recorded, "sequences")
         new_det = sorted(set(detection_files) - set(done_det))
         new_seq = sorted(set(sequence_files) - set(done_seq))
         fingerprint = reference_fingerprint(spark, reference_dir)
-        first_run = self.last_fingerprint() is None
-        reference_changed = first_run or fingerprint != self.last_fingerprint()
+        reference, current = _last(recorded, "reference"), _last(recorded, "checklist")
+        reference_changed = reference is None or fingerprint != reference["fingerprint"]
+        version = current["path"] if current else None
         all_det = sorted(set(done_det) | set(new_det))
         all_seq = sorted(set(done_seq) | set(new_seq))
         paths = {"detections": all_det, "sequence_records": all_seq}
@@ -135,13 +137,13 @@ class ChecklistRefresh:
         elif new_det or new_seq:
             # Site names are bounded by the number of sites, so they are collected
             # and used as a literal filter that the Parquet scans can apply.
-            touched = sorted(r["site"] for r in self._touched_sites(all_det, new_det, new_seq).collect())
+            touched = sorted(r["site"] for r in self._touched_sites(done_det, new_det, new_seq).collect())
             if touched:
                 rebuilt = Survey(spark, reference_dir, table_paths=paths, only_sites=touched).checklist()
-                kept = self.read().where(~F.col("site").isin(*touched))
+                kept = self._read_version(version).where(~F.col("site").isin(*touched))
                 new_table = kept.unionByName(rebuilt.select(*CHECKLIST_COLUMNS))
 
-        refresh_no = self._next_number()
+        refresh_no = max((r["refresh_no"] for r in recorded), default=-1) + 1
         refresh_id = uuid.uuid4().hex
         log_rows = [(refresh_no, refresh_id, "detections", p, None) for p in new_det]
         log_rows += [(refresh_no, refresh_id, "sequences", p, None) for p in new_seq]
@@ -151,30 +153,34 @@ class ChecklistRefresh:
             new_table.write.mode("errorifexists").partitionBy("site").parquet(version)
             log_rows.append((refresh_no, refresh_id, "checklist", version, None))
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.read()
+        return self._read_version(version)
 
-    def _next_number(self) -> int:
-        row = self._log().agg(F.max("refresh_no").alias("m")).first()
-        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+    def _touched_sites(self, old_det: list[str], new_det: list[str], new_seq: list[str]) -> DataFrame:
+        """Sites of new detections, and sites of any earlier detection a new sequence record attaches to.
 
-    def _touched_sites(self, all_det: list[str], new_det: list[str], new_seq: list[str]) -> DataFrame:
-        """Sites of new detections, and sites of any detection a new sequence record attaches to."""
+        All sites of new detections are touched, whichever records attach to them, so only earlier files are searched.
+        """
         spark = self.spark
-        parts = []
-        if new_det:
-            parts.append(read_table(spark, new_det, "detections").select("site"))
-        if new_seq:
+        touched = read_table(spark, new_det, "detections").select("site")
+        if new_seq and old_det:
             ids = clean_sequences(read_table(spark, new_seq, "sequence_records")).select(
                 F.col("occurrenceID").alias("_id")
             )
-            det = clean_detections(read_table(spark, all_det, "detections")).select("site", "occurrenceID")
-            parts.append(det.join(ids, det["occurrenceID"].eqNullSafe(ids["_id"]), "left_semi").select("site"))
-        touched = parts[0]
-        for p in parts[1:]:
-            touched = touched.unionByName(p)
+            det = clean_detections(read_table(spark, old_det, "detections")).select("site", "occurrenceID")
+            found = det.join(ids, det["occurrenceID"].eqNullSafe(ids["_id"]), "left_semi").select("site")
+            touched = touched.unionByName(found)
         return touched.distinct()
 
 
+def _files(recorded: list[Row], kind: str) -> list[str]:
+    return sorted(r["path"] for r in recorded if r["kind"] == kind)
+
+
+def _last(recorded: list[Row], kind: str) -> Row | None:
+    """The most recent entry of ``kind`` (by refresh number), or None."""
+    return max((r for r in recorded if r["kind"] == kind), key=lambda r: r["refresh_no"], default=None)
+
+
 def _checklist_schema() -> T.StructType:
     types = {
         "AphiaID": T.LongType(), "records": T.LongType(), "reads": T.LongType(), "asvs": T.LongType(),
