@@ -70,6 +70,40 @@ def test_stream_edna_species_equals_batch_over_arrivals(spark, odd, scratch):
     assert_same_rows(si.read_edna_species(spark, result), duck(odd), BUILD_EDNA_SPECIES)
 
 
+def test_species_batches_hold_only_needed_columns(spark, odd, scratch, monkeypatch):
+    held = []
+
+    def noted(batch, sequences, attach=si.with_sequences):
+        held.append(batch.columns)
+        return attach(batch, sequences)
+
+    monkeypatch.setattr(si, "with_sequences", noted)
+    survey = Survey(spark, odd)
+    si.edna_species_stream(spark, f"{odd}/detections.parquet", survey.sequences, survey.register, f"{scratch}/result", f"{scratch}/ckpt")
+    assert held and all(set(columns) == set(si.EDNA_INPUT) for columns in held)
+    assert_same_rows(si.read_edna_species(spark, f"{scratch}/result"), duck(odd), BUILD_EDNA_SPECIES)
+
+
+@pytest.mark.parametrize("small", (True, False))
+def test_batch_finds_its_sequence_records(spark, monkeypatch, small):
+    """Repeated and unknown ids pair with every record of the same id, whether or not the batch's ids can be broadcast."""
+    measured = []
+
+    def is_small(ids):
+        measured.append(ids._jdf.queryExecution().executedPlan().toString())
+        return small
+
+    monkeypatch.setattr(si, "is_small", is_small)
+    batch = spark.createDataFrame([("a", "1", 5), ("a", "1", 5), ("b", None, 7), ("c", "9", None)], "site string, occurrenceID string, organismQuantity bigint")
+    records = spark.createDataFrame(
+        [("1", "AC"), ("1", "GT"), (None, "TT"), ("2", "CC")], "occurrenceID string, DNA_sequence string"
+    ).selectExpr("*", "'COI' AS target_gene", "'p' AS pcr_primer_name_forward")
+    out = si.with_sequences(batch, records)
+    assert sorted((r["site"], r["DNA_sequence"]) for r in out.collect()) == sorted([("a", "AC"), ("a", "GT")] * 2 + [("b", "TT")]) + [("c", None)]
+    assert len(measured) == 1 and "Exchange" not in measured[0]
+    assert ("LeftSemi" in out._jdf.queryExecution().optimizedPlan().toString()) == small
+
+
 def test_stream_site_totals_restart_over_arrivals(spark, odd, scratch):
     arrivals = land_in_parts(spark, f"{odd}/detections.parquet", os.path.join(scratch, "arrivals"), 3)
     watched = os.path.join(scratch, "watched")

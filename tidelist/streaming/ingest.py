stream_edna_species: hold fewer columns and measure ids without a shuffle

Symptom: Each micro-batch was held with all its columns, and its ids were shuffled once to measure them and again to use them.
Evidence: At ten times the sf0.1 survey, taking in the batch was the slowest stage (14 s of task time), before two shuffles of the same ids.
Fix: Batches keep the 13 columns that species are made of. Ids are measured as they are; if they are too many to broadcast, sequence records are joined directly instead of being shuffled twice.
Effect: at 1 GB of input CPU 1034 -> 842 s, shuffle 7.42 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 2.93 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 258 -> 258 MB; at 6 GB of input CPU 3772 -> 2696 s, shuffle 40.64 -> 29.10 GB, spill 0.78 -> 0.00 GB, read 35.96 -> 16.52 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 403 -> 405 MB; with hot keys, at 1 GB of input CPU 1017 -> 866 s, shuffle 7.48 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.86 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 258 -> 258 MB.

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidelist.functions import HABITAT_FLAGS, count_distinct_with_null, utc_day
 from tidelist.operators import detections as dt
 from tidelist.operators import taxonomy as tx
-from tidelist.operators.common import broadcast_if_small
+from tidelist.operators.common import broadcast_if_small, is_small
 from tidelist.sources import deliveries as dl
 from tidelist.sources.tables import SCHEMAS
 from tidelist.streaming.running_sums import RunningSums, hadoop_path, known_sums, total_or_null
@@ -112,9 +112,15 @@ SEQUENCE_FIELD = T.StructField("DNA_sequence", T.StringType())
 
 
 def with_sequences(batch: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Detections of one micro-batch with their sequence records; of the static table only the batch's records are shuffled."""
-    ids = broadcast_if_small(batch.select(F.col("occurrenceID").alias("_id")).distinct())
-    needed = sequences.join(ids, sequences["occurrenceID"].eqNullSafe(ids["_id"]), "left_semi")
+    """Detections of one micro-batch with their sequence records; of the static table only the batch's records are shuffled.
+
+    With too many ids to broadcast, looking for those records would take a shuffle of the whole table itself, so all are joined.
+    """
+    ids = batch.select(F.col("occurrenceID").alias("_id"))
+    if not is_small(ids):
+        return dt.attach_sequences(batch, sequences)
+    known = F.broadcast(ids.distinct())
+    needed = sequences.join(known, sequences["occurrenceID"].eqNullSafe(known["_id"]), "left_semi")
     return dt.attach_sequences(batch, needed)
 
 
@@ -150,6 +156,8 @@ EDNA_KEY_FIELDS = [
     for c in EDNA_KEYS
 ]
 
+# What species are made of; each micro-batch is held with these columns only.
+EDNA_INPUT = ("site", "occurrenceID", "organismQuantity", "raw_aphiaid", *tx.RESOLVED_TAXON_COLUMNS)
 
 EDNA_RESULT = T.StructType(
     [
@@ -186,7 +194,8 @@ def edna_species_stream(
         species = dt.species_detections(tx.resolve_taxonomy(with_sequences(batch, sequences), register, check=False))
         sums.add(number, species.groupBy(*EDNA_KEYS, "target_gene", "DNA_sequence").agg(*known_sums()), result=edna_species_of)
 
-    for_each_batch(dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)), add, checkpoint)
+    rows = dt.clean_detections(detection_stream(spark, source, max_files_per_trigger)).select(*EDNA_INPUT)
+    for_each_batch(rows, add, checkpoint)
 
 
 def read_edna_species(spark: SparkSession, out: str) -> DataFrame:
